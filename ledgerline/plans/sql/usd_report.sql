@@ -1,0 +1,41 @@
+-- US-dollar worth of the cleaned transactions per currency text (DuckDB reference).
+WITH parsed AS (
+  SELECT t.*,
+    CASE WHEN regexp_matches(txn_time, '^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})(\.\d+)?(Z|[+-]\d{2}:\d{2})?$')
+      THEN try_strptime(
+        regexp_extract(txn_time, '^(\d{4}-\d{2}-\d{2})', 1) || ' ' ||
+        regexp_extract(txn_time, '[ T](\d{2}:\d{2}:\d{2})', 1) || '.' ||
+        rpad(substr(regexp_extract(txn_time, ':\d{2}\.(\d+)', 1), 1, 6), 6, '0') ||
+        CASE WHEN regexp_extract(txn_time, '([+-]\d{2}:\d{2})$', 1) = '' THEN '+00:00'
+             ELSE regexp_extract(txn_time, '([+-]\d{2}:\d{2})$', 1) END,
+        '%Y-%m-%d %H:%M:%S.%f%z')
+    END AS ts
+  FROM txn_raw t
+),
+cleaned AS (
+  SELECT DISTINCT txn_id, user_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amount,
+         currency, epoch_us(ts) AS ts_us, ingest_date
+  FROM parsed WHERE txn_time IS NULL OR ts IS NOT NULL
+),
+ok AS (
+  SELECT snapshot_id, fetched_at, body FROM rate_responses
+  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
+    AND json_extract_string(body, '$.result') = 'success'
+    AND json_type(body, '$.conversion_rates') = 'OBJECT'
+),
+kv AS (
+  SELECT snapshot_id, fetched_at, k AS currency,
+         json_type(json_extract(body, '$.conversion_rates'), '$."' || k || '"') AS typ,
+         TRY_CAST(json_extract_string(json_extract(body, '$.conversion_rates'), '$."' || k || '"') AS DOUBLE) AS rate
+  FROM ok, unnest(json_keys(json_extract(body, '$.conversion_rates'))) AS u(k)
+),
+accepted AS (
+  SELECT snapshot_id, max(fetched_at) AS fetched_at FROM kv GROUP BY snapshot_id
+  HAVING bool_and(typ IN ('DOUBLE', 'UBIGINT', 'BIGINT') AND rate > 0 AND isfinite(rate))
+),
+latest AS (SELECT snapshot_id FROM accepted ORDER BY fetched_at DESC LIMIT 1),
+rates AS (SELECT currency, rate FROM kv WHERE snapshot_id = (SELECT snapshot_id FROM latest))
+SELECT c.currency, count(*)::BIGINT AS n_txns, count(c.amount)::BIGINT AS n_amounts,
+       sum(c.amount / coalesce(r.rate, 1.0)) AS total_usd
+FROM cleaned c LEFT JOIN rates r ON c.currency = r.currency
+GROUP BY c.currency
