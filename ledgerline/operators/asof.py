@@ -32,15 +32,23 @@ def snapshot_intervals(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def asof_snapshot(events: DataFrame, time_col: str, snapshots: DataFrame) -> DataFrame:
-    """Adds ``snapshot_id``: the snapshot with the greatest fetched_at at or before the event's
-    time (null before the first snapshot or for a null time)."""
-    iv = bounded_broadcast(
+def prepared_intervals(snapshots: DataFrame) -> DataFrame:
+    """The interval table in join-ready form, marked for broadcast after a size check. Build it
+    once and pass it to ``asof_snapshot`` when the same snapshots serve many lookups."""
+    return bounded_broadcast(
         snapshot_intervals(snapshots).select(
             F.col("snapshot_id").alias("_sid"), F.col("valid_from").alias("_from"),
             F.col("valid_to").alias("_to"), F.col("day").alias("_iday"), F.col("last_day").alias("_ilast"),
         )
     )
+
+
+def asof_snapshot(
+    events: DataFrame, time_col: str, snapshots: DataFrame | None = None, intervals: DataFrame | None = None,
+) -> DataFrame:
+    """Adds ``snapshot_id``: the snapshot with the greatest fetched_at at or before the event's
+    time (null before the first snapshot or for a null time)."""
+    iv = intervals if intervals is not None else prepared_intervals(snapshots)
     last_day = F.broadcast(iv.agg(F.max("_ilast").alias("_last_day")))
     ev = events.crossJoin(last_day).withColumn(
         "_day", F.least(F.to_date(F.col(time_col)), F.col("_last_day"))
@@ -55,11 +63,14 @@ def asof_snapshot(events: DataFrame, time_col: str, snapshots: DataFrame) -> Dat
     return joined.select(*[F.col(f"`{c}`") for c in events.columns], F.col("_sid").alias("snapshot_id"))
 
 
-def asof_snapshot_by_day(events: DataFrame, day_col: str, snapshots: DataFrame) -> DataFrame:
+def asof_snapshot_by_day(
+    events: DataFrame, day_col: str, snapshots: DataFrame | None = None, intervals: DataFrame | None = None,
+) -> DataFrame:
     """Adds ``snapshot_id``: the snapshot with the latest fetched_at on or before the end (UTC)
-    of the event's day. Resolved on the (small) set of distinct days, then broadcast back."""
+    of the event's day. Resolved on the distinct days (one row per calendar day), then joined
+    back by broadcast."""
     days = events.select(F.col(day_col).alias("_d")).distinct()
     ends = days.withColumn("_end", F.to_timestamp(F.date_add("_d", 1)) - F.expr("INTERVAL 1 MICROSECOND"))
-    chosen = asof_snapshot(ends, "_end", snapshots).select("_d", "snapshot_id")
-    lookup = bounded_broadcast(chosen)
+    chosen = asof_snapshot(ends, "_end", snapshots, intervals).select("_d", "snapshot_id")
+    lookup = F.broadcast(chosen)
     return events.join(lookup, F.col(day_col) == F.col("_d"), "left").drop("_d")
