@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.urls import page_path, utm_source
 from ledgerline.operators.clean import clean_clicks
+from ledgerline.plans import duck
 from ledgerline.operators.sessions import sessionize
 from ledgerline.operators.topk import top_k_per_group
 from ledgerline.sources import tables
@@ -164,3 +165,96 @@ def heavy_clickers(clicks: DataFrame, k: int = 20) -> DataFrame:
 
 def heavy_clickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_clickers(cleaned_clicks(spark, data_dir))
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+_TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+SESSION_SUMMARY_SQL = duck.with_ctes(duck.CLICKS) + f"""
+SELECT session_id, count(*)::BIGINT AS n_clicks, count(DISTINCT user_id)::BIGINT AS n_users,
+       min(click_time) AS first_click, max(click_time) AS last_click,
+       (epoch_us(max(click_time)) - epoch_us(min(click_time))) / 1e6 AS duration_seconds,
+       count(DISTINCT {duck.path('page_url')})::BIGINT AS n_paths
+FROM clicks GROUP BY session_id
+"""
+
+SESSIONIZE_BY_GAP_SQL = duck.with_ctes(duck.CLICKS) + """,
+c AS (SELECT user_id, click_time FROM clicks WHERE user_id IS NOT NULL AND click_time IS NOT NULL),
+f AS (
+  SELECT *, CASE WHEN lag(click_time) OVER w IS NULL OR click_time - lag(click_time) OVER w > INTERVAL 30 MINUTE
+                 THEN 1 ELSE 0 END AS nw
+  FROM c WINDOW w AS (PARTITION BY user_id ORDER BY click_time)
+),
+s AS (SELECT *, sum(nw) OVER (PARTITION BY user_id ORDER BY click_time ROWS UNBOUNDED PRECEDING) AS k FROM f)
+SELECT user_id, CAST(k AS INTEGER) AS session_no, min(click_time) AS session_start, max(click_time) AS session_end,
+       count(*)::BIGINT AS n_clicks
+FROM s GROUP BY user_id, k
+"""
+
+PAGE_VIEWS_DAILY_SQL = duck.with_ctes(duck.CLICKS) + f"""
+SELECT CAST(click_time AS DATE) AS view_date, {duck.path('page_url')} AS path, count(*)::BIGINT AS n_views,
+       count(DISTINCT user_id)::BIGINT AS n_users
+FROM clicks WHERE click_time IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PAGES_DAILY_SQL = duck.with_ctes(duck.CLICKS) + f""",
+v AS (
+  SELECT CAST(click_time AS DATE) AS view_date, {duck.path('page_url')} AS path, count(*)::BIGINT AS n_views
+  FROM clicks WHERE click_time IS NOT NULL GROUP BY 1, 2
+)
+SELECT view_date, rank, path, n_views FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY view_date ORDER BY n_views DESC, path COLLATE "C" ASC) AS INTEGER) AS rank FROM v
+) WHERE rank <= 10
+"""
+
+DEVICE_MIX_SQL = duck.with_ctes(duck.CLICKS) + f"""
+SELECT CAST(click_time AS DATE) AS view_date, coalesce(lower({_TRIM.format(c='device')}), 'unknown') AS device,
+       count(*)::BIGINT AS n_clicks, count(DISTINCT session_id)::BIGINT AS n_sessions
+FROM clicks WHERE click_time IS NOT NULL GROUP BY 1, 2
+"""
+
+LOCATION_MIX_SQL = duck.with_ctes(duck.CLICKS) + f"""
+SELECT {_TRIM.format(c='location')} AS location, count(*)::BIGINT AS n_clicks, count(DISTINCT user_id)::BIGINT AS n_users
+FROM clicks GROUP BY 1
+"""
+
+UTM_SOURCE_COUNTS_SQL = duck.with_ctes(duck.CLICKS) + """,
+u AS (SELECT regexp_extract(page_url, '^[^?#]*\\?(?:[^#]*?&)?utm_source=([^&#]*)', 1) AS utm_source, session_id
+      FROM clicks WHERE regexp_matches(page_url, '^[^?#]*\\?(?:[^#]*?&)?utm_source='))
+SELECT utm_source, count(*)::BIGINT AS n_clicks, count(DISTINCT session_id)::BIGINT AS n_sessions FROM u GROUP BY 1
+"""
+
+CHECKOUT_FUNNEL_SQL = duck.with_ctes(duck.CLICKS) + f""",
+c AS (SELECT session_id, click_time, {duck.path('page_url')} AS path FROM clicks WHERE click_time IS NOT NULL),
+s AS (
+  SELECT session_id, min(click_time) AS first_click,
+         min(click_time) FILTER (WHERE starts_with(path, '/product/')) AS product_at
+  FROM c GROUP BY session_id
+),
+s2 AS (
+  SELECT s.*, (SELECT min(click_time) FROM c WHERE c.session_id = s.session_id AND c.path = '/cart'
+               AND c.click_time >= s.product_at) AS cart_at
+  FROM s
+),
+s3 AS (
+  SELECT s2.*, EXISTS (SELECT 1 FROM c WHERE c.session_id = s2.session_id AND c.path = '/checkout'
+                       AND c.click_time >= s2.cart_at) AS checkout
+  FROM s2
+)
+SELECT CAST(first_click AS DATE) AS session_date, count(*)::BIGINT AS n_sessions, count(product_at)::BIGINT AS n_product,
+       count(cart_at)::BIGINT AS n_cart, count(*) FILTER (WHERE checkout)::BIGINT AS n_checkout
+FROM s3 GROUP BY 1
+"""
+
+HEAVY_CLICKERS_SQL = duck.with_ctes(duck.CLICKS) + """,
+m AS (
+  SELECT user_id, date_trunc('minute', click_time) AS minute, count(*) AS n
+  FROM clicks WHERE user_id IS NOT NULL AND click_time IS NOT NULL GROUP BY 1, 2
+),
+u AS (SELECT user_id, max(n)::BIGINT AS max_per_minute, sum(n)::BIGINT AS n_clicks FROM m GROUP BY user_id)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY max_per_minute DESC, n_clicks DESC, user_id) AS INTEGER) AS rank,
+         user_id, max_per_minute, n_clicks FROM u
+) WHERE rank <= 20
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.clean import current_transactions
 from ledgerline.operators.currency import convert_to_usd
+from ledgerline.plans import duck
 from ledgerline.plans.etl import cleaned_transactions
 from ledgerline.sources import rates as rate_src
 from ledgerline.sources import tables
@@ -151,3 +152,63 @@ def top_spenders(totals: DataFrame, k: int = 20) -> DataFrame:
 
 def top_spenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_spenders(user_spend_totals_job(spark, data_dir))
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+USD_REPORT_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """
+SELECT currency, count(*)::BIGINT AS n_txns, count(amount)::BIGINT AS n_amounts, sum(amount_in_usd) AS total_usd
+FROM txn_converted GROUP BY currency
+"""
+
+UNMATCHED_CURRENCY_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """
+SELECT currency, count(*)::BIGINT AS n_rows, count(amount)::BIGINT AS n_amounts, sum(amount) AS total_amount
+FROM txn_converted WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM latest_rates)
+GROUP BY currency
+"""
+
+CURRENCY_SPELLINGS_SQL = duck.with_ctes(duck.RATES) + """
+SELECT currency, upper(trim(currency)) AS canonical, count(*)::BIGINT AS n_rows,
+       coalesce(currency IN (SELECT currency FROM latest_rates), false) AS exact_match,
+       coalesce(upper(trim(currency)) IN (SELECT currency FROM latest_rates), false) AS canonical_match
+FROM txn_raw GROUP BY currency
+"""
+
+DAILY_USD_REVENUE_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """
+SELECT CAST(txn_time AS DATE) AS txn_date, count(*)::BIGINT AS n_txns,
+       count(*) FILTER (WHERE amount < 0)::BIGINT AS n_refunds, sum(amount_in_usd) AS total_usd
+FROM txn_current_usd WHERE txn_time IS NOT NULL GROUP BY 1
+"""
+
+ROLLING_7DAY_USD_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """,
+daily AS (
+  SELECT CAST(txn_time AS DATE) AS d, coalesce(sum(amount_in_usd), 0.0) AS usd
+  FROM txn_current_usd WHERE txn_time IS NOT NULL GROUP BY 1
+),
+cal AS (
+  SELECT CAST(g AS DATE) AS d
+  FROM (SELECT min(d) AS lo, max(d) AS hi FROM daily) b, generate_series(b.lo, b.hi, INTERVAL 1 DAY) AS s(g)
+),
+filled AS (SELECT cal.d, coalesce(daily.usd, 0.0) AS usd FROM cal LEFT JOIN daily USING (d))
+SELECT d AS txn_date, usd AS day_usd,
+       sum(usd) OVER (ORDER BY d RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS rolling_usd
+FROM filled
+"""
+
+USER_SPEND_TOTALS_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """
+SELECT user_id, count(*)::BIGINT AS n_txns, sum(amount_in_usd) AS total_usd,
+       min(txn_time) AS first_txn, max(txn_time) AS last_txn
+FROM txn_current_usd WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+TOP_SPENDERS_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """,
+totals AS (
+  SELECT user_id, count(*)::BIGINT AS n_txns, sum(amount_in_usd) AS total_usd
+  FROM txn_current_usd WHERE user_id IS NOT NULL GROUP BY user_id
+)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_usd DESC, user_id ASC) AS INTEGER) AS rank,
+         user_id, total_usd, n_txns
+  FROM totals WHERE total_usd IS NOT NULL
+) WHERE rank <= 20
+"""

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators import profile
+from ledgerline.plans import duck
 from ledgerline.operators.clean import (
     TXN_VERSION, check_missing, clean_transactions, dedupe_rows, nan_to_null, quarantined,
 )
@@ -263,3 +264,134 @@ def stream_late_row_count_job(spark: SparkSession, data_dir: str, delay_hours: i
             )
         )
     return _union(frames)
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+def _nulls_sql(table: str, dataset: str, cols: list[str], doubles: tuple[str, ...] = ("amount",)) -> str:
+    parts = []
+    for c in cols:
+        cond = f"{c} IS NULL OR isnan({c})" if c in doubles else f"{c} IS NULL"
+        parts.append(f"SELECT '{dataset}' AS dataset, '{c}' AS column_name, "
+                     f"count(*) FILTER (WHERE {cond})::BIGINT AS null_count FROM {table}")
+    return "\nUNION ALL ".join(parts)
+
+
+PROFILE_NULLS_SQL = _nulls_sql("txn_raw", "transactions", [f.name for f in schemas.TXN_RAW.fields]) + \
+    "\nUNION ALL " + _nulls_sql("click_raw", "clickstream", [f.name for f in schemas.CLICK_RAW.fields])
+
+PROFILE_DUPLICATES_SQL = """
+SELECT 'transactions' AS dataset, count(*)::BIGINT AS n_rows,
+       (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM txn_raw)))::BIGINT AS duplicate_count FROM txn_raw
+UNION ALL
+SELECT 'clickstream', count(*)::BIGINT, (count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM click_raw)))::BIGINT
+FROM click_raw
+"""
+
+QUARANTINE_BAD_ROWS_SQL = f"""
+SELECT 'transactions' AS dataset, src_file, src_line, ingest_date, txn_time AS raw_time, 'unparseable_time' AS reason
+FROM txn_raw WHERE txn_time IS NOT NULL AND ({duck.parse('txn_time')}) IS NULL
+UNION ALL
+SELECT 'clickstream', src_file, src_line, ingest_date, click_time, 'unparseable_time'
+FROM click_raw WHERE click_time IS NOT NULL AND ({duck.parse('click_time')}) IS NULL
+"""
+
+LATE_ARRIVALS_SQL = f"""
+SELECT dataset, lag_days, count(*)::BIGINT AS n_rows FROM (
+  SELECT 'transactions' AS dataset, CAST(ingest_date - CAST({duck.parse('txn_time')} AS DATE) AS INTEGER) AS lag_days
+  FROM txn_raw WHERE ({duck.parse('txn_time')}) IS NOT NULL
+  UNION ALL
+  SELECT 'clickstream', CAST(ingest_date - CAST({duck.parse('click_time')} AS DATE) AS INTEGER)
+  FROM click_raw WHERE ({duck.parse('click_time')}) IS NOT NULL
+) GROUP BY dataset, lag_days
+"""
+
+PARSE_UTC_TIMES_SQL = f"""
+SELECT raw_time, {duck.parse('raw_time')} AS utc_time, ({duck.parse('raw_time')}) IS NOT NULL AS parsed
+FROM (SELECT txn_time AS raw_time FROM txn_raw UNION SELECT click_time FROM click_raw) WHERE raw_time IS NOT NULL
+"""
+
+CHECK_MISSING_SQL = """
+SELECT txn_id, src_file, src_line,
+       concat_ws(',', CASE WHEN txn_id IS NULL THEN 'txn_id' END, CASE WHEN user_id IS NULL THEN 'user_id' END,
+                 CASE WHEN amount IS NULL OR isnan(amount) THEN 'amount' END,
+                 CASE WHEN currency IS NULL THEN 'currency' END, CASE WHEN txn_time IS NULL THEN 'txn_time' END
+       ) AS missing_columns
+FROM txn_raw
+"""
+
+DEDUPE_ROWS_SQL = """
+SELECT txn_id, user_id, amount, currency, txn_time, ingest_date, src_file, src_line, count(*)::BIGINT AS n_copies
+FROM txn_raw GROUP BY ALL
+"""
+
+CONVERT_TO_USD_SQL = duck.with_ctes(duck.RATES) + """
+SELECT t.txn_id, t.src_file, t.src_line, t.currency, t.amount, coalesce(r.rate, 1.0) AS rate_used,
+       CASE WHEN isnan(t.amount) THEN NULL ELSE t.amount END / coalesce(r.rate, 1.0) AS amount_in_usd
+FROM txn_raw t LEFT JOIN latest_rates r ON t.currency = r.currency
+"""
+
+TXN_VERSION_CONFLICTS_SQL = duck.with_ctes(duck.TXN.split("txn_clean AS")[0].rstrip().rstrip(",")) + """,
+usable AS (
+  SELECT txn_id, ingest_date, CASE WHEN isnan(amount) THEN NULL ELSE amount END AS amt, user_id, currency, ts
+  FROM txn_parsed WHERE txn_time IS NULL OR ts IS NOT NULL
+)
+SELECT txn_id, count(DISTINCT (user_id, amt, currency, ts))::BIGINT AS n_versions, count(*)::BIGINT AS n_rows,
+       min(ingest_date) AS first_ingest, max(ingest_date) AS last_ingest,
+       coalesce(list_sort(list_distinct(list(amt) FILTER (WHERE amt IS NOT NULL))), []::DOUBLE[]) AS amounts
+FROM usable GROUP BY txn_id HAVING count(DISTINCT (user_id, amt, currency, ts)) > 1
+"""
+
+QUALITY_SCORECARD_SQL = duck.with_ctes(duck.RATES) + f"""
+SELECT 'transactions' AS dataset, ingest_date, count(*)::BIGINT AS n_rows,
+       (count(*) - count(DISTINCT (src_file, src_line)))::BIGINT AS n_copies,
+       count(*) FILTER (WHERE txn_time IS NULL)::BIGINT AS n_null_time,
+       count(*) FILTER (WHERE txn_time IS NOT NULL AND ({duck.parse('txn_time')}) IS NULL)::BIGINT AS n_bad_time,
+       count(*) FILTER (WHERE user_id IS NULL)::BIGINT AS n_null_user,
+       count(*) FILTER (WHERE currency IS NULL OR currency NOT IN (SELECT currency FROM latest_rates))::BIGINT AS n_unknown_currency
+FROM txn_raw GROUP BY ingest_date
+UNION ALL
+SELECT 'clickstream', ingest_date, count(*)::BIGINT, (count(*) - count(DISTINCT (src_file, src_line)))::BIGINT,
+       count(*) FILTER (WHERE click_time IS NULL)::BIGINT,
+       count(*) FILTER (WHERE click_time IS NOT NULL AND ({duck.parse('click_time')}) IS NULL)::BIGINT,
+       count(*) FILTER (WHERE user_id IS NULL)::BIGINT, NULL::BIGINT
+FROM click_raw GROUP BY ingest_date
+"""
+
+RECORD_COUNTS_SQL = duck.with_ctes(duck.RATES, duck.TXN) + f""",
+click_parsed AS (SELECT c.*, {duck.parse('c.click_time')} AS ts FROM click_raw c),
+click_day_clean AS (
+  SELECT DISTINCT user_id, session_id, page_url, ts, device, location, ingest_date
+  FROM click_parsed WHERE click_time IS NULL OR ts IS NOT NULL
+)
+SELECT 'transactions' AS dataset, (SELECT count(*) FROM txn_raw)::BIGINT AS n_raw,
+       (SELECT count(*) FROM txn_parsed WHERE txn_time IS NOT NULL AND ts IS NULL)::BIGINT AS n_quarantined,
+       (SELECT count(*) FROM txn_converted)::BIGINT AS n_clean
+UNION ALL
+SELECT 'clickstream', (SELECT count(*) FROM click_raw)::BIGINT,
+       (SELECT count(*) FROM click_parsed WHERE click_time IS NOT NULL AND ts IS NULL)::BIGINT,
+       (SELECT count(*) FROM click_day_clean)::BIGINT
+"""
+
+PREVIEW_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY ingest_date, src_file, src_line) AS INTEGER) AS row_no, *
+FROM (SELECT * FROM txn_raw ORDER BY ingest_date, src_file, src_line LIMIT 5)
+"""
+
+STREAM_LATE_ROW_COUNT_SQL = f"""
+WITH rows AS (
+  SELECT 'transactions' AS dataset, ingest_date, {duck.parse('txn_time')} AS ts FROM txn_raw
+  UNION ALL SELECT 'clickstream', ingest_date, {duck.parse('click_time')} FROM click_raw
+),
+days AS (SELECT dataset, ingest_date, max(ts) AS day_max, count(*) AS n FROM rows GROUP BY ALL),
+marks AS (
+  SELECT dataset, ingest_date, n,
+         max(day_max) OVER (PARTITION BY dataset ORDER BY ingest_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           - INTERVAL 48 HOUR AS watermark
+  FROM days
+)
+SELECT m.dataset, m.ingest_date, m.n::BIGINT AS n_rows,
+       (SELECT count(*) FROM rows r WHERE r.dataset = m.dataset AND r.ingest_date = m.ingest_date AND r.ts < m.watermark)::BIGINT AS n_late,
+       m.watermark
+FROM marks m
+"""
