@@ -31,12 +31,15 @@ def ts_date(ts: str) -> str:
 
 
 RATES = """
+valid_resp AS (
+  SELECT snapshot_id, fetched_at, http_status, CASE WHEN json_valid(body) THEN body END AS j FROM rate_responses
+),
 ok_resp AS (
-  SELECT snapshot_id, fetched_at, json_extract(body, '$.conversion_rates') AS cr
-  FROM rate_responses
-  WHERE http_status = 200 AND json_valid(body) AND json_type(body) = 'OBJECT'
-    AND json_extract_string(body, '$.result') = 'success'
-    AND json_type(body, '$.conversion_rates') = 'OBJECT'
+  SELECT snapshot_id, fetched_at, json_extract(j, '$.conversion_rates') AS cr
+  FROM valid_resp
+  WHERE http_status = 200 AND json_type(j) = 'OBJECT'
+    AND json_extract_string(j, '$.result') = 'success'
+    AND json_type(j, '$.conversion_rates') = 'OBJECT'
 ),
 kv AS (
   SELECT snapshot_id, fetched_at, k AS currency,

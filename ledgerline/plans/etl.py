@@ -20,6 +20,7 @@ from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators.clean import clean_clicks, clean_transactions, quarantined
 from ledgerline.operators.currency import convert_to_usd
+from ledgerline.plans import duck
 from ledgerline.sources import rates as rate_src
 from ledgerline.sources import store, tables
 from ledgerline.session import new_work_path, use_utc
@@ -211,3 +212,12 @@ def clickstream_etl(spark: SparkSession, data_dir: str, store_root: str | None =
     root = store_root or new_work_path(spark, "store")
     result = load_clickstream(tables.click_raw(spark, data_dir), root)
     return spark.read.parquet(result.path).select(*schemas.CLEAN_CLICK_COLUMNS)
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+CLICKSTREAM_ETL_SQL = f"""
+WITH click_parsed AS (SELECT c.*, {duck.parse('c.click_time')} AS ts FROM click_raw c)
+SELECT DISTINCT user_id, session_id, page_url, ts AS click_time, device, location, ingest_date
+FROM click_parsed WHERE click_time IS NULL OR ts IS NOT NULL
+"""

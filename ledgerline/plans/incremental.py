@@ -19,6 +19,7 @@ from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators.clean import nan_to_null
 from ledgerline.operators.currency import convert_to_usd
+from ledgerline.plans import duck
 from ledgerline.plans.etl import converted_transactions, load_transactions
 from ledgerline.sources import rates as rate_src
 from ledgerline.sources import store, tables
@@ -250,3 +251,29 @@ def partition_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
     load_transactions(tables.txn_raw(spark, data_dir), rates, root)
     load_clickstream(tables.click_raw(spark, data_dir), root)
     return partition_inventory(spark, root)
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+CLEAN_TRANSACTIONS_SQL = duck.with_ctes(duck.RATES, duck.TXN) + "SELECT * FROM txn_converted"
+
+SCAN_INGEST_RANGE_SQL = CLEAN_TRANSACTIONS_SQL + \
+    " WHERE ingest_date BETWEEN DATE '2026-07-01' AND DATE '2026-07-31'"
+
+TRANSACTIONS_UPSERT_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """
+SELECT c.txn_id, c.user_id, c.amount, c.currency, c.txn_time, c.amount_in_usd, c.ingest_date,
+       (SELECT count(*) FROM txn_raw r WHERE r.txn_id = c.txn_id)::BIGINT AS n_versions
+FROM txn_current_usd c
+"""
+
+PARTITION_INVENTORY_SQL = duck.with_ctes(duck.RATES, duck.TXN) + f""",
+click_parsed AS (SELECT c.*, {duck.parse('c.click_time')} AS ts FROM click_raw c),
+click_day_clean AS (
+  SELECT DISTINCT user_id, session_id, page_url, ts, device, location, ingest_date
+  FROM click_parsed WHERE click_time IS NULL OR ts IS NOT NULL
+)
+SELECT 'transactions' AS dataset, ingest_date, count(*)::BIGINT AS n_rows, min(txn_time) AS min_event, max(txn_time) AS max_event
+FROM txn_converted GROUP BY ingest_date
+UNION ALL
+SELECT 'clickstream', ingest_date, count(*)::BIGINT, min(ts), max(ts) FROM click_day_clean GROUP BY ingest_date
+"""

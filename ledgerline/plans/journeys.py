@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.operators.asof import asof_snapshot
 from ledgerline.operators.clean import current_transactions
 from ledgerline.operators.sessions import running_total
+from ledgerline.plans import duck
 from ledgerline.plans.clicks import cleaned_clicks, fold_device
 from ledgerline.plans.money import current_converted
 from ledgerline.sources import rates as rate_src
@@ -194,3 +195,84 @@ def asof_rate_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     cur = current_transactions(tables.txn_raw(spark, data_dir))
     return asof_rate_conversion(cur, tables.rate_responses(spark, data_dir))
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+DAILY_ACTIVE_USERS_SQL = duck.with_ctes(duck.RATES, duck.TXN, duck.CLICKS) + """,
+c AS (SELECT DISTINCT CAST(click_time AS DATE) AS d, user_id FROM clicks WHERE user_id IS NOT NULL AND click_time IS NOT NULL),
+b AS (SELECT DISTINCT CAST(txn_time AS DATE) AS d, user_id FROM txn_current WHERE user_id IS NOT NULL AND txn_time IS NOT NULL)
+SELECT coalesce(c.d, b.d) AS activity_date, count(c.user_id)::BIGINT AS click_users, count(b.user_id)::BIGINT AS buyer_users,
+       count(*) FILTER (WHERE c.user_id IS NOT NULL AND b.user_id IS NOT NULL)::BIGINT AS both_users
+FROM c FULL JOIN b ON c.d = b.d AND c.user_id = b.user_id GROUP BY 1
+"""
+
+_SESSION_CONVERSION_CTES = duck.with_ctes(duck.RATES, duck.TXN, duck.CLICKS) + """,
+s AS (SELECT session_id, min(click_time) AS first_click, max(click_time) AS last_click
+      FROM clicks WHERE click_time IS NOT NULL GROUP BY session_id),
+su AS (SELECT DISTINCT session_id, user_id FROM clicks WHERE click_time IS NOT NULL AND user_id IS NOT NULL),
+m AS (
+  SELECT s.session_id, t.amount_in_usd
+  FROM s JOIN su USING (session_id) JOIN txn_current_usd t ON t.user_id = su.user_id
+  WHERE t.txn_time IS NOT NULL AND t.txn_time >= s.first_click AND t.txn_time <= s.last_click + INTERVAL 30 MINUTE
+),
+conv AS (
+  SELECT s.session_id, s.first_click, s.last_click, count(m.session_id) > 0 AS converted,
+         count(m.session_id)::BIGINT AS n_txns, sum(m.amount_in_usd) AS usd
+  FROM s LEFT JOIN m USING (session_id) GROUP BY s.session_id, s.first_click, s.last_click
+)
+"""
+
+SESSION_CONVERSION_SQL = _SESSION_CONVERSION_CTES + "SELECT * FROM conv"
+
+_FOLDED = "coalesce(lower(regexp_replace(device, '^\\s+|\\s+$', '', 'g')), 'unknown')"
+
+CONVERSION_BY_DEVICE_SQL = _SESSION_CONVERSION_CTES + f""",
+dev AS (
+  SELECT session_id, arg_min({_FOLDED}, (click_time, {_FOLDED})) AS device
+  FROM clicks WHERE click_time IS NOT NULL GROUP BY session_id
+)
+SELECT device, count(*)::BIGINT AS n_sessions, count(*) FILTER (WHERE converted)::BIGINT AS n_converted,
+       count(*) FILTER (WHERE converted) / count(*) AS conversion_rate
+FROM conv JOIN dev USING (session_id) GROUP BY device
+"""
+
+CLICK_TO_PURCHASE_SQL = duck.with_ctes(duck.RATES, duck.TXN, duck.CLICKS) + """,
+t AS (SELECT txn_id, user_id, txn_time FROM txn_current WHERE user_id IS NOT NULL AND txn_time IS NOT NULL),
+m AS (
+  SELECT t.txn_id, arg_max((c.session_id, c.page_url, c.click_time), (c.click_time, c.session_id, c.page_url)) AS best
+  FROM t JOIN clicks c ON c.user_id = t.user_id AND c.click_time IS NOT NULL
+       AND c.click_time >= t.txn_time - INTERVAL 30 MINUTE AND c.click_time <= t.txn_time
+  GROUP BY t.txn_id
+)
+SELECT t.txn_id, t.user_id, t.txn_time, m.best[1] AS session_id, m.best[2] AS page_url, m.best[3] AS click_time,
+       (epoch_us(t.txn_time) - epoch_us(m.best[3])) / 1e6 AS seconds_before
+FROM t LEFT JOIN m USING (txn_id)
+"""
+
+USER_ACTIVITY_SPEND_SQL = duck.with_ctes(duck.RATES, duck.TXN, duck.CLICKS) + """,
+c AS (SELECT user_id, count(*) AS n_clicks, count(DISTINCT session_id) AS n_sessions FROM clicks WHERE user_id IS NOT NULL GROUP BY 1),
+t AS (SELECT user_id, count(*) AS n_txns, sum(amount_in_usd) AS total_usd FROM txn_current_usd WHERE user_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(c.user_id, t.user_id) AS user_id, coalesce(n_clicks, 0)::BIGINT AS n_clicks,
+       coalesce(n_sessions, 0)::BIGINT AS n_sessions, coalesce(n_txns, 0)::BIGINT AS n_txns, total_usd
+FROM c FULL JOIN t ON c.user_id = t.user_id
+"""
+
+RUNNING_USER_SPEND_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """
+SELECT user_id, txn_id, txn_time, amount_in_usd,
+       sum(coalesce(amount_in_usd, 0.0)) OVER (PARTITION BY user_id ORDER BY txn_time, txn_id ROWS UNBOUNDED PRECEDING) AS running_usd
+FROM txn_current_usd WHERE user_id IS NOT NULL AND txn_time IS NOT NULL
+"""
+
+ASOF_RATE_CONVERSION_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """,
+t AS (SELECT txn_id, txn_time, currency, amount FROM txn_current WHERE txn_time IS NOT NULL),
+pick AS (
+  SELECT t.txn_id, arg_max(a.snapshot_id, (a.fetched_at, a.snapshot_id)) AS snapshot_id
+  FROM t JOIN accepted_snaps a ON make_timestamp(epoch_us(a.fetched_at)) <= t.txn_time GROUP BY t.txn_id
+)
+SELECT t.txn_id, t.txn_time, t.currency, p.snapshot_id,
+       CASE WHEN p.snapshot_id IS NOT NULL THEN coalesce(r.rate, 1.0) END AS rate,
+       t.amount / CASE WHEN p.snapshot_id IS NOT NULL THEN coalesce(r.rate, 1.0) END AS amount_in_usd
+FROM t LEFT JOIN pick p USING (txn_id)
+LEFT JOIN accepted_rates r ON r.snapshot_id = p.snapshot_id AND r.currency = t.currency
+"""

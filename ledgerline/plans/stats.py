@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.urls import page_path
 from ledgerline.operators.quantiles import exact_percentiles
+from ledgerline.plans import duck
 from ledgerline.plans.clicks import cleaned_clicks
 from ledgerline.plans.etl import cleaned_transactions
 from ledgerline.plans.journeys import user_activity_spend
@@ -140,3 +141,20 @@ def spend_forecast(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
 
 def spend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spend_forecast(daily_usd_revenue(current_converted(spark, data_dir)))
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+AMOUNT_PERCENTILES_SQL = duck.with_ctes(duck.RATES, duck.TXN) + """,
+v AS (
+  SELECT currency, amount_in_usd AS x,
+         row_number() OVER (PARTITION BY currency ORDER BY amount_in_usd) AS rn,
+         count(*) OVER (PARTITION BY currency) AS n
+  FROM txn_converted WHERE amount_in_usd IS NOT NULL
+)
+SELECT currency, max(n)::BIGINT AS n_amounts,
+       max(x) FILTER (WHERE rn = greatest(ceil(0.5 * n), 1)) AS p50_usd,
+       max(x) FILTER (WHERE rn = greatest(ceil(0.9 * n), 1)) AS p90_usd,
+       max(x) FILTER (WHERE rn = greatest(ceil(0.99 * n), 1)) AS p99_usd
+FROM v GROUP BY currency
+"""
