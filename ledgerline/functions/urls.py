@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _PATH_OF_URL = r"^(?:[A-Za-z][A-Za-z0-9+.\-]*://[^/?#]*)?([^?#]*)"
 # The first utm_source parameter of the query string (the part after the first '?',
 # before any '#'); its value runs to the next '&' or '#'.
-_UTM_SOURCE = r"^[^?#]*\?(?:[^#]*?&)?utm_source=([^&#]*)"
+_UTM_SOURCE = r"^[^?#]*\?(?:[^#]*?&)??utm_source=([^&#]*)"
 
 
 def page_path(url: str | Column) -> Column:

@@ -220,8 +220,8 @@ FROM clicks GROUP BY 1
 """
 
 UTM_SOURCE_COUNTS_SQL = duck.with_ctes(duck.CLICKS) + """,
-u AS (SELECT regexp_extract(page_url, '^[^?#]*\\?(?:[^#]*?&)?utm_source=([^&#]*)', 1) AS utm_source, session_id
-      FROM clicks WHERE regexp_matches(page_url, '^[^?#]*\\?(?:[^#]*?&)?utm_source='))
+u AS (SELECT regexp_extract(page_url, '^[^?#]*\\?(?:[^#]*?&)??utm_source=([^&#]*)', 1) AS utm_source, session_id
+      FROM clicks WHERE regexp_matches(page_url, '^[^?#]*\\?(?:[^#]*?&)??utm_source='))
 SELECT utm_source, count(*)::BIGINT AS n_clicks, count(DISTINCT session_id)::BIGINT AS n_sessions FROM u GROUP BY 1
 """
 
