@@ -25,21 +25,23 @@ def _col(c: str | Column) -> Column:
 
 
 def parse_utc(text: str | Column) -> Column:
-    """Timestamp column for ``text``; null when the text is null or unparseable."""
+    """Timestamp column for ``text``; null when the text is null or unparseable.
+
+    One regular expression validates the grammar; the rest is fixed-position string work: date
+    and time are the first 19 characters, a zone is a trailing ``Z`` or six-character offset,
+    and what lies between (after the dot) is the fraction.
+    """
     t = _col(text)
-    pattern = F.lit(UTC_TEXT)
-    fraction = F.regexp_extract(t, UTC_TEXT, 3)
-    zone = F.regexp_extract(t, UTC_TEXT, 4)
+    n = F.length(t)
+    zone_len = F.when(t.endswith("Z"), 1).when(F.substring(t, -6, 1).isin("+", "-"), 6).otherwise(0)
+    zone = F.when(zone_len == 6, F.substring(t, -6, 6)).otherwise(F.lit("+00:00"))
+    fraction = F.substring(t, 21, F.greatest(n - zone_len - 20, F.lit(0)))
     canonical = F.concat(
-        F.regexp_extract(t, UTC_TEXT, 1),
-        F.lit(" "),
-        F.regexp_extract(t, UTC_TEXT, 2),
-        F.lit("."),
-        F.rpad(F.substring(fraction, 1, 6), 6, "0"),
-        F.when((zone == "") | (zone == "Z"), F.lit("+00:00")).otherwise(zone),
+        F.substring(t, 1, 10), F.lit(" "), F.substring(t, 12, 8), F.lit("."),
+        F.rpad(F.substring(fraction, 1, 6), 6, "0"), zone,
     )
     return F.when(
-        F.regexp_like(t, pattern), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
+        F.regexp_like(t, F.lit(UTC_TEXT)), F.try_to_timestamp(canonical, F.lit(_CANONICAL_FORMAT))
     )
 
 

@@ -60,6 +60,12 @@ def clean_transactions(txn_raw: DataFrame) -> DataFrame:
     txn_id, user_id, amount, currency and parsed instant (nulls equal, NaN as null). The time
     becomes a timestamp and a NaN amount becomes null; other values are as delivered.
     """
+    return usable_transactions(txn_raw).dropDuplicates()
+
+
+def usable_transactions(txn_raw: DataFrame) -> DataFrame:
+    """Rows with a null or parseable txn_time, time parsed and NaN amount as null, before
+    deduplication."""
     parsed = txn_raw.select(
         "txn_id", "user_id", nan_to_null("amount").alias("amount"), "currency",
         "txn_time", "ingest_date",
@@ -67,7 +73,17 @@ def clean_transactions(txn_raw: DataFrame) -> DataFrame:
     kept = parsed.where(F.col("txn_time").isNull() | F.col("parsed_time").isNotNull())
     return kept.select(
         "txn_id", "user_id", "amount", "currency", F.col("parsed_time").alias("txn_time"), "ingest_date"
-    ).dropDuplicates()
+    )
+
+
+def usable_clicks(click_raw: DataFrame) -> DataFrame:
+    """Click rows with a null or parseable click_time, time parsed, with ingest_date, before
+    deduplication."""
+    cols = ["user_id", "session_id", "page_url", "click_time", "device", "location"]
+    parsed = click_raw.withColumn("parsed_time", parse_utc("click_time"))
+    kept = parsed.where(F.col("click_time").isNull() | F.col("parsed_time").isNotNull())
+    out = [c if c != "click_time" else F.col("parsed_time").alias("click_time") for c in cols]
+    return kept.select(*out, "ingest_date")
 
 
 def clean_clicks(click_raw: DataFrame, per_ingest_date: bool = False) -> DataFrame:

@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
-from ledgerline.operators.clean import clean_clicks, clean_transactions, quarantined
+from ledgerline.operators.clean import (
+    clean_clicks, clean_transactions, quarantined, usable_clicks, usable_transactions,
+)
 from ledgerline.operators.currency import convert_to_usd
 from ledgerline.plans import duck
 from ledgerline.sources import rates as rate_src
@@ -98,7 +100,9 @@ def load_transactions(
     bad = F.col("txn_time").isNotNull() & parse_utc("txn_time").isNull()
     read_obs, dedup_obs, written_obs = Observation("read"), Observation("dedup"), Observation("written")
     raw_o = raw.observe(read_obs, F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("q"))
-    cleaned = clean_transactions(raw_o).observe(dedup_obs, F.count(F.lit(1)).alias("n"))
+    keys = ["txn_id", "user_id", "amount", "currency", "txn_time", "ingest_date"]
+    cleaned = store.dedupe_by_day(usable_transactions(raw_o), keys, "ingest_date", raw.select("ingest_date"))
+    cleaned = cleaned.observe(dedup_obs, F.count(F.lit(1)).alias("n"))
     if rates is None:
         # Validate before writing: count the stages but store nothing.
         row = cleaned.agg(F.count(F.lit(1)).alias("n")).collect()[0]
@@ -132,7 +136,9 @@ def load_clickstream(click_raw: DataFrame, store_root: str, day: dt.date | None
     bad = F.col("click_time").isNotNull() & parse_utc("click_time").isNull()
     read_obs, dedup_obs = Observation("read"), Observation("dedup")
     raw_o = raw.observe(read_obs, F.count(F.lit(1)).alias("n"), F.count_if(bad).alias("q"))
-    out = clean_clicks(raw_o, per_ingest_date=True).select(*schemas.CLEAN_CLICK_COLUMNS)
+    out = store.dedupe_by_day(
+        usable_clicks(raw_o), schemas.CLEAN_CLICK_COLUMNS, "ingest_date", raw.select("ingest_date")
+    ).select(*schemas.CLEAN_CLICK_COLUMNS)
     out = out.observe(dedup_obs, F.count(F.lit(1)).alias("n"))
     store.write_days(out, path)
     store.write_days(
