@@ -1,0 +1,163 @@
+"""Load many spreadsheet workbooks (first sheet, first row as header) into one typed table.
+
+Files are listed and read by Spark's ``binaryFile`` source and decoded on the executors with
+``mapInPandas``, one workbook at a time, so the work spreads over files. A workbook cannot be
+split, so one workbook must fit in one task's memory. Decoding only turns cells into text; names
+are matched by the usual header normalisation and values are typed afterwards with Spark column
+expressions.
+
+Decoders: ``.xlsb`` (binary workbook) uses the ``pyxlsb`` package when it is installed; ``.xlsx``
+(Office Open XML) is read with the standard library. A decoder is any callable taking the file
+bytes and the file name and returning the first sheet as a list of rows (lists of str, float,
+bool or None).
+"""
+
+from __future__ import annotations
+
+import io
+import zipfile
+import xml.etree.ElementTree as ET
+from collections.abc import Callable, Iterator
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerline.functions.names import normalize_name
+from ledgerline.functions.timeparse import parse_utc
+from ledgerline.session import ship_package
+from ledgerline.sources.csv_drops import decimal_text, integer_text
+
+Decoder = Callable[[bytes, str], list]
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+
+
+def _column_index(ref: str) -> int:
+    n = 0
+    for ch in ref:
+        if not ch.isalpha():
+            break
+        n = n * 26 + (ord(ch.upper()) - 64)
+    return n - 1
+
+
+def read_xlsx_first_sheet(content: bytes, name: str = "") -> list:
+    """First worksheet of an Office Open XML workbook as rows of cell values."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        shared = []
+        if "xl/sharedStrings.xml" in z.namelist():
+            for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_MAIN}si"):
+                shared.append("".join(t.text or "" for t in si.iter(f"{_MAIN}t")))
+        book = ET.fromstring(z.read("xl/workbook.xml"))
+        first = book.find(f"{_MAIN}sheets/{_MAIN}sheet")
+        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        target = next(r.get("Target") for r in rels.iter(f"{_PKG_REL}Relationship") if r.get("Id") == first.get(f"{_REL}id"))
+        sheet = ET.fromstring(z.read("xl/" + target.lstrip("/").removeprefix("xl/")))
+    rows = []
+    for row in sheet.iter(f"{_MAIN}row"):
+        values: dict[int, object] = {}
+        for c in row.iter(f"{_MAIN}c"):
+            kind, v = c.get("t", "n"), c.find(f"{_MAIN}v")
+            if kind == "inlineStr":
+                value = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+            elif v is None or v.text is None:
+                value = None
+            elif kind == "s":
+                value = shared[int(v.text)]
+            elif kind == "b":
+                value = v.text == "1"
+            elif kind in ("str", "e"):
+                value = v.text
+            else:
+                value = float(v.text)
+            values[_column_index(c.get("r", "A"))] = value
+        width = max(values) + 1 if values else 0
+        rows.append([values.get(i) for i in range(width)])
+    return rows
+
+
+def read_xlsb_first_sheet(content: bytes, name: str = "") -> list:
+    """First worksheet of a binary workbook, through the optional ``pyxlsb`` package."""
+    try:
+        from pyxlsb import open_workbook
+    except ImportError as err:
+        raise RuntimeError(f"reading {name or 'a binary workbook'} needs the pyxlsb package") from err
+    with open_workbook(io.BytesIO(content)) as wb:
+        with wb.get_sheet(1) as sheet:
+            return [[cell.v for cell in row] for row in sheet.rows()]
+
+
+def default_decoder(content: bytes, name: str) -> list:
+    if name.lower().endswith(".xlsb"):
+        return read_xlsb_first_sheet(content, name)
+    return read_xlsx_first_sheet(content, name)
+
+
+def _text(value) -> str | None:
+    if value is None:
+        return None
+    if isinstance(value, float):
+        return repr(value)
+    return str(value)
+
+
+def load_workbooks(
+    spark: SparkSession, paths: str | list[str], columns: list[tuple[str, str]], decoder: Decoder | None = None,
+) -> DataFrame:
+    """One typed row per data row of every workbook: file_name, row_no (1 is the header) and
+    the requested columns, matched by normalised header name (absent columns are null).
+
+    Types: ``string``; ``bigint`` (integers, also written as ``12.0``); ``double``; ``timestamp``
+    (time text as in the cleaning rules, or a spreadsheet date serial number, 1900 system).
+    """
+    ship_package(spark)
+    decode = decoder or default_decoder
+    names = [n for n, _ in columns]
+    text_schema = "file_name string, row_no long, " + ", ".join(f"`{n}` string" for n in names)
+
+    def decode_files(batches: Iterator) -> Iterator:
+        import pandas as pd
+
+        for batch in batches:
+            out = []
+            for path, content in zip(batch["path"], batch["content"]):
+                rows = decode(bytes(content), path)
+                if not rows:
+                    continue
+                header = [normalize_name(str(h)) if h is not None else "" for h in rows[0]]
+                where = {h: i for i, h in reversed(list(enumerate(header)))}
+                for i, row in enumerate(rows[1:], start=2):
+                    if all(v is None or v == "" for v in row):
+                        continue
+                    rec = {"file_name": path, "row_no": i}
+                    for n in names:
+                        j = where.get(n)
+                        rec[n] = _text(row[j]) if j is not None and j < len(row) else None
+                    out.append(rec)
+            yield pd.DataFrame(out, columns=["file_name", "row_no", *names])
+
+    files = spark.read.format("binaryFile").load(paths).select("path", "content")
+    text = files.mapInPandas(decode_files, text_schema)
+    typed = []
+    for n, type_name in columns:
+        c = F.col(f"`{n}`")
+        if type_name == "bigint":
+            c = integer_text(c)
+        elif type_name == "double":
+            c = decimal_text(c)
+        elif type_name == "timestamp":
+            serial = decimal_text(c)
+            c = F.coalesce(
+                parse_utc(c),
+                F.timestamp_millis(F.round((serial - F.lit(25569)) * F.lit(86_400_000)).cast("long")),
+            )
+        typed.append(c.alias(n))
+    return text.select("file_name", "row_no", *typed)
+
+
+TRANSACTION_COLUMNS = [
+    ("txn_id", "string"), ("user_id", "bigint"), ("amount", "double"), ("currency", "string"),
+    ("txn_time", "string"), ("ingest_date", "string"),
+]
