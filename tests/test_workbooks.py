@@ -1,0 +1,56 @@
+import io
+import zipfile
+
+from ledgerline.sources.workbooks import load_workbooks, read_xlsx_first_sheet
+
+_NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
+
+
+def _book(sheet_xml: str, shared: list[str]) -> bytes:
+    """A minimal workbook made up for the test: one sheet, shared and inline strings, numbers."""
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w") as z:
+        z.writestr("xl/workbook.xml", f'<workbook {_NS} xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+                   '<sheets><sheet name="Data" sheetId="1" r:id="rId7"/><sheet name="Other" sheetId="2" r:id="rId8"/></sheets></workbook>')
+        z.writestr("xl/_rels/workbook.xml.rels",
+                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+                   '<Relationship Id="rId8" Target="worksheets/sheet2.xml"/><Relationship Id="rId7" Target="worksheets/sheet1.xml"/></Relationships>')
+        sst = "".join(f"<si><t>{s}</t></si>" for s in shared)
+        z.writestr("xl/sharedStrings.xml", f"<sst {_NS}>{sst}</sst>")
+        z.writestr("xl/worksheets/sheet1.xml", sheet_xml)
+        z.writestr("xl/worksheets/sheet2.xml", f"<worksheet {_NS}><sheetData/></worksheet>")
+    return buf.getvalue()
+
+
+SHEET = (
+    f"<worksheet {_NS}><sheetData>"
+    '<row r="1"><c r="A1" t="s"><v>0</v></c><c r="B1" t="s"><v>1</v></c><c r="C1" t="inlineStr"><is><t>Amount</t></is></c>'
+    '<c r="D1" t="s"><v>2</v></c></row>'
+    '<row r="2"><c r="A2" t="inlineStr"><is><t>T1</t></is></c><c r="B2"><v>1000012345</v></c><c r="C2"><v>12.5</v></c>'
+    '<c r="D2"><v>45901.5</v></c></row>'
+    '<row r="3"><c r="A3" t="inlineStr"><is><t>T2</t></is></c><c r="D3" t="inlineStr"><is><t>2025-09-01T10:00:00Z</t></is></c></row>'
+    '<row r="4"></row>'
+    "</sheetData></worksheet>"
+)
+
+
+def test_read_first_sheet():
+    rows = read_xlsx_first_sheet(_book(SHEET, ["Txn ID", "User ID", "Txn Time"]))
+    assert rows[0] == ["Txn ID", "User ID", "Amount", "Txn Time"]
+    assert rows[1] == ["T1", 1000012345.0, 12.5, 45901.5]
+    assert rows[2] == ["T2", None, None, "2025-09-01T10:00:00Z"]
+    assert rows[3] == []
+
+
+def test_load_workbooks_types_and_serial_dates(spark, scratch):
+    for i in range(3):
+        with open(f"{scratch}/book-{i}.xlsx", "wb") as f:
+            f.write(_book(SHEET, ["Txn ID", "User ID", "Txn Time"]))
+    cols = [("txn_id", "string"), ("user_id", "bigint"), ("amount", "double"), ("txn_time", "timestamp"),
+            ("currency", "string")]
+    rows = load_workbooks(spark, f"{scratch}/*.xlsx", cols).collect()
+    assert len(rows) == 6
+    t1 = [r for r in rows if r["txn_id"] == "T1"][0]
+    assert (t1["user_id"], t1["amount"], str(t1["txn_time"]), t1["currency"]) == (1000012345, 12.5, "2025-09-01 12:00:00", None)
+    t2 = [r for r in rows if r["txn_id"] == "T2"][0]
+    assert (t2["user_id"], t2["amount"], str(t2["txn_time"]), t2["row_no"]) == (None, None, "2025-09-01 10:00:00", 3)
