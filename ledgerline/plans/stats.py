@@ -111,8 +111,13 @@ def _calendar_features(df: DataFrame, origin: dt.date) -> DataFrame:
 
 
 def spend_forecast(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
-    """Daily US-dollar revenue forecast: a linear trend plus day-of-week effects fitted with
-    Spark ML on the gap-filled daily history (quiet days count as 0)."""
+    """Daily US-dollar revenue forecast for the ``horizon_days`` after the history.
+
+    A Spark ML linear model of log(1 + revenue) on a time trend and day-of-week effects, fitted
+    on the gap-filled daily history (quiet days count as 0). The log scale keeps a few very large
+    days from dragging the forecast around, and predictions are never negative. The model input
+    has one row per calendar day whatever the data size.
+    """
     from pyspark.ml import Pipeline
     from pyspark.ml.feature import OneHotEncoder, VectorAssembler
     from pyspark.ml.regression import LinearRegression
@@ -124,19 +129,23 @@ def spend_forecast(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
         return spark.createDataFrame([], "forecast_date date, predicted_usd double")
     lo, hi = bounds["lo"], bounds["hi"]
     cal = spark.createDataFrame([(lo, hi)], "lo date, hi date").select(F.explode(F.sequence("lo", "hi")).alias("txn_date"))
-    hist = cal.join(days, "txn_date", "left").select("txn_date", F.coalesce("usd", F.lit(0.0)).alias("usd"))
-    hist = _calendar_features(hist, lo)
+    hist = cal.join(days, "txn_date", "left").select(
+        "txn_date", F.log1p(F.greatest(F.coalesce("usd", F.lit(0.0)), F.lit(0.0))).alias("y")
+    )
     pipe = Pipeline(stages=[
         OneHotEncoder(inputCols=["dow"], outputCols=["dow_vec"], dropLast=True),
         VectorAssembler(inputCols=["t", "dow_vec"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="usd", regParam=0.0),
+        LinearRegression(featuresCol="features", labelCol="y", regParam=0.0),
     ])
-    model = pipe.fit(hist)
+    model = pipe.fit(_calendar_features(hist, lo))
     future = spark.createDataFrame(
         [(hi + dt.timedelta(days=1), hi + dt.timedelta(days=horizon_days))], "lo date, hi date"
     ).select(F.explode(F.sequence("lo", "hi")).alias("txn_date"))
     pred = model.transform(_calendar_features(future, lo))
-    return pred.select(F.col("txn_date").alias("forecast_date"), F.col("prediction").alias("predicted_usd"))
+    return pred.select(
+        F.col("txn_date").alias("forecast_date"),
+        F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_usd"),
+    )
 
 
 def spend_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
