@@ -177,10 +177,13 @@ def daily_etl_run(
 
 
 def latest_ingest_date(spark: SparkSession, data_dir: str) -> dt.date | None:
-    """The newest ingest day present in either feed (a two-row aggregate on the date column)."""
-    t = tables.txn_raw(spark, data_dir).agg(F.max("ingest_date").alias("d"))
-    c = tables.click_raw(spark, data_dir).agg(F.max("ingest_date").alias("d"))
-    row = t.unionByName(c).agg(F.max("d").alias("d")).collect()[0]
+    """The newest ingest day present in both feeds, else in either (aggregates over the date
+    column only, one row per day)."""
+    t = tables.txn_raw(spark, data_dir).select("ingest_date").distinct()
+    c = tables.click_raw(spark, data_dir).select("ingest_date").distinct()
+    row = t.join(c, "ingest_date").agg(F.max("ingest_date").alias("d")).collect()[0]
+    if row["d"] is None:
+        row = t.unionByName(c).agg(F.max("ingest_date").alias("d")).collect()[0]
     return row["d"]
 
 
@@ -193,7 +196,8 @@ def snapshot_for_day(responses: DataFrame, day: dt.date) -> str | None:
 
 
 def run_daily_latest(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
-    """The daily run for the newest ingest day, with that day's snapshot."""
+    """The daily run for the newest ingest day present in both feeds, with the accepted snapshot
+    in force at the end of that day."""
     use_utc(spark)
     root = store_root or new_work_path(spark, "store")
     day = latest_ingest_date(spark, data_dir)
@@ -227,3 +231,72 @@ WITH click_parsed AS (SELECT c.*, {duck.parse('c.click_time')} AS ts FROM click_
 SELECT DISTINCT user_id, session_id, page_url, ts AS click_time, device, location, ingest_date
 FROM click_parsed WHERE click_time IS NULL OR ts IS NOT NULL
 """
+
+
+DAILY_ETL_RUN_SQL = duck.with_ctes(duck.RATES) + f""",
+d AS (SELECT max(ingest_date) AS day FROM (SELECT ingest_date FROM txn_raw INTERSECT SELECT ingest_date FROM click_raw)),
+snap AS (
+  SELECT max(fetched_at) AS f FROM accepted_snaps
+  WHERE make_timestamp(epoch_us(fetched_at)) < CAST((SELECT day FROM d) + INTERVAL 1 DAY AS TIMESTAMP)
+),
+tx AS (SELECT t.*, {duck.parse('t.txn_time')} AS ts FROM txn_raw t WHERE ingest_date = (SELECT day FROM d)),
+cl AS (SELECT c.*, {duck.parse('c.click_time')} AS ts FROM click_raw c WHERE ingest_date = (SELECT day FROM d)),
+tx_n AS (
+  SELECT count(*) AS n_read, count(*) FILTER (WHERE txn_time IS NOT NULL AND ts IS NULL) AS n_q,
+         (SELECT count(*) FROM (SELECT DISTINCT txn_id, user_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END,
+                 currency, ts FROM tx WHERE txn_time IS NULL OR ts IS NOT NULL)) AS n_d
+  FROM tx
+),
+cl_n AS (
+  SELECT count(*) AS n_read, count(*) FILTER (WHERE click_time IS NOT NULL AND ts IS NULL) AS n_q,
+         (SELECT count(*) FROM (SELECT DISTINCT user_id, session_id, page_url, ts, device, location
+                 FROM cl WHERE click_time IS NULL OR ts IS NOT NULL)) AS n_d
+  FROM cl
+),
+ok AS (SELECT (SELECT f FROM snap) IS NOT NULL AS has_snap)
+SELECT 'transactions' AS dataset, 'read' AS stage, 'ok' AS status, n_read::BIGINT AS n_rows FROM tx_n
+UNION ALL SELECT 'transactions', 'quarantined', 'ok', n_q::BIGINT FROM tx_n
+UNION ALL SELECT 'transactions', 'deduplicated', 'ok', n_d::BIGINT FROM tx_n
+UNION ALL SELECT 'transactions', 'written', CASE WHEN has_snap THEN 'ok' ELSE 'failed' END,
+                 (CASE WHEN has_snap THEN n_d ELSE 0 END)::BIGINT FROM tx_n, ok
+UNION ALL SELECT 'clickstream', 'read', 'ok', n_read::BIGINT FROM cl_n
+UNION ALL SELECT 'clickstream', 'quarantined', 'ok', n_q::BIGINT FROM cl_n
+UNION ALL SELECT 'clickstream', 'deduplicated', 'ok', n_d::BIGINT FROM cl_n
+UNION ALL SELECT 'clickstream', 'written', 'ok', n_d::BIGINT FROM cl_n
+"""
+
+RUN_LOG_SQL = duck.with_ctes(duck.RATES) + f""",
+days AS (SELECT DISTINCT ingest_date FROM (SELECT ingest_date FROM txn_raw UNION SELECT ingest_date FROM click_raw)),
+tx AS (SELECT t.*, {duck.parse('t.txn_time')} AS ts FROM txn_raw t),
+cl AS (SELECT c.*, {duck.parse('c.click_time')} AS ts FROM click_raw c),
+tx_r AS (SELECT ingest_date, count(*) AS n_read, count(*) FILTER (WHERE txn_time IS NOT NULL AND ts IS NULL) AS n_q FROM tx GROUP BY 1),
+tx_d AS (SELECT ingest_date, count(*) AS n_d FROM (
+           SELECT DISTINCT txn_id, user_id, CASE WHEN isnan(amount) THEN NULL ELSE amount END, currency, ts, ingest_date
+           FROM tx WHERE txn_time IS NULL OR ts IS NOT NULL) GROUP BY 1),
+cl_r AS (SELECT ingest_date, count(*) AS n_read, count(*) FILTER (WHERE click_time IS NOT NULL AND ts IS NULL) AS n_q FROM cl GROUP BY 1),
+cl_d AS (SELECT ingest_date, count(*) AS n_d FROM (
+           SELECT DISTINCT user_id, session_id, page_url, ts, device, location, ingest_date
+           FROM cl WHERE click_time IS NULL OR ts IS NOT NULL) GROUP BY 1),
+snap AS (
+  SELECT days.ingest_date, EXISTS (SELECT 1 FROM accepted_snaps a
+         WHERE make_timestamp(epoch_us(a.fetched_at)) < CAST(days.ingest_date + INTERVAL 1 DAY AS TIMESTAMP)) AS has_snap
+  FROM days
+),
+t AS (
+  SELECT days.ingest_date, coalesce(n_read, 0) AS n_read, coalesce(n_q, 0) AS n_q, coalesce(n_d, 0) AS n_d, has_snap
+  FROM days LEFT JOIN tx_r USING (ingest_date) LEFT JOIN tx_d USING (ingest_date) JOIN snap USING (ingest_date)
+),
+c AS (
+  SELECT days.ingest_date, coalesce(n_read, 0) AS n_read, coalesce(n_q, 0) AS n_q, coalesce(n_d, 0) AS n_d
+  FROM days LEFT JOIN cl_r USING (ingest_date) LEFT JOIN cl_d USING (ingest_date)
+)
+SELECT 'transactions' AS dataset, ingest_date, 'read' AS stage, 'ok' AS status, n_read::BIGINT AS n_rows FROM t
+UNION ALL SELECT 'transactions', ingest_date, 'quarantined', 'ok', n_q::BIGINT FROM t
+UNION ALL SELECT 'transactions', ingest_date, 'deduplicated', 'ok', n_d::BIGINT FROM t
+UNION ALL SELECT 'transactions', ingest_date, 'written', CASE WHEN has_snap THEN 'ok' ELSE 'failed' END,
+                 (CASE WHEN has_snap THEN n_d ELSE 0 END)::BIGINT FROM t
+UNION ALL SELECT 'clickstream', ingest_date, 'read', 'ok', n_read::BIGINT FROM c
+UNION ALL SELECT 'clickstream', ingest_date, 'quarantined', 'ok', n_q::BIGINT FROM c
+UNION ALL SELECT 'clickstream', ingest_date, 'deduplicated', 'ok', n_d::BIGINT FROM c
+UNION ALL SELECT 'clickstream', ingest_date, 'written', 'ok', n_d::BIGINT FROM c
+"""
