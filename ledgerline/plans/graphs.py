@@ -69,3 +69,18 @@ def page_rank_transitions(clicks: DataFrame) -> DataFrame:
 def page_rank_transitions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     return page_rank_transitions(cleaned_clicks(spark, data_dir))
+
+
+# --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
+
+IDENTITY_COMPONENTS_SQL = """
+WITH RECURSIVE pairs AS (SELECT DISTINCT session_id, user_id FROM click_raw WHERE user_id IS NOT NULL),
+e AS (SELECT DISTINCT a.user_id AS src, b.user_id AS dst FROM pairs a JOIN pairs b USING (session_id)),
+reach(node, label) AS (
+  SELECT DISTINCT user_id, user_id FROM pairs
+  UNION
+  SELECT e.dst, r.label FROM reach r JOIN e ON r.node = e.src
+),
+comp AS (SELECT node, min(label) AS component_id FROM reach GROUP BY node)
+SELECT node AS user_id, component_id, count(*) OVER (PARTITION BY component_id)::BIGINT AS component_size FROM comp
+"""

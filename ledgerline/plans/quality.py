@@ -395,3 +395,26 @@ SELECT m.dataset, m.ingest_date, m.n::BIGINT AS n_rows,
        m.watermark
 FROM marks m
 """
+
+
+_SPARK_TYPE = """CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+  WHEN 'DOUBLE' THEN 'double' WHEN 'DATE' THEN 'date' WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp'
+  WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(data_type) END"""
+
+PROFILE_SCHEMA_SQL = f"""
+SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name, {_SPARK_TYPE} AS data_type
+FROM information_schema.columns
+WHERE table_name IN ('txn_raw', 'click_raw', 'csv_drops', 'deliveries', 'rate_responses')
+"""
+
+PROFILE_RAW_DATASETS_SQL = f"""
+WITH cols AS (
+  SELECT CASE table_name WHEN 'txn_raw' THEN 'transactions' ELSE 'clickstream' END AS dataset,
+         CAST(ordinal_position AS INTEGER) AS position, column_name, {_SPARK_TYPE} AS data_type
+  FROM information_schema.columns WHERE table_name IN ('txn_raw', 'click_raw')
+),
+nulls AS ({PROFILE_NULLS_SQL}),
+dups AS ({PROFILE_DUPLICATES_SQL})
+SELECT c.dataset, c.position, c.column_name, c.data_type, n.null_count, d.n_rows, d.duplicate_count
+FROM cols c JOIN nulls n USING (dataset, column_name) JOIN dups d USING (dataset)
+"""
