@@ -2,7 +2,7 @@
 
 Both iterate joins and aggregates on the executors and cut the lineage with reliable
 checkpoints in the shared checkpoint folder, so a lost executor recomputes at most one round.
-Only convergence flags (one number per round) reach the driver.
+Only convergence flags (one number per iteration) reach the Spark driver.
 """
 
 from __future__ import annotations
