@@ -38,6 +38,28 @@ def with_parsed_time(df: DataFrame, column: str, parsed: str = "parsed_time") ->
     )
 
 
+def to_utc(df: DataFrame, column: str | None = None, on_error: str = "raise") -> DataFrame:
+    """Replace the time column (``txn_time`` if present, else ``click_time``, or ``column``) by
+    its UTC instant. Unparseable non-null text raises with ``on_error="raise"`` (checked with
+    one small aggregate) or becomes null with ``on_error="null"``."""
+    col = column or ("txn_time" if "txn_time" in df.columns else "click_time" if "click_time" in df.columns else None)
+    if col is None or col not in df.columns:
+        raise ValueError("no time column: expected txn_time or click_time")
+    if on_error == "raise":
+        bad = df.where(F.col(col).isNotNull() & parse_utc(col).isNull()).select(col).limit(1).collect()
+        if bad:
+            raise ValueError(f"unparseable {col}: {bad[0][0]!r}")
+    return df.withColumn(col, parse_utc(col))
+
+
+def union_batches(frames: list[DataFrame]) -> DataFrame:
+    """UNION ALL of batches aligned by column name; a column missing from a batch is null."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
 def quarantined(df: DataFrame, dataset: str, time_column: str) -> DataFrame:
     """Rows whose time text is present but unparseable, with origin and reason."""
     return (

@@ -66,7 +66,12 @@ def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
     key = (spark.sparkContext.applicationId, pkg)
     if key in _SHIPPED:
         return
-    target = new_work_path(spark, "pyfiles").removeprefix("file:")
+    target = new_work_path(spark, "pyfiles")
+    if "://" in target.removeprefix("file://") or (":" in target.split("/")[0] and not target.startswith("file:")):
+        # A remote shared folder: the package is expected to come with the job (--py-files).
+        _SHIPPED.add(key)
+        return
+    target = target.removeprefix("file://").removeprefix("file:")
     os.makedirs(target, exist_ok=True)
     archive = f"{target}/{os.path.basename(pkg)}.zip"
     with zipfile.ZipFile(archive, "w") as z:
