@@ -167,6 +167,34 @@ def heavy_clickers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return heavy_clickers(cleaned_clicks(spark, data_dir))
 
 
+def automated_traffic_share(clicks: DataFrame, min_share: float = 0.01) -> DataFrame:
+    """Per UTC day: clicks, clicks by users flagged as automated, their share, and how many
+    flagged users clicked that day.
+
+    A user is flagged when they made at least ``min_share`` of all cleaned clicks (with user
+    and time). At most 1 / min_share users can pass, so the flagged set is broadcast with a
+    size bound that does not depend on the data.
+    """
+    c = clicks.where(F.col("user_id").isNotNull() & F.col("click_time").isNotNull())
+    per_user = c.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    total = per_user.agg(F.sum("n").alias("total"))
+    flagged = per_user.crossJoin(F.broadcast(total)).where(F.col("n") >= F.lit(min_share) * F.col("total"))
+    flagged = F.broadcast(flagged.select("user_id", F.lit(True).alias("automated")))
+    per_day = c.join(flagged, "user_id", "left").groupBy(F.to_date("click_time").alias("activity_date")).agg(
+        F.count(F.lit(1)).alias("n_clicks"),
+        F.count_if(F.col("automated").isNotNull()).alias("n_automated_clicks"),
+        F.count_distinct(F.when(F.col("automated").isNotNull(), F.col("user_id"))).alias("n_automated_users"),
+    )
+    return per_day.select(
+        "activity_date", "n_clicks", "n_automated_clicks",
+        (F.col("n_automated_clicks") / F.col("n_clicks")).alias("automated_share"), "n_automated_users",
+    )
+
+
+def automated_traffic_share_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return automated_traffic_share(cleaned_clicks(spark, data_dir))
+
+
 # --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------
 
 _TRIM = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
@@ -258,3 +286,13 @@ SELECT * FROM (
          user_id, max_per_minute, n_clicks FROM u
 ) WHERE rank <= 20
 """
+
+AUTOMATED_TRAFFIC_SHARE_SQL = duck.with_ctes(duck.CLICKS) + """,
+c AS (SELECT * FROM clicks WHERE user_id IS NOT NULL AND click_time IS NOT NULL),
+u AS (SELECT user_id, count(*) AS n FROM c GROUP BY user_id),
+f AS (SELECT user_id FROM u WHERE n >= 0.01 * (SELECT sum(n) FROM u))
+SELECT CAST(click_time AS DATE) AS activity_date, count(*)::BIGINT AS n_clicks,
+       count(f.user_id)::BIGINT AS n_automated_clicks, count(f.user_id) / count(*) AS automated_share,
+       count(DISTINCT f.user_id)::BIGINT AS n_automated_users
+FROM c LEFT JOIN f USING (user_id) GROUP BY 1
+"""
