@@ -8,7 +8,6 @@ rank inside its group, and the target ranks ``ceil(q * n)`` are picked with an e
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

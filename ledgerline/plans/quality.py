@@ -12,7 +12,7 @@ from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators import profile
 from ledgerline.plans import duck
 from ledgerline.operators.clean import (
-    TXN_VERSION, check_missing, clean_transactions, dedupe_rows, nan_to_null, quarantined,
+    check_missing, clean_transactions, dedupe_rows, nan_to_null, quarantined,
 )
 from ledgerline.operators.currency import convert_to_usd
 from ledgerline.plans.etl import cleaned_clickstream, cleaned_transactions

@@ -2,7 +2,6 @@ import datetime as dt
 import math
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators.clean import (

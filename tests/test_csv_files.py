@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from ledgerline.operators.clean import to_utc, union_batches
 from ledgerline.sources.csv_files import scan_csv

@@ -1,7 +1,6 @@
 """Approximate queries checked against their error bounds; page transitions by brute force."""
 
 import datetime as dt
-import math
 import os
 import random
 
