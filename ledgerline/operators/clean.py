@@ -16,6 +16,18 @@ TXN_VERSION = ["txn_id", "user_id", "amount", "currency", "txn_time"]
 CLICK_VERSION = ["user_id", "session_id", "page_url", "click_time", "device", "location"]
 
 
+def filter_once(df: DataFrame, keep) -> DataFrame:
+    """Rows of ``df`` for which ``keep(row)`` holds, where ``row`` is the row as a struct.
+
+    A plain ``where`` on a computed column is pushed below the projection that computes it, with
+    the expression copied into the filter, so an expensive column such as a parsed time would be
+    computed twice per kept row. Filtering a one-element array of the row and expanding it with
+    ``inline`` keeps every column computed once; the generator stays inside whole-stage codegen.
+    """
+    row = F.struct(*[F.col(f"`{c}`") for c in df.columns])
+    return df.select(F.inline(F.filter(F.array(row), keep)))
+
+
 def nan_to_null(c: str) -> Column:
     return F.nanvl(F.col(c), F.lit(None).cast("double"))
 
@@ -90,9 +102,9 @@ def usable_transactions(txn_raw: DataFrame) -> DataFrame:
     deduplication."""
     parsed = txn_raw.select(
         "txn_id", "user_id", nan_to_null("amount").alias("amount"), "currency",
-        "txn_time", "ingest_date",
-    ).withColumn("parsed_time", parse_utc("txn_time"))
-    kept = parsed.where(F.col("txn_time").isNull() | F.col("parsed_time").isNotNull())
+        "txn_time", parse_utc("txn_time").alias("parsed_time"), "ingest_date",
+    )
+    kept = filter_once(parsed, lambda r: r["txn_time"].isNull() | r["parsed_time"].isNotNull())
     return kept.select(
         "txn_id", "user_id", "amount", "currency", F.col("parsed_time").alias("txn_time"), "ingest_date"
     )
@@ -102,8 +114,8 @@ def usable_clicks(click_raw: DataFrame) -> DataFrame:
     """Click rows with a null or parseable click_time, time parsed, with ingest_date, before
     deduplication."""
     cols = ["user_id", "session_id", "page_url", "click_time", "device", "location"]
-    parsed = click_raw.withColumn("parsed_time", parse_utc("click_time"))
-    kept = parsed.where(F.col("click_time").isNull() | F.col("parsed_time").isNotNull())
+    parsed = click_raw.select(*cols, parse_utc("click_time").alias("parsed_time"), "ingest_date")
+    kept = filter_once(parsed, lambda r: r["click_time"].isNull() | r["parsed_time"].isNotNull())
     out = [c if c != "click_time" else F.col("parsed_time").alias("click_time") for c in cols]
     return kept.select(*out, "ingest_date")
 
@@ -115,22 +127,15 @@ def clean_clicks(click_raw: DataFrame, per_ingest_date: bool = False) -> DataFra
     Over all days by default. With ``per_ingest_date`` the copies are only merged within one
     ingest day and ingest_date is kept; otherwise the output has no ingest_date.
     """
-    cols = ["user_id", "session_id", "page_url", "click_time", "device", "location"]
-    parsed = click_raw.withColumn("parsed_time", parse_utc("click_time"))
-    kept = parsed.where(F.col("click_time").isNull() | F.col("parsed_time").isNotNull())
-    out = [c if c != "click_time" else F.col("parsed_time").alias("click_time") for c in cols]
+    usable = usable_clicks(click_raw)
     if per_ingest_date:
-        return kept.select(*out, "ingest_date").dropDuplicates()
-    return kept.select(*out).dropDuplicates()
+        return usable.dropDuplicates()
+    return usable.drop("ingest_date").dropDuplicates()
 
 
 def clean_clicks_first_arrival(click_raw: DataFrame) -> DataFrame:
     """Cleaned clicks over all days, each with the ingest_date of its first arrival."""
-    cols = ["user_id", "session_id", "page_url", "click_time", "device", "location"]
-    parsed = click_raw.withColumn("parsed_time", parse_utc("click_time"))
-    kept = parsed.where(F.col("click_time").isNull() | F.col("parsed_time").isNotNull())
-    out = [c if c != "click_time" else F.col("parsed_time").alias("click_time") for c in cols]
-    return kept.select(*out, "ingest_date").groupBy(*cols).agg(F.min("ingest_date").alias("ingest_date"))
+    return usable_clicks(click_raw).groupBy(*CLICK_VERSION).agg(F.min("ingest_date").alias("ingest_date"))
 
 
 def current_transactions(txn_raw: DataFrame, count_versions: bool = False) -> DataFrame:

@@ -12,7 +12,7 @@ from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators import profile
 from ledgerline.plans import duck
 from ledgerline.operators.clean import (
-    check_missing, clean_transactions, dedupe_rows, nan_to_null, quarantined,
+    check_missing, clean_transactions, dedupe_rows, filter_once, nan_to_null, quarantined,
 )
 from ledgerline.operators.currency import convert_to_usd
 from ledgerline.plans.etl import cleaned_clickstream, cleaned_transactions
@@ -103,11 +103,10 @@ def late_arrivals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     frames = []
     for ds, (t, col) in FEEDS.items():
-        raw = tables.read_table(spark, data_dir, t)
-        ts = parse_utc(col)
+        raw = tables.read_table(spark, data_dir, t).select("ingest_date", parse_utc(col).alias("ts"))
         frames.append(
-            raw.where(ts.isNotNull())
-            .select(F.lit(ds).alias("dataset"), F.datediff("ingest_date", F.to_date(ts)).cast("int").alias("lag_days"))
+            filter_once(raw, lambda r: r["ts"].isNotNull())
+            .select(F.lit(ds).alias("dataset"), F.datediff("ingest_date", F.to_date("ts")).cast("int").alias("lag_days"))
             .groupBy("dataset", "lag_days").agg(F.count(F.lit(1)).alias("n_rows"))
         )
     return _union(frames)

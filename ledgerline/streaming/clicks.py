@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.functions.urls import page_path
-from ledgerline.operators.clean import CLICK_VERSION
+from ledgerline.operators.clean import CLICK_VERSION, usable_clicks
 from ledgerline.session import checkpointed
 from ledgerline.streaming.common import landed_stream, overwrite_leaf, read_or_none, run_until_caught_up
 
@@ -34,10 +34,7 @@ def ingest_clicks(
         "src_file", "src_line", "ingest_date", F.col("click_time").alias("raw_time"),
         F.lit("unparseable_time").alias("reason"),
     )
-    good = parsed.where(F.col("click_time").isNull() | F.col("parsed_time").isNotNull()).select(
-        "user_id", "session_id", "page_url", F.col("parsed_time").alias("click_time"), "device", "location",
-        "ingest_date",
-    )
+    good = usable_clicks(raw)
     deduped = good.withWatermark("click_time", lateness).dropDuplicates(CLICK_VERSION)
     q1 = (bad.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", f"{checkpoint_root}/click_quarantine")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators.asof import asof_snapshot_by_day, prepared_intervals
-from ledgerline.operators.clean import nan_to_null
+from ledgerline.operators.clean import usable_transactions
 from ledgerline.sources import rates as rate_src
 from ledgerline.session import bounded_broadcast, checkpointed
 from ledgerline.streaming.common import landed_stream, overwrite_leaf, read_or_none, run_until_caught_up
@@ -42,10 +42,7 @@ def ingest_txn_batch(batch: DataFrame, batch_id: int, intervals: DataFrame, rate
         F.lit("unparseable_time").alias("reason"),
     )
     overwrite_leaf(bad, f"{quarantine_path}/batch={batch_id}")
-    good = parsed.where(F.col("txn_time").isNull() | F.col("parsed_time").isNotNull()).select(
-        "txn_id", "user_id", nan_to_null("amount").alias("amount"), "currency",
-        F.col("parsed_time").alias("txn_time"), "ingest_date",
-    ).dropDuplicates()
+    good = usable_transactions(batch).dropDuplicates()
     existing = read_or_none(spark, store_path)
     if existing is not None:
         days = [r["ingest_date"] for r in good.select("ingest_date").distinct().collect()]
