@@ -139,11 +139,13 @@ def convert_to_usd_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def txn_version_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
-    raw = tables.txn_raw(spark, data_dir)
-    ts = parse_utc("txn_time")
-    rows = raw.where(F.col("txn_time").isNull() | ts.isNotNull()).select(
-        "txn_id", "ingest_date", nan_to_null("amount").alias("amount"),
-        F.struct("user_id", nan_to_null("amount").alias("amount"), "currency", ts.alias("t")).alias("version"),
+    raw = tables.txn_raw(spark, data_dir).select(
+        "txn_id", "ingest_date", "user_id", nan_to_null("amount").alias("amount"), "currency", "txn_time",
+        parse_utc("txn_time").alias("t"),
+    )
+    usable = filter_once(raw, lambda r: r["txn_time"].isNull() | r["t"].isNotNull())
+    rows = usable.select(
+        "txn_id", "ingest_date", "amount", F.struct("user_id", "amount", "currency", "t").alias("version"),
     )
     per = rows.groupBy("txn_id").agg(
         F.count_distinct("version").alias("n_versions"),

@@ -11,7 +11,9 @@ from ledgerline.functions.timeparse import parse_utc
 from ledgerline.functions.urls import page_path
 from ledgerline.operators.clean import CLICK_VERSION, usable_clicks
 from ledgerline.session import checkpointed
-from ledgerline.streaming.common import landed_stream, overwrite_leaf, read_or_none, run_until_caught_up
+from ledgerline.streaming.common import (
+    landed_stream, overwrite_leaf, read_or_none, run_until_caught_up, use_disk_backed_state,
+)
 
 LATENESS = "35 days"
 CLICK_STORE_SCHEMA = "user_id bigint, session_id string, page_url string, click_time timestamp, " \
@@ -28,6 +30,7 @@ def ingest_clicks(
     whose state is kept for ``lateness`` of event time; rows with unparseable times go to the
     quarantine sink. Both sinks are exactly-once through their checkpoints.
     """
+    use_disk_backed_state(spark)
     raw = landed_stream(spark, landing_glob, schemas.CLICK_RAW)
     parsed = raw.withColumn("parsed_time", parse_utc("click_time"))
     bad = parsed.where(F.col("click_time").isNotNull() & F.col("parsed_time").isNull()).select(

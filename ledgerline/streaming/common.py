@@ -35,3 +35,17 @@ def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 def overwrite_leaf(df: DataFrame, path: str) -> None:
     """Replace one batch-keyed folder; rewriting it with the same rows on a replay is harmless."""
     df.write.mode("overwrite").parquet(path)
+
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_backed_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint) unless the
+    session already chose a provider: deduplication state over weeks of event time outgrows
+    executor memory with the default in-memory store. A checkpoint must keep its provider, so
+    set this before a query's first run."""
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, _ROCKSDB)
