@@ -16,9 +16,10 @@ def check_rate_responses_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_snapshot_load(responses: DataFrame, out_path: str) -> DataFrame:
-    """Classify every reply, write the rates of the accepted ones as a table and return it."""
+    """Classify every reply, write the rates of the accepted ones as a new table at
+    ``out_path`` (an existing folder is an error, never replaced) and return it."""
     rates = rate_src.accepted_rates(responses)
-    rates.write.mode("overwrite").parquet(out_path)
+    rates.write.mode("errorifexists").parquet(out_path)
     return responses.sparkSession.read.parquet(out_path)
 
 
