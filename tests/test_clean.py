@@ -49,6 +49,7 @@ def test_dedupe_rows_nulls_and_nan(spark):
 
 
 def test_clean_transactions_merges_spellings_within_a_day(spark):
+    # Made-up rows: repeated spellings of one instant, NaN and null amounts, a junk time.
     rows = [
         ("T1", 1, 10.0, "USD", "2026-06-01 10:00:00", D1, "f1", 2),
         ("T1", 1, 10.0, "USD", "2026-06-01T12:00:00+02:00", D1, "f1", 3),
@@ -64,6 +65,7 @@ def test_clean_transactions_merges_spellings_within_a_day(spark):
 
 
 def test_current_transactions_latest_usable_version(spark):
+    # Made-up versions of two transactions; "junk" is a deliberately unparseable time.
     rows = [
         ("T1", 1, 10.0, "USD", "2026-06-01 10:00:00", D1, "f1", 2),
         ("T1", 1, 12.0, "USD", "2026-06-01 10:00:00", D2, "f2", 2),

@@ -26,6 +26,7 @@ def test_scan_csv_layouts_tokens_and_quotes(scratch, spark):
 
 
 def test_to_utc_and_union(spark):
+    # Made-up rows; "garbage" is a deliberately unparseable time.
     df = spark.createDataFrame([("2025-09-01 02:15:00+05:30", 1), (None, 2)], "txn_time string, k int")
     out = {r["k"]: r["txn_time"] for r in to_utc(df).collect()}
     assert out == {1: dt.datetime(2025, 8, 31, 20, 45), 2: None}

@@ -34,6 +34,7 @@ def test_parse_utc_offsets_and_fractions(spark):
 
 
 def test_parse_utc_rejects_junk_and_impossible_dates(spark):
+    # Deliberately broken time texts, made up for the test.
     got = _one(spark, parse_utc, [
         "garbage", "2026-02-30 00:00:00", "10:00:00", "2026", "31/08/2026 10:00", "", "0",
         "2026-08-03 24:00:00", "2026-08-03 14:22", "N/A", None,

@@ -55,6 +55,7 @@ def test_click_streams_match_batch(spark, small_dir, scratch):
 
 
 def test_session_windows_merge_across_batches(spark, scratch):
+    # Made-up clicks of one user arriving over three micro-batches.
     t0 = dt.datetime(2026, 6, 1, 10, 0)
     schema = sclicks.CLICK_STORE_SCHEMA
     rows_by_batch = [
