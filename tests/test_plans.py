@@ -34,3 +34,14 @@ def test_day_range_read_prunes_partitions(spark, small_dir, scratch):
     df = store.read_days(spark, scratch + "/t", dt.date(2026, 7, 1), dt.date(2026, 7, 31))
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(ingest_date" in plan and "2026-07-01" in plan and "2026-07-31" in plan
+
+
+def test_time_is_parsed_once_per_row(spark, small_dir):
+    from ledgerline.operators.clean import usable_clicks, usable_transactions
+    from ledgerline.sources import tables
+
+    for df in [usable_transactions(tables.txn_raw(spark, small_dir)), usable_clicks(tables.click_raw(spark, small_dir))]:
+        out = io.StringIO()
+        with contextlib.redirect_stdout(out):
+            df.explain(mode="simple")
+        assert out.getvalue().count("RLIKE") == 1
