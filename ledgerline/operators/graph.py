@@ -44,12 +44,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 def pagerank(
     edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300,
+    check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph (src, dst, weight) over ``nodes`` (node).
 
     A node's rank is split over its out-edges by weight; nodes without out-edges spread theirs
     uniformly; teleport is uniform; ranks sum to 1. Power iteration until the largest change
-    is below ``tol``.
+    of one step is below ``tol``, checked every ``check_every`` steps.
     """
     nodes = checkpointed(nodes.select("node").distinct())
     n = nodes.count()
@@ -61,7 +62,7 @@ def pagerank(
     )
     dangling_nodes = checkpointed(nodes.join(out_w.withColumnRenamed("src", "node"), "node", "left_anti"))
     ranks = checkpointed(nodes.select("node", F.lit(1.0 / n).alias("rank")))
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         dangling = dangling_nodes.join(ranks, "node").agg(F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
         contrib = norm.join(ranks.withColumnRenamed("node", "src"), "src").groupBy(
             F.col("dst").alias("node")
@@ -71,10 +72,12 @@ def pagerank(
             "node", (F.lit(base) + damping * (F.coalesce("c", F.lit(0.0)) + F.col("d") / n)).alias("rank")
         )
         new = checkpointed(new)
-        delta = new.alias("n").join(ranks.alias("o"), "node").agg(
-            F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("m")
-        ).collect()[0]["m"]
+        if (i + 1) % check_every == 0:
+            # The change of the last step; both sides are checkpointed, so this is one small job.
+            delta = new.alias("n").join(ranks.alias("o"), "node").agg(
+                F.max(F.abs(F.col("n.rank") - F.col("o.rank"))).alias("m")
+            ).collect()[0]["m"]
+            if delta is None or delta < tol:
+                return new
         ranks = new
-        if delta is None or delta < tol:
-            break
     return ranks
