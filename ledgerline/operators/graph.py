@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpointed
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, max_rounds: int = 100, check_every: int = 3) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) long pairs.
 
     Min-label propagation with pointer jumping: every node takes the smallest label among
@@ -24,7 +24,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     both = checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
     nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
     labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
+    for i in range(max_rounds):
         via_nbr = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.min("nl").alias("nl"))
@@ -35,10 +35,14 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
             step.alias("b"), F.col("a.label") == F.col("b.node"), "left"
         ).select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
         jumped = checkpointed(jumped)
-        changed = jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
+        if (i + 1) % check_every == 0:
+            # Labels only ever decrease, so one unchanged step means the fixed point is reached.
+            changed = jumped.alias("n").join(labels.alias("o"), "node").where(
+                F.col("n.label") != F.col("o.label")
+            ).limit(1).count()
+            if changed == 0:
+                return jumped.withColumnRenamed("label", "component")
         labels = jumped
-        if changed == 0:
-            break
     return labels.withColumnRenamed("label", "component")
 
 
