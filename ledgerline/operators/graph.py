@@ -13,48 +13,46 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpointed
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100, check_every: int = 3) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) long pairs.
 
     Min-label propagation with pointer jumping: every node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label. Returns (node, component) with
-    component the smallest node id of the component.
+    itself and its neighbours, then jumps to its label's label. Runs until no label changes.
+    Returns (node, component) with component the smallest node id of the component.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = checkpointed(both.where(F.col("src") != F.col("dst")).distinct())
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = checkpointed(nodes.select("node", F.col("node").alias("label")))
-    for i in range(max_rounds):
-        via_nbr = both.join(labels.withColumnRenamed("node", "dst").withColumnRenamed("label", "nl"), "dst").groupBy(
+    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = checkpointed(pairs.select(F.inline(ends)).distinct())
+    # The first step needs no join: every node takes its smallest neighbour or itself.
+    labels = checkpointed(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")))
+    both = both.where(F.col("src") != F.col("dst"))
+    while True:
+        near = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(
             F.col("src").alias("node")
-        ).agg(F.min("nl").alias("nl"))
-        step = labels.join(via_nbr, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label")
+        ).agg(F.min("label").alias("near"))
+        step = labels.join(near, "node", "left").select(
+            "node", F.col("label").alias("old"), F.least("label", F.coalesce("near", "label")).alias("label")
         )
-        jumped = step.alias("a").join(
-            step.alias("b"), F.col("a.label") == F.col("b.node"), "left"
-        ).select(F.col("a.node").alias("node"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
-        jumped = checkpointed(jumped)
-        if (i + 1) % check_every == 0:
-            # Labels only ever decrease, so one unchanged step means the fixed point is reached.
-            changed = jumped.alias("n").join(labels.alias("o"), "node").where(
-                F.col("n.label") != F.col("o.label")
-            ).limit(1).count()
-            if changed == 0:
-                return jumped.withColumnRenamed("label", "component")
-        labels = jumped
-    return labels.withColumnRenamed("label", "component")
+        target = labels.select(F.col("node").alias("label"), F.col("label").alias("jump"))
+        step = checkpointed(step.join(target, "label", "left").select(
+            "node", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
+        ))
+        # Labels only ever decrease, so one step without a change is the fixed point.
+        if step.where(F.col("old") != F.col("label")).isEmpty():
+            return step.select("node", F.col("label").alias("component"))
+        labels = step.select("node", "label")
 
 
 def pagerank(
-    edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 300,
+    edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_rounds: int = 1000,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank of a weighted directed graph (src, dst, weight) over ``nodes`` (node).
 
     A node's rank is split over its out-edges by weight; nodes without out-edges spread theirs
     uniformly; teleport is uniform; ranks sum to 1. Power iteration until the largest change
-    of one step is below ``tol``, checked every ``check_every`` steps.
+    of one step is below ``tol``, checked every ``check_every`` steps. Raises RuntimeError if that
+    takes more than ``max_rounds`` steps.
     """
     nodes = checkpointed(nodes.select("node").distinct())
     n = nodes.count()
@@ -84,4 +82,4 @@ def pagerank(
             if delta is None or delta < tol:
                 return new
         ranks = new
-    return ranks
+    raise RuntimeError(f"ranks still change by more than {tol} after {max_rounds} steps")
