@@ -16,31 +16,34 @@ from ledgerline.session import checkpointed
 def connected_components(edges: DataFrame) -> DataFrame:
     """Connected components of an undirected graph given as (src, dst) long pairs.
 
-    Min-label propagation with pointer jumping: every node takes the smallest label among
-    itself and its neighbours, then jumps to its label's label. Runs until no label changes.
-    Returns (node, component) with component the smallest node id of the component.
+    Every node points at its smallest neighbour or itself; pointers are followed to their end, and
+    edges then join the ends. Each round leaves at most half of the nodes, and only edges between
+    different ends. Runs until no edge is left. Returns (node, component) with component the
+    smallest node id of the component.
     """
-    pairs = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
-    ends = F.array(F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = checkpointed(pairs.select(F.inline(ends)).distinct())
-    # The first step needs no join: every node takes its smallest neighbour or itself.
-    labels = checkpointed(both.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label")))
-    both = both.where(F.col("src") != F.col("dst"))
+    edges = checkpointed(edges.where("src IS NOT NULL AND dst IS NOT NULL").select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).distinct())
+    labels = None
     while True:
-        near = both.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy(
-            F.col("src").alias("node")
-        ).agg(F.min("label").alias("near"))
-        step = labels.join(near, "node", "left").select(
-            "node", F.col("label").alias("old"), F.least("label", F.coalesce("near", "label")).alias("label")
-        )
-        target = labels.select(F.col("node").alias("label"), F.col("label").alias("jump"))
-        step = checkpointed(step.join(target, "label", "left").select(
-            "node", "old", F.least("label", F.coalesce("jump", "label")).alias("label")
-        ))
-        # Labels only ever decrease, so one step without a change is the fixed point.
-        if step.where(F.col("old") != F.col("label")).isEmpty():
-            return step.select("node", F.col("label").alias("component"))
-        labels = step.select("node", "label")
+        ends = F.array(F.struct(F.col("src").alias("node"), F.col("dst").alias("near")), F.struct(F.col("dst").alias("node"), F.col("src").alias("near")))
+        ahead = checkpointed(edges.select(F.inline(ends)).groupBy("node").agg(F.least("node", F.min("near")).alias("end")))
+        moved = True
+        while moved:
+            step = ahead.select(F.col("node").alias("end"), F.col("end").alias("next"))
+            step = checkpointed(ahead.join(step, "end").select("node", F.col("next").alias("end"), (F.col("next") != F.col("end")).alias("moved")))
+            moved = not step.where("moved").isEmpty()
+            ahead = step.select("node", "end")
+        if labels is None:
+            labels = ahead.select("node", F.col("end").alias("component"))
+        else:
+            found = ahead.select(F.col("node").alias("component"), "end")
+            labels = checkpointed(labels.join(found, "component", "left").select("node", F.coalesce("end", "component").alias("component")))
+        for column in ("src", "dst"):
+            edges = edges.join(ahead.select(F.col("node").alias(column), "end"), column).drop(column).withColumnRenamed("end", column)
+        edges = checkpointed(edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+        if edges.isEmpty():
+            return labels
 
 
 def pagerank(
