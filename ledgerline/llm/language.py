@@ -29,7 +29,7 @@ FAMILIES = {
 }
 UNKNOWN = "und"
 
-FEATURES = 1 << 14
+FEATURES = 1 << 13
 TRAIN_ROWS = 2000  # labelled rows that a model learns from at most, shared equally by the languages
 _SLICE = 1 << 22
 
@@ -44,7 +44,7 @@ def _buckets(data: np.ndarray) -> np.ndarray:
     c = _CLASS[data].astype(np.uint32)
     c = np.concatenate([c, np.full(2, 32, np.uint32)])
     code = (c[:-2] << np.uint32(16)) | (c[1:-1] << np.uint32(8)) | c[2:]
-    return (code * np.uint32(2654435761)) >> np.uint32(18)
+    return (code * np.uint32(2654435761)) >> np.uint32(19)
 
 
 def _profiles(texts: pa.Array) -> np.ndarray:

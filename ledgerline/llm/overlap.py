@@ -19,11 +19,41 @@ from ledgerline.llm.arrays import mix
 PROBE_WEIGHT = 0.01
 
 
+# Chance that two linked sets get no common key, like that of a hash collision.
+LOSS = 1e-9
+
+
 @lru_cache(maxsize=None)
 def size_class(level: int, num: int, den: int) -> tuple[int, int]:
-    """Smallest set size of a class, and of the next. Linked sets lie in one class or in neighbours."""
+    """Smallest set size of a class, and of the next. Linked sets lie in one class or close ones."""
     low = 1 if level == 0 else size_class(level - 1, num, den)[1]
-    return low, max(low + 1, low * den**3 // num**3)
+    return low, max(low + 1, low * den // num)
+
+
+@lru_cache(maxsize=None)
+def parts(level: int, num: int, den: int) -> tuple[int, int]:
+    """Into how many parts the sets of a class are cut, and how many elements a part needs for a key.
+
+    Linked sets of the class differ in at most ``d`` elements, so of ``d + 1`` parts one is always
+    equal. Fewer and larger parts do if the chance that all of them differ stays below ``LOSS``;
+    the same holds for leaving small parts out, which unrelated sets share too easily.
+    """
+    low, after = size_class(level, num, den)
+    d = (den - num) * (after - 1) // num
+
+    def lost(k: int, share: float) -> float:
+        return (1 - (1 - 1 / k) ** d * share) ** k
+
+    k = next((k for k in range(d // 4 + 2, d + 2) if lost(k, 1) < LOSS), d + 2)
+    mean = num * low / den / k
+    least, chance = 1, math.exp(-mean)
+    small = chance
+    while True:
+        chance *= mean / least
+        small += chance
+        if lost(k, 1 - small) >= LOSS:
+            return k, least
+        least += 1
 
 
 @lru_cache(maxsize=256)
@@ -32,26 +62,25 @@ def _cuts(parts: int) -> np.ndarray:
 
 
 def signatures(elements: np.ndarray, num: int, den: int) -> np.ndarray:
-    """Keys of which two different linked sets always share one.
+    """Keys of which two different linked sets share one.
 
-    Linked sets of a size class differ in at most ``d`` elements. The hash range is cut into
-    ``d + 2`` parts, so at least two parts hold the same elements in both sets; a key is the hash
-    of one part's elements. Empty parts count only in a set that has several of them, since
-    otherwise a common part with elements exists.
+    The hash range is cut into parts; a key is the hash of one part's elements. Where a set has
+    several empty parts, they count too: if only ``d + 2`` parts are enough, the equal ones may be
+    just these.
     """
     n, found, level = len(elements), [], 0
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(mix(elements), out=sums[1:])
-    least = -(-num * n // den)  # size of the smallest set that can link
+    smallest = -(-num * n // den)  # size of the smallest set that can link
     while size_class(level, num, den)[0] <= n:
-        low, after = size_class(level, num, den)
-        differing = (den - num) * (after - 1) // num
-        if after > least and differing:
-            at = np.concatenate([[0], np.searchsorted(elements, _cuts(differing + 2)), [n]])
+        after = size_class(level, num, den)[1]
+        if after > smallest and (den - num) * (after - 1) >= num:
+            count, least = parts(level, num, den)
+            at = np.concatenate([[0], np.searchsorted(elements, _cuts(count)), [n]])
             keys = sums[at[1:]] - sums[at[:-1]]
-            keys = mix(keys + mix(np.arange(len(keys), dtype=np.uint64) + np.uint64(level << 32)))
-            empty = at[1:] == at[:-1]
-            found.append(keys if empty.sum() > 1 else keys[~empty])
+            keys = mix(keys + mix(np.arange(count, dtype=np.uint64) + np.uint64(level << 32)))
+            held = np.diff(at)
+            found.append(keys if least == 1 and (held == 0).sum() > 1 else keys[held >= least])
         level += 1
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 

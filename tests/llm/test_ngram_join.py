@@ -1,9 +1,10 @@
 import random
 import re
 
+import numpy as np
 import pytest
 
-from ledgerline.llm import ngram_join
+from ledgerline.llm import ngram_join, overlap
 
 
 def _expected(rows, words, num, den):
@@ -56,3 +57,20 @@ def test_empty_table_and_rows_without_id(spark):
     docs = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (None, "z"), (5, "q"), (5, "q")], schema)
     got = ngram_join.linked_documents(docs).collect()
     assert sorted(map(str, map(tuple, got))) == ["(4, 2, 4)", "(5, 1, 5)", "(5, 1, 5)", "(None, 1, None)", "(None, 2, 4)"]
+
+
+def test_linked_sets_share_a_key():
+    r = np.random.default_rng(4)
+    for num, den in ((4, 5), (9, 10)):
+        for size in (4, 9, 12, 25, 60, 150, 400, 3000):
+            for _ in range(150):
+                # As different as a link allows: elements removed, replaced or both.
+                most = (den - num) * size // num
+                out = int(r.integers(0, min(most, (den - num) * size // den) + 1))
+                a = np.unique(r.integers(0, 2**64, size, np.uint64))
+                b = r.permutation(a)[out:]
+                while den * len(b) >= num * (len(a) + len(b) + 1 - (size - out)) and len(b) - (size - out) < most - out:
+                    b = np.append(b, r.integers(0, 2**64, 1, np.uint64))
+                b, common = np.unique(b), size - out
+                if den * common >= num * (len(a) + len(b) - common) and len(np.setxor1d(a, b)):
+                    assert len(np.intersect1d(overlap.signatures(a, num, den), overlap.signatures(b, num, den)))
