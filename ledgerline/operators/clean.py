@@ -50,18 +50,31 @@ def with_parsed_time(df: DataFrame, column: str, parsed: str = "parsed_time") ->
     )
 
 
-def to_utc(df: DataFrame, column: str | None = None, on_error: str = "raise") -> DataFrame:
+def _instant(column: str, fmt: str | None, numeric: str | None) -> Column:
+    if numeric:
+        per_second = {"s": 1, "ms": 1_000, "us": 1_000_000, "ns": 1_000_000_000}[numeric]
+        value = F.col(column).try_cast("decimal(38,9)")
+        return F.timestamp_micros(F.floor(value * 1_000_000 / per_second).cast("long"))
+    return F.try_to_timestamp(column, F.lit(fmt)) if fmt else parse_utc(column)
+
+
+def to_utc(
+    df: DataFrame, column: str | None = None, on_error: str = "raise", fmt: str | None = None, numeric: str | None = None
+) -> DataFrame:
     """Replace the time column (``txn_time`` if present, else ``click_time``, or ``column``) by
     its UTC instant. Unparseable non-null text raises with ``on_error="raise"`` (checked with
-    one small aggregate) or becomes null with ``on_error="null"``."""
+    one small aggregate) or becomes null with ``on_error="null"``.
+
+    ``fmt`` names a Spark datetime pattern for text in another format, read in the session's time
+    zone (UTC in all jobs). ``numeric`` reads numbers since 1970 in ``s``, ``ms``, ``us`` or ``ns``."""
     col = column or ("txn_time" if "txn_time" in df.columns else "click_time" if "click_time" in df.columns else None)
     if col is None or col not in df.columns:
         raise ValueError("no time column: expected txn_time or click_time")
     if on_error == "raise":
-        bad = df.where(F.col(col).isNotNull() & parse_utc(col).isNull()).select(col).limit(1).collect()
+        bad = df.where(F.col(col).isNotNull() & _instant(col, fmt, numeric).isNull()).select(col).limit(1).collect()
         if bad:
             raise ValueError(f"unparseable {col}: {bad[0][0]!r}")
-    return df.withColumn(col, parse_utc(col))
+    return df.withColumn(col, _instant(col, fmt, numeric))
 
 
 def union_batches(frames: list[DataFrame]) -> DataFrame:

@@ -16,17 +16,30 @@ from ledgerline.session import bounded_broadcast
 
 
 def _validated(rates: DataFrame) -> DataFrame:
+    """One positive, finite rate per code; anything else would multiply or falsify amounts."""
+    usable = F.coalesce((F.col("rate") > 0) & (F.col("rate") < float("inf")), F.lit(False))
+    codes = rates.groupBy("currency").agg(F.max("rate").alias("_rate"), F.count(F.lit(1)).alias("n"), F.min(usable).alias("usable"))
+    bad = codes.where("n > 1 OR NOT usable").select("currency").first()
+    if bad:
+        raise ValueError(f"currency {bad[0]!r} needs exactly one positive rate")
     return rates.select("currency", F.col("rate").alias("_rate"))
 
 
-def convert_to_usd(df: DataFrame, rates: DataFrame, keep_rate: bool = False) -> DataFrame:
+def convert_to_usd(df: DataFrame, rates: DataFrame, keep_rate: bool = False, on_unknown: str = "dollar") -> DataFrame:
     """Appends ``amount_in_usd`` (and ``rate_used`` when asked). Tables without both
-    ``amount`` and ``currency`` are returned unchanged. Input column order is kept."""
+    ``amount`` and ``currency`` are returned unchanged. Input column order is kept.
+
+    ``on_unknown`` says what an amount in a currency without a rate becomes: ``dollar`` takes it at
+    rate 1, ``null`` gives null, ``raise`` is an error (checked with one small job)."""
     if "amount" not in df.columns or "currency" not in df.columns:
         return df
     lookup = bounded_broadcast(_validated(rates))
     joined = df.join(lookup, df["currency"] == lookup["currency"], "left").drop(lookup["currency"])
-    rate = F.coalesce(F.col("_rate"), F.lit(1.0))
+    if on_unknown == "raise":
+        unknown = joined.where(F.col("_rate").isNull() & F.col("amount").isNotNull()).select(df["currency"]).first()
+        if unknown:
+            raise ValueError(f"no rate for currency {unknown[0]!r}")
+    rate = F.coalesce(F.col("_rate"), F.lit(1.0)) if on_unknown == "dollar" else F.col("_rate")
     amount = F.nanvl(F.col("amount"), F.lit(None).cast("double"))
     cols = [F.col(c) for c in df.columns]
     if keep_rate:

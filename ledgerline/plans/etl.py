@@ -85,6 +85,13 @@ def _day_filter(df: DataFrame, day: dt.date | None) -> DataFrame:
     return df if day is None else df.where(F.col("ingest_date") == F.lit(day))
 
 
+def _empty_quarantine(raw: DataFrame, dataset: str, time_column: str, store_root: str, day: dt.date) -> None:
+    """Rows that an earlier load of the day set aside must not outlive their correction."""
+    aside = quarantined(raw, dataset, time_column).drop("dataset")
+    if aside.isEmpty():
+        store.empty_days(aside, store.dataset_path(store_root, f"quarantine/{dataset}"), [day])
+
+
 def load_transactions(
     txn_raw: DataFrame, rates: DataFrame | None, store_root: str, day: dt.date | None = None,
 ) -> LoadResult:
@@ -124,6 +131,8 @@ def load_transactions(
     }
     if day is not None and result.counts["written"] == 0:
         store.empty_days(out, path, [day])
+    if day is not None:
+        _empty_quarantine(raw, "transactions", "txn_time", store_root, day)
     log.info("transactions loaded: %s", result.counts)
     return result
 
@@ -150,6 +159,8 @@ def load_clickstream(click_raw: DataFrame, store_root: str, day: dt.date | None
                      "deduplicated": n, "written": n}
     if day is not None and n == 0:
         store.empty_days(out, path, [day])
+    if day is not None:
+        _empty_quarantine(raw, "clickstream", "click_time", store_root, day)
     log.info("clickstream loaded: %s", result.counts)
     return result
 
@@ -189,8 +200,9 @@ def latest_ingest_date(spark: SparkSession, data_dir: str) -> dt.date | None:
 
 def snapshot_for_day(responses: DataFrame, day: dt.date) -> str | None:
     """The accepted snapshot with the latest fetched_at on or before the end (UTC) of ``day``."""
-    end = dt.datetime.combine(day + dt.timedelta(days=1), dt.time())
-    snaps = rate_src.accepted_snapshots(responses).where(F.col("fetched_at") < F.lit(end))
+    # A date, unlike a datetime, doesn't depend on the time zone of the machine that submits the job.
+    end = F.lit(day + dt.timedelta(days=1)).cast("timestamp")
+    snaps = rate_src.accepted_snapshots(responses).where(F.col("fetched_at") < end)
     row = snaps.agg(F.max_by("snapshot_id", F.struct("fetched_at", "snapshot_id")).alias("s")).collect()[0]
     return row["s"]
 
@@ -211,17 +223,17 @@ def transactions_etl(spark: SparkSession, data_dir: str, store_root: str | None
     """Load every landed transaction row; returns the stored table."""
     use_utc(spark)
     root = store_root or new_work_path(spark, "store")
-    rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
-    result = load_transactions(tables.txn_raw(spark, data_dir), rates, root)
-    return spark.read.parquet(result.path).select(*schemas.CLEAN_TXN_COLUMNS)
+    rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
+    load_transactions(tables.txn_raw(spark, data_dir), rates, root)
+    return store.stored(spark, root, "transactions").select(*schemas.CLEAN_TXN_COLUMNS)
 
 
 def clickstream_etl(spark: SparkSession, data_dir: str, store_root: str | None = None) -> DataFrame:
     """Load every landed click row; returns the stored table."""
     use_utc(spark)
     root = store_root or new_work_path(spark, "store")
-    result = load_clickstream(tables.click_raw(spark, data_dir), root)
-    return spark.read.parquet(result.path).select(*schemas.CLEAN_CLICK_COLUMNS)
+    load_clickstream(tables.click_raw(spark, data_dir), root)
+    return store.stored(spark, root, "clickstream").select(*schemas.CLEAN_CLICK_COLUMNS)
 
 
 # --- DuckDB reference SQL (tests compare the jobs above with these) -------------------------

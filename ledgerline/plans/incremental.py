@@ -41,19 +41,21 @@ def reload_ingest_date(spark: SparkSession, data_dir: str, day: dt.date, store_r
     """Load ``day`` again over an existing store; only that day's partition is replaced (and
     emptied when the day has no rows any more). Returns the whole store."""
     use_utc(spark)
-    rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
+    rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
     load_transactions(tables.txn_raw(spark, data_dir), rates, store_root, day=day)
-    return spark.read.parquet(store.dataset_path(store_root, "transactions")).select(*schemas.CLEAN_TXN_COLUMNS)
+    return store.stored(spark, store_root, "transactions").select(*schemas.CLEAN_TXN_COLUMNS)
 
 
 def reload_latest_day_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store for all days, then reload the newest ingest day over it."""
     use_utc(spark)
     root = new_work_path(spark, "store")
-    rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
+    rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
     raw = tables.txn_raw(spark, data_dir)
     load_transactions(raw, rates, root)
     day = raw.agg(F.max("ingest_date")).collect()[0][0]
+    if day is None:
+        return store.stored(spark, root, "transactions")
     return reload_ingest_date(spark, data_dir, day, root)
 
 
@@ -109,11 +111,11 @@ def incremental_delivery_load_job(spark: SparkSession, data_dir: str, files_per_
     """Run the file-by-file load until every landed file is loaded; returns the store."""
     use_utc(spark)
     root = new_work_path(spark, "store")
-    rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
+    rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
     raw = tables.txn_raw(spark, data_dir)
-    while load_new_files(raw, rates, root, files_per_run):
+    while rates is not None and load_new_files(raw, rates, root, files_per_run):
         pass
-    return spark.read.parquet(store.dataset_path(root, "transactions")).select(*schemas.CLEAN_TXN_COLUMNS)
+    return store.stored(spark, root, "transactions").select(*schemas.CLEAN_TXN_COLUMNS)
 
 
 # --- current state keyed by txn_id ----------------------------------------------------------
@@ -186,9 +188,11 @@ def merge_transactions(deliveries: DataFrame, rates: DataFrame, table_path: str,
     store.write_days(out, table_path, partition="bucket")
 
 
-def current_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current-state rows: one per txn_id that has a usable version."""
+def current_table(spark: SparkSession, table_path: str, rates: DataFrame) -> DataFrame:
+    """The current-state rows: one per txn_id that has a usable version, all in dollars of ``rates``
+    however long ago they were merged."""
     t = spark.read.parquet(table_path).where(F.col("has_current"))
+    t = convert_to_usd(t.drop("amount_in_usd"), rates)
     n = F.aggregate(F.map_values("files"), F.lit(0).cast("long"), lambda acc, x: acc + x)
     return t.select(*schemas.CLEAN_TXN_COLUMNS, n.alias("n_versions"))
 
@@ -203,13 +207,13 @@ def transactions_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     bounds = raw.agg(F.min("ingest_date").alias("lo"), F.max("ingest_date").alias("hi")).collect()[0]
     if bounds["lo"] is None:
         merge_transactions(raw, rates, path)
-        return current_table(spark, path)
+        return current_table(spark, path, rates)
     cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
     first, second = raw.where(F.col("ingest_date") <= F.lit(cut)), raw.where(F.col("ingest_date") > F.lit(cut))
     merge_transactions(first, rates, path)
     merge_transactions(second, rates, path)
     merge_transactions(second, rates, path)
-    return current_table(spark, path)
+    return current_table(spark, path, rates)
 
 
 # --- store reads ----------------------------------------------------------------------------
@@ -219,9 +223,9 @@ def scan_ingest_range_job(spark: SparkSession, data_dir: str,
     """Load the store, then read back only the partitions of the given ingest days."""
     use_utc(spark)
     root = new_work_path(spark, "store")
-    rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
-    result = load_transactions(tables.txn_raw(spark, data_dir), rates, root)
-    return store.read_days(spark, result.path, start, end).select(*schemas.CLEAN_TXN_COLUMNS)
+    rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
+    load_transactions(tables.txn_raw(spark, data_dir), rates, root)
+    return store.read_days(store.stored(spark, root, "transactions"), start, end).select(*schemas.CLEAN_TXN_COLUMNS)
 
 
 def partition_inventory(spark: SparkSession, store_root: str) -> DataFrame:
@@ -247,7 +251,7 @@ def partition_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     use_utc(spark)
     root = new_work_path(spark, "store")
-    rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
+    rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
     load_transactions(tables.txn_raw(spark, data_dir), rates, root)
     load_clickstream(tables.click_raw(spark, data_dir), root)
     return partition_inventory(spark, root)

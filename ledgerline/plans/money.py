@@ -52,7 +52,7 @@ def currency_spellings(txn_raw: DataFrame, rates: DataFrame) -> DataFrame:
     counts = txn_raw.groupBy("currency").agg(F.count(F.lit(1)).alias("n_rows"))
     codes = rates.select("currency").distinct()
     codes_b = bounded_broadcast(codes)
-    canonical = F.upper(F.trim(F.col("currency")))
+    canonical = F.upper(F.regexp_replace("currency", r"^\s+|\s+$", ""))
     with_canon = counts.withColumn("canonical", canonical)
     exact = codes_b.select(F.col("currency").alias("_exact"))
     canon = codes_b.select(F.col("currency").alias("_canon"))

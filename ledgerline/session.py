@@ -50,35 +50,3 @@ def checkpointed(df: DataFrame) -> DataFrame:
     """Cut lineage by writing to the shared checkpoint folder (survives executor loss)."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-_SHIPPED: set[tuple[str, str]] = set()
-
-
-def ship_package(spark: SparkSession, package_dir: str | None = None) -> None:
-    """Make a Python package importable on the executors (what ``--py-files`` does at submit
-    time): zip it into the shared folder once per application and add it with ``addPyFile``.
-    Only jobs that run Python on executors (``mapInPandas``) need this."""
-    import os
-    import zipfile
-
-    pkg = os.path.abspath(package_dir or os.path.dirname(__file__))
-    key = (spark.sparkContext.applicationId, pkg)
-    if key in _SHIPPED:
-        return
-    target = new_work_path(spark, "pyfiles")
-    if "://" in target.removeprefix("file://") or (":" in target.split("/")[0] and not target.startswith("file:")):
-        # A remote shared folder: the package is expected to come with the job (--py-files).
-        _SHIPPED.add(key)
-        return
-    target = target.removeprefix("file://").removeprefix("file:")
-    os.makedirs(target, exist_ok=True)
-    archive = f"{target}/{os.path.basename(pkg)}.zip"
-    with zipfile.ZipFile(archive, "w") as z:
-        for folder, _, files in os.walk(pkg):
-            for f in files:
-                if f.endswith(".py") or f.endswith(".sql"):
-                    full = os.path.join(folder, f)
-                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(key)

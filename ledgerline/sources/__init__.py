@@ -1,2 +1 @@
-"""Readers for the raw inputs: landed tables, saved rate replies, dropped CSV files and
-workbooks."""
+"""Readers for the raw inputs: landed tables, saved rate replies and dropped CSV files."""

@@ -20,10 +20,10 @@ from ledgerline.sources.csv_drops import decimal_text, integer_text
 
 
 def _read_one_layout(spark: SparkSession, paths: list[str]) -> DataFrame:
-    return (
-        spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
-        .option("inferSchema", False).option("multiLine", False).csv(paths)
-    )
+    """Text columns named by the first file's header; a file with another header is an error."""
+    options = {"header": True, "escape": '"', "mode": "FAILFAST", "enforceSchema": False}
+    first = spark.read.options(**options).csv(paths[0])
+    return spark.read.options(**options).schema(first.schema).csv(paths)
 
 
 def scan_csv(
@@ -34,7 +34,7 @@ def scan_csv(
     ``columns`` lists (name, type) with types ``string``, ``bigint`` (also ``12.0``) and
     ``double``; columns absent from a file are null. ``layouts`` optionally groups the paths by
     header layout (for example from ``header_drift``); without it all paths are read together and
-    must share one column order.
+    must share one header, else Spark raises an error.
     """
     groups = list(layouts.values()) if layouts else [paths]
     frames = []

@@ -2,9 +2,9 @@
 
 A reply is usable (``ok``) when the HTTP status is 200, the body is a JSON object whose
 ``result`` is ``"success"`` and whose ``conversion_rates`` is an object of positive, finite
-numbers (units of the currency per US dollar). Failures are classified, in this order, as
-``http_error``, ``malformed``, ``api_error``, ``malformed`` (rates absent or not numbers) and
-``bad_rate``.
+numbers (units of the currency per US dollar), each code once. Failures are classified, in this order, as
+``http_error``, ``malformed``, ``api_error``, ``malformed`` (rates absent, not numbers, null,
+quoted, or a code given twice) and ``bad_rate``.
 
 The reply table does not grow with the data (a few fetches a day), so everything here is small;
 the rate tables it yields are joined to the large tables by size-checked broadcast.
@@ -25,7 +25,15 @@ _BODY_SCHEMA = "result string, conversion_rates map<string,string>"
 
 def _all_numbers(rates: Column) -> Column:
     values = F.map_values(rates)
-    return F.forall(values, lambda v: F.regexp_like(v, F.lit(_JSON_NUMBER)) | v.isin(_NON_FINITE))
+    once = F.size(F.map_keys(rates)) == F.size(F.array_distinct(F.map_keys(rates)))
+    return once & F.forall(values, lambda v: F.coalesce(F.regexp_like(v, F.lit(_JSON_NUMBER)) | v.isin(_NON_FINITE), F.lit(False)))
+
+
+def _without_quoted(rates: Column, typed: Column) -> Column:
+    """The number texts, with null for a value that is no JSON number, such as a quoted one."""
+    kinds = F.filter(F.map_entries(typed), lambda e: F.coalesce(F.schema_of_variant(e["value"]).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.lit(False)))
+    numeric = F.transform(kinds, lambda e: e["key"])
+    return F.transform_values(rates, lambda k, v: F.when(F.array_contains(numeric, k), v))
 
 
 def _all_positive_finite(rates: Column) -> Column:
@@ -43,11 +51,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     ``status`` / ``n_rates`` as described in the module docstring."""
     body = F.col("body")
     parsed = F.from_json(body, _BODY_SCHEMA)
+    typed = F.from_json(body, "conversion_rates map<string,variant>").getField("conversion_rates")
     df = responses.select(
         "*",
         F.json_object_keys(body).isNotNull().alias("is_object"),
         parsed.getField("result").alias("result"),
-        parsed.getField("conversion_rates").alias("rates_text"),
+        _without_quoted(parsed.getField("conversion_rates"), typed).alias("rates_text"),
     )
     numbers = F.col("rates_text").isNotNull() & _all_numbers(F.col("rates_text"))
     status = (
@@ -97,6 +106,12 @@ def latest_rates(responses: DataFrame) -> DataFrame:
     return rates.join(latest_snapshot(responses), "snapshot_id").select("currency", "rate")
 
 
+def usable_rates(responses: DataFrame) -> DataFrame | None:
+    """The latest rates, or None if no snapshot is accepted: then nothing may be converted or stored."""
+    rates = latest_rates(responses)
+    return None if rates.isEmpty() else rates
+
+
 def select_rates(responses: DataFrame, currencies=("INR", "EUR", "GBP", "JPY")) -> DataFrame:
     """Looks up the named codes in every accepted snapshot; absent codes give a null rate."""
     spark = responses.sparkSession
@@ -123,7 +138,7 @@ def validate_rate_table(responses: DataFrame) -> DataFrame:
     nonpositive = F.size(
         F.filter(
             values,
-            lambda v: ~F.regexp_like(v, F.lit(_JSON_NUMBER))
+            lambda v: ~F.coalesce(F.regexp_like(v, F.lit(_JSON_NUMBER)), F.lit(False))
             | F.coalesce(v.try_cast("double") <= 0, F.lit(True)),
         )
     )

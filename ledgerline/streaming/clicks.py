@@ -15,7 +15,8 @@ from ledgerline.streaming.common import (
     landed_stream, overwrite_leaf, read_or_none, run_until_caught_up, use_disk_backed_state,
 )
 
-LATENESS = "35 days"
+# Clicks up to 35 days late count; one exactly that late is not behind a slightly longer watermark.
+LATENESS = "35 days 1 second"
 CLICK_STORE_SCHEMA = "user_id bigint, session_id string, page_url string, click_time timestamp, " \
                      "device string, location string, ingest_date date"
 

@@ -31,7 +31,7 @@ def test_report_reads_only_needed_columns(spark, small_dir):
 
 def test_day_range_read_prunes_partitions(spark, small_dir, scratch):
     cleaned_transactions(spark, small_dir).write.partitionBy("ingest_date").parquet(scratch + "/t")
-    df = store.read_days(spark, scratch + "/t", dt.date(2026, 7, 1), dt.date(2026, 7, 31))
+    df = store.read_days(spark.read.parquet(scratch + "/t"), dt.date(2026, 7, 1), dt.date(2026, 7, 31))
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(ingest_date" in plan and "2026-07-01" in plan and "2026-07-31" in plan
 

@@ -73,13 +73,13 @@ def test_upsert_is_idempotent(spark, small_dir, scratch):
     cut = dt.date(2026, 8, 1)
     merge_transactions(raw.where(F.col("ingest_date") < F.lit(cut)), rates, path, buckets=4)
     merge_transactions(raw.where(F.col("ingest_date") >= F.lit(cut)), rates, path, buckets=4)
-    once = _rows(current_table(spark, path))
+    once = _rows(current_table(spark, path, rates))
     merge_transactions(raw.where(F.col("ingest_date") >= F.lit(cut)), rates, path, buckets=4)
     merge_transactions(raw, rates, path, buckets=4)
-    assert _rows(current_table(spark, path)) == once
+    assert _rows(current_table(spark, path, rates)) == once
     fresh = scratch + "/all-at-once"
     merge_transactions(raw, rates, fresh, buckets=4)
-    assert _rows(current_table(spark, fresh)) == once
+    assert _rows(current_table(spark, fresh, rates)) == once
 
 
 def test_daily_run_gates_on_snapshot(spark, small_dir, scratch):
