@@ -241,6 +241,8 @@ def scan_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     base = F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "model")), 256)
-    return found.select("doc_id", *counts, base.alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *map(count, KINDS), base.alias("base_sha256"), listed(F.col("spans")).alias("spans"))

@@ -1,3 +1,4 @@
+import hashlib
 import itertools
 import random
 import re
@@ -57,6 +58,19 @@ def test_model_adds_secrets_and_spares_other_words(spark, data_root):
     assert found.n == docs.count() and found.added <= 0.01 * found.n
 
 
+def test_digest_covers_the_patterns_spans(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    docs = {r.doc_id: r.text for r in spark.read.parquet(f"{folder}/documents.parquet").collect()}
+    got = secrets.scan_documents_job(spark, folder).collect()
+    assert len(got) == len(docs) and any(r.n_hex for r in got)
+    for r in got:
+        spans = secrets.pattern_spans(docs[r.doc_id] or "")
+        text = ",".join(f"{k}:{a}:{b}" for a, b, k in spans)
+        assert r.base_sha256 == hashlib.sha256(text.encode()).hexdigest()
+        assert [r.n_assign, r.n_access, r.n_hex] == [sum(k == kind for *_, k in spans) for kind in secrets.KINDS[:3]]
+        assert set(text.split(",")) <= {*r.spans.split(","), ""}
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "é token: abcdef1"), (3, "x " * 200_000 + "1" * 100_000)], "doc_id long, text string").selectExpr("*", "1 AS spans")
     got = secrets.scan(docs, None).collect()
