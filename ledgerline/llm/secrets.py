@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,8 @@ _HEX = re.compile("[0-9a-f]{24,}")
 _SIGNAL = re.compile("[0-9=:]")
 _WHITE = re.compile(r"[\x20\x09-\x0D]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
-_CORE = re.compile(r"""["'(<\[{]*(?:[^=:]*[=:]["']?)?([^"'=:].*?)["')>\]},;.!?]*$""", re.S)
+_HEAD = re.compile(r"""["'(<\[{]*+(?:[^=:]*+[=:]["']?)?(?=[^"'=:])""")
+_TAIL = "\"')>]},;.!?"
 _KEY = re.compile("pass|secret|token|key|credential|auth|bearer|login|pwd", re.I)
 _FEATURES = 26
 EXAMPLES = 2000  # runs of words that training uses at most, half of them with secrets
@@ -60,15 +63,20 @@ def signal_runs(text: str) -> Iterator[list[tuple[int, int]]]:
 
 def _core(text: str, start: int, end: int) -> tuple[int, int]:
     """Span of a word's value: without the name before ``=`` or ``:``, quotes and punctuation."""
-    m = _CORE.match(text[start:end])
-    return (start + m.start(1), start + m.end(1)) if m and m[1] else (start, end)
+    word = text[start:end]
+    head = _HEAD.match(word)
+    return (start + head.end(), start + max(head.end() + 1, len(word.rstrip(_TAIL)))) if head else (start, end)
 
 
-def features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
-    """One row of flags for each word of a run: shape, neighbouring words and file."""
+def file_flags(text: str) -> tuple[bool, bool]:
+    """What the features of all words say about their text: whether it assigns values, and is short."""
+    return text.count("=") > 2, len(text) < 500
+
+
+def features(text: str, run: list[tuple[int, int]], file: tuple[bool, bool]) -> np.ndarray:
+    """One row of flags for each word of a run: shape, neighbouring words and ``file_flags``."""
     found = np.zeros((len(run), _FEATURES), np.float32)
     before = _WORD.findall(text[max(0, run[0][0] - 60) : run[0][0]])[-2:]
-    assigned = text.count("=", 0) > 2
     for row, (start, end) in zip(found, run):
         word = text[start:end]
         a, b = _core(text, start, end)
@@ -85,7 +93,7 @@ def features(text: str, run: list[tuple[int, int]]) -> np.ndarray:
             named, named and bool(_KEY.search(word[: a - start])), word in ("=", ":"),
             bool(before) and before[-1][-1] in "=:", bool(before) and bool(_KEY.search(before[-1])),
             len(before) > 1 and before[-1] in ("=", ":") and bool(_KEY.search(before[-2])), letters == 0,
-            assigned, len(text) < 500,
+            *file,
         ]
         before = [*before[-1:], word]
     return found
@@ -155,12 +163,23 @@ class Tagger:
         return tags[::-1]
 
 
-def _pattern_tags(text: str, run: list[tuple[int, int]], spans: list[tuple[int, int, str]]) -> list[int]:
+class Covered:
+    """Tells whether a stretch of text meets any of the spans, which are in order of their start."""
+
+    def __init__(self, spans: list[tuple[int, int, str]]):
+        self.starts, self.ends = [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
+
+    def meets(self, start: int, end: int) -> bool:
+        before = bisect_left(self.starts, end)
+        return before > 0 and self.ends[before - 1] > start
+
+
+def _pattern_tags(text: str, run: list[tuple[int, int]], covered: Covered) -> list[int]:
     """Tags of a run's words: inside a secret where a pattern covers the end of their value."""
     tags = []
     for start, end in run:
         a, b = _core(text, start, end)
-        held = b - a >= 6 and any(s <= b - 1 < e for s, e, _ in spans)
+        held = b - a >= 6 and covered.meets(b - 1, b)
         tags.append(0 if not held else 1)
     return tags
 
@@ -170,11 +189,11 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[tuple[bytes, bytes], None] = {}
         for text in batch.column(0):
             text = text.as_py() or ""
-            spans = pattern_spans(text)
+            covered, file = Covered(pattern_spans(text)), file_flags(text)
             for run in signal_runs(text):
                 for at in range(0, len(run), 20):
                     part = run[at : at + 20]
-                    rows[features(text, part).tobytes(), bytes(_pattern_tags(text, part, spans))] = None
+                    rows[features(text, part, file).tobytes(), bytes(_pattern_tags(text, part, covered))] = None
         yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], pa.binary()) for i in (0, 1)], ["features", "tags"])
 
 
@@ -201,16 +220,16 @@ def find(text: str, tagger: Tagger | None) -> list[tuple[int, int, str]]:
     spans = pattern_spans(text)
     if tagger is None:
         return spans
-    more = []
+    more, file, covered = [], file_flags(text), Covered(spans)
     for run in signal_runs(text):
         start = None
-        tags = tagger.tag(features(text, run))
+        tags = tagger.tag(features(text, run, file))
         for i, tag in enumerate(tags):
             if tag == 1:
                 start = _core(text, *run[i])[0]
             if tag and (i + 1 == len(tags) or tags[i + 1] != 2):
                 end = _core(text, *run[i])[1]
-                if not any(a < end and start < b for a, b, _ in spans):
+                if not covered.meets(start, end):
                     more.append((start, end, "model"))
     return sorted(spans + more, key=lambda s: (s[0], KINDS.index(s[2])))
 

@@ -2,6 +2,7 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 
@@ -24,6 +25,24 @@ def test_patterns_equal_their_definition():
         assert secrets.pattern_spans(text) == sorted(want, key=lambda s: (s[0], secrets.KINDS.index(s[2])))
 
 
+def test_long_texts_take_time_in_proportion():
+    # One word of punctuation, and many credentials with as many other values between them.
+    for text in ("1" + "!" * 300_000 + "a", "'" * 300_000 + "=", "token=abc123 id=77 " * 20_000):
+        start = time.monotonic()
+        found = secrets.find(text, secrets.Tagger())
+        assert time.monotonic() - start < 20
+        assert len(found) == text.count("token")
+
+
+def test_covered_equals_its_definition():
+    r = random.Random(2)
+    for _ in range(500):
+        spans = sorted((a, a + r.randint(1, 9), "hex") for a in r.choices(range(40), k=r.randint(0, 5)))
+        a = r.randrange(40)
+        b = a + r.randint(1, 5)
+        assert secrets.Covered(spans).meets(a, b) == any(s < b and a < e for s, e, _ in spans)
+
+
 def test_tags_are_the_best_of_all():
     r = np.random.default_rng(1)
     tagger = secrets.Tagger()
