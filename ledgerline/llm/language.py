@@ -30,7 +30,7 @@ FAMILIES = {
 UNKNOWN = "und"
 
 FEATURES = 1 << 13
-TRAIN_ROWS = 2000  # labelled rows that a model learns from at most, shared equally by the languages
+TRAIN_ROWS = 2000  # labelled texts that a model learns from, shared equally by the languages
 _SLICE = 1 << 22
 
 _CLASS = np.arange(256)
@@ -109,9 +109,9 @@ def _rounds(margins: np.ndarray, n: int, at: int) -> tuple[np.ndarray, np.ndarra
 
 
 def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", families: Mapping[str, str] = FAMILIES, rows: int = TRAIN_ROWS) -> LanguageModel:
-    """Learn from at most ``rows`` labelled texts, picked by a hash of the text.
+    """Learn from about ``rows`` different labelled texts, never over twice as many, picked by a hash of the text.
 
-    Only rows with a language and a letter in their text count. Texts are read whole, but the
+    Only rows with a language and a letter in their text count, copies once. Texts are read whole, but the
     sample prefers none by length.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
@@ -122,7 +122,8 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", famil
     # A hash below the language's own bound picks about ``each`` rows of it.
     bounds = F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))))
     chance = F.shiftrightunsigned(F.xxhash64("text", F.lit(3)), 11) / F.lit(float(2**53))
-    sample = labelled.where(chance < bounds[F.col("lang")]).mapInArrow(_sampled, "lang string, profile binary").limit(2 * rows).toPandas()
+    sample = labelled.where(chance < bounds[F.col("lang")]).mapInArrow(_sampled, "lang string, profile binary").distinct()
+    sample = sample.orderBy(F.xxhash64("profile"), "lang", "profile").limit(2 * rows).toPandas()
     sample = sample.sort_values(["lang", "profile"])
     x = np.stack([_unpacked(p) for p in sample["profile"]])
     lang = sample["lang"].to_numpy()
