@@ -110,35 +110,26 @@ def checkout_funnel(clicks: DataFrame) -> DataFrame:
     """Sessions per day of first click reaching product, then cart at or after the first
     product view, then checkout at or after the first such cart view.
 
-    Two aggregations joined on session_id: the per-session firsts, then the cart and checkout
-    clicks only (a small share of all clicks) checked against them. No per-session sort."""
+    The clicks are read and shuffled once: each click looks back over its session in time order
+    (clicks of the same instant included), and the sessions are then counted where they lie."""
     c = clicks.where(F.col("click_time").isNotNull()).select(
         "session_id", "click_time", page_path("page_url").alias("path")
     )
-    firsts = c.groupBy("session_id").agg(
-        F.min("click_time").alias("first_click"),
-        F.min(F.when(F.col("path").startswith("/product/"), F.col("click_time"))).alias("product_at"),
-    )
-    steps = c.where(F.col("path").isin("/cart", "/checkout"))
-    carts = (
-        steps.where(F.col("path") == "/cart")
-        .join(firsts.where(F.col("product_at").isNotNull()).select("session_id", "product_at"), "session_id")
-        .where(F.col("click_time") >= F.col("product_at"))
-        .groupBy("session_id").agg(F.min("click_time").alias("cart_at"))
+    so_far = Window.partitionBy("session_id").orderBy("click_time").rangeBetween(
+        Window.unboundedPreceding, Window.currentRow
     )
-    checkouts = (
-        steps.where(F.col("path") == "/checkout")
-        .join(carts, "session_id")
-        .where(F.col("click_time") >= F.col("cart_at"))
-        .select("session_id").distinct()
-        .withColumn("checkout", F.lit(True))
+    product = F.max(F.col("path").startswith("/product/")).over(so_far)
+    cart = F.max((F.col("path") == "/cart") & F.col("product")).over(so_far)
+    reached = c.withColumn("product", product).withColumn("cart", cart)
+    per_session = reached.groupBy("session_id").agg(
+        F.min("click_time").alias("first_click"), F.max("product").alias("product"), F.max("cart").alias("cart"),
+        F.max((F.col("path") == "/checkout") & F.col("cart")).alias("checkout"),
     )
-    per_session = firsts.join(carts, "session_id", "left").join(checkouts, "session_id", "left")
     return per_session.groupBy(F.to_date("first_click").alias("session_date")).agg(
         F.count(F.lit(1)).alias("n_sessions"),
-        F.count("product_at").alias("n_product"),
-        F.count("cart_at").alias("n_cart"),
-        F.count("checkout").alias("n_checkout"),
+        F.count_if("product").alias("n_product"),
+        F.count_if("cart").alias("n_cart"),
+        F.count_if("checkout").alias("n_checkout"),
     )
 
 

@@ -2,7 +2,7 @@
 current-state table merged by txn_id.
 
 None of these rewrite more than they must: a reload replaces one day's partition, the
-file-by-file load only appends, and the merge rewrites only the hash buckets its input touches.
+file-by-file load and the merge only append.
 Every step is idempotent, so a job stopped at any point can simply be run again.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -27,6 +27,9 @@ from ledgerline.session import bounded_broadcast, checkpointed, new_work_path, u
 
 log = logging.getLogger("ledgerline.incremental")
 
+# Rows after which a run of the file-by-file load takes no further file.
+ROWS_PER_RUN = 50_000_000
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -69,11 +72,23 @@ def _null_safe_equal(left: DataFrame, right: DataFrame, cols: list[str]) -> Colu
     return cond
 
 
+def landed_files(txn_raw: DataFrame) -> DataFrame:
+    """Every landed file with its first and last ingest day and its number of rows."""
+    return txn_raw.groupBy("src_file").agg(
+        F.min("ingest_date").alias("ingest_date"), F.max("ingest_date").alias("last_date"), F.count(F.lit(1)).alias("n_rows")
+    )
+
+
 def load_new_files(
     txn_raw: DataFrame, rates: DataFrame, store_root: str, max_files: int | None = None,
+    max_rows: int | None = None, files: DataFrame | None = None,
 ) -> int:
-    """One run: load the landed files not loaded before (the first ``max_files`` in order of
-    ingest_date, then file name), append their new clean rows and record the files as loaded.
+    """One run: load the landed files not loaded before, in order of ingest_date, then file name,
+    append their new clean rows and record the files as loaded.
+
+    ``max_files`` bounds a run's files; with ``max_rows`` it takes no further file once it has that
+    many rows. ``files`` is the result of ``landed_files`` if the caller has it already. Only the
+    ingest days of the run's files are read from ``txn_raw`` and from the store.
 
     Rows equal to rows already stored for the same ingest day are not appended again, so a run
     that stopped after appending but before recording its files repeats nothing when rerun.
@@ -82,137 +97,128 @@ def load_new_files(
     spark = txn_raw.sparkSession
     data_path = store.dataset_path(store_root, "transactions")
     ledger_path = store.dataset_path(store_root, "_loaded_files")
-    files = txn_raw.groupBy("src_file").agg(F.min("ingest_date").alias("ingest_date"))
+    pending = landed_files(txn_raw) if files is None else files
     loaded = _read_or_none(spark, ledger_path)
-    pending = files if loaded is None else files.join(loaded.select("src_file"), "src_file", "left_anti")
+    if loaded is not None:
+        pending = pending.join(loaded, _null_safe_equal(pending, loaded, ["src_file"]), "left_anti")
+    if max_rows is not None:
+        before = Window.orderBy("ingest_date", "src_file").rowsBetween(Window.unboundedPreceding, -1)
+        rows_before = F.coalesce(F.sum("n_rows").over(before), F.lit(0))
+        pending = pending.withColumn("rows_before", rows_before).where(F.col("rows_before") < max_rows)
     pending = pending.orderBy("ingest_date", "src_file")
     if max_files is not None:
         pending = pending.limit(max_files)
-    pending = checkpointed(pending)
-    n_files = pending.count()
-    if n_files == 0:
+    pending = checkpointed(pending.select("src_file", "ingest_date", "last_date"))
+    run = pending.agg(F.count(F.lit(1)).alias("files"), F.min("ingest_date").alias("first"), F.max("last_date").alias("last")).first()
+    if run["files"] == 0:
         return 0
-    batch = txn_raw.join(bounded_broadcast(pending.select("src_file")), "src_file", "left_semi")
-    new_rows = converted_transactions(batch, rates)
+    own_days = F.col("ingest_date").isNull() | F.col("ingest_date").between(F.lit(run["first"]), F.lit(run["last"]))
+    batch = txn_raw.where(own_days)
+    taken = bounded_broadcast(pending.select("src_file"))
+    new_rows = converted_transactions(batch.join(taken, _null_safe_equal(batch, taken, ["src_file"]), "left_semi"), rates)
     existing = _read_or_none(spark, data_path)
     if existing is not None:
-        days = [r["ingest_date"] for r in pending.select("ingest_date").distinct().collect()]
-        existing = existing.where(F.col("ingest_date").isin(days)).select(*schemas.CLEAN_TXN_COLUMNS)
+        existing = existing.where(own_days).select(*schemas.CLEAN_TXN_COLUMNS)
         key = ["txn_id", "user_id", "amount", "currency", "txn_time", "ingest_date"]
         new_rows = new_rows.join(existing, _null_safe_equal(new_rows, existing, key), "left_anti")
     to_append = checkpointed(new_rows)
     to_append.write.mode("append").partitionBy("ingest_date").parquet(data_path)
-    pending.write.mode("append").parquet(ledger_path)
-    log.info("loaded %d files", n_files)
-    return n_files
+    pending.select("src_file", "ingest_date").write.mode("append").parquet(ledger_path)
+    log.info("loaded %d files", run["files"])
+    return run["files"]
 
 
-def incremental_delivery_load_job(spark: SparkSession, data_dir: str, files_per_run: int = 64) -> DataFrame:
+def incremental_delivery_load_job(spark: SparkSession, data_dir: str, rows_per_run: int = ROWS_PER_RUN) -> DataFrame:
     """Run the file-by-file load until every landed file is loaded; returns the store."""
     use_utc(spark)
     root = new_work_path(spark, "store")
     rates = rate_src.usable_rates(tables.rate_responses(spark, data_dir))
     raw = tables.txn_raw(spark, data_dir)
-    while rates is not None and load_new_files(raw, rates, root, files_per_run):
+    files = checkpointed(landed_files(raw))
+    while rates is not None and load_new_files(raw, rates, root, max_rows=rows_per_run, files=files):
         pass
     return store.stored(spark, root, "transactions").select(*schemas.CLEAN_TXN_COLUMNS)
 
 
 # --- current state keyed by txn_id ----------------------------------------------------------
 
-UPSERT_BUCKETS = 16
+MERGES = (
+    "txn_id string, src_file string, version struct<user_id: bigint, amount: double, currency: string, "
+    "txn_time: timestamp, ingest_date: date, src_line: bigint>, n_rows bigint, merge int, complete int"
+)
 
 
-def _candidates(deliveries: DataFrame) -> DataFrame:
-    """Per txn_id in the deliveries: the latest usable version, its order key, and the number
-    of raw rows per delivered file."""
+def _versions(deliveries: DataFrame) -> DataFrame:
+    """Per txn_id and delivered file: the file's latest usable version and its number of raw rows."""
     ts = parse_utc("txn_time")
     usable = F.col("txn_time").isNull() | ts.isNotNull()
-    order = F.struct("ingest_date", "src_file", "src_line")
     value = F.struct(
-        "user_id", nan_to_null("amount").alias("amount"), "currency", ts.alias("txn_time"), "ingest_date",
-        F.col("src_file").alias("cur_file"), F.col("src_line").alias("cur_line"),
+        "user_id", nan_to_null("amount").alias("amount"), "currency", ts.alias("txn_time"), "ingest_date", "src_line",
     )
-    per_file = deliveries.groupBy("txn_id", "src_file").agg(
-        F.max_by(F.when(usable, value), F.when(usable, order)).alias("cur"),
-        F.max(F.when(usable, order)).alias("ord"),
-        F.count(F.lit(1)).alias("n"),
-    )
-    return per_file.groupBy("txn_id").agg(
-        F.max_by("cur", "ord").alias("cur"),
-        F.max("ord").alias("ord"),
-        F.map_from_entries(F.collect_list(F.struct("src_file", "n"))).alias("files"),
+    return deliveries.groupBy("txn_id", "src_file").agg(
+        F.max_by(F.when(usable, value), F.when(usable, F.struct("ingest_date", "src_line"))).alias("version"),
+        F.count(F.lit(1)).alias("n_rows"),
     )
 
 
-def merge_transactions(deliveries: DataFrame, rates: DataFrame, table_path: str,
-                       buckets: int = UPSERT_BUCKETS) -> None:
+def _append(rows: DataFrame, table_path: str, complete: bool) -> None:
+    table = _read_or_none(rows.sparkSession, table_path)
+    last = 0 if table is None else table.agg(F.max("merge")).first()[0] or 0
+    rows = rows.select("txn_id", "src_file", "version", "n_rows", F.lit(last + 1).alias("merge"), F.lit(int(complete)).alias("complete"))
+    rows.write.mode("append").partitionBy("merge", "complete").parquet(table_path)
+
+
+def merge_transactions(deliveries: DataFrame, table_path: str) -> None:
     """Merge deliveries into the current-state table at ``table_path``.
 
-    The newer version (by ingest_date, src_file, src_line) wins. Each row keeps how many raw
-    rows every delivered file held for it; a file merged again replaces its own count, so
-    merging the same deliveries twice changes nothing. Only the buckets (hash of txn_id) that
-    the deliveries touch are rewritten, with dynamic partition overwrite.
+    A merge only appends what its files hold for each transaction, so its cost follows the
+    delivery and not the table. A file merged again replaces what it brought before, so merging
+    the same deliveries twice changes nothing. A merge that stops before its end leaves no rows.
     """
-    spark = deliveries.sparkSession
-    bucket = F.pmod(F.xxhash64("txn_id"), F.lit(buckets)).cast("int")
-    cand = _candidates(deliveries).withColumn("bucket", bucket)
-    existing = _read_or_none(spark, table_path)
-    c_cols = ["user_id", "amount", "currency", "txn_time", "ingest_date", "cur_file", "cur_line"]
-    if existing is None:
-        merged = cand.select(
-            "txn_id", "bucket", *[F.col(f"cur.{c}").alias(c) for c in c_cols],
-            F.col("cur").isNotNull().alias("has_current"), "files",
-        )
-    else:
-        touched = [r["bucket"] for r in cand.select("bucket").distinct().collect()]
-        old = existing.where(F.col("bucket").isin(touched)).alias("o")
-        new = cand.alias("n")
-        j = old.join(new, "txn_id", "full")
-        old_ord = F.when(F.col("o.has_current"), F.struct(
-            F.col("o.ingest_date").alias("ingest_date"), F.col("o.cur_file").alias("src_file"),
-            F.col("o.cur_line").alias("src_line")))
-        take_new = F.col("n.cur").isNotNull() & (old_ord.isNull() | (F.col("n.ord") > old_ord))
-        files = F.when(F.col("o.files").isNull(), F.col("n.files")).when(
-            F.col("n.files").isNull(), F.col("o.files")
-        ).otherwise(F.map_zip_with("o.files", "n.files", lambda k, v1, v2: F.coalesce(v2, v1)))
-        merged = j.select(
-            "txn_id",
-            F.coalesce("o.bucket", "n.bucket").alias("bucket"),
-            *[F.when(take_new, F.col(f"n.cur.{c}")).otherwise(F.col(f"o.{c}")).alias(c) for c in c_cols],
-            (take_new | F.coalesce(F.col("o.has_current"), F.lit(False))).alias("has_current"),
-            files.alias("files"),
-        )
-    converted = convert_to_usd(merged, rates)
-    out = checkpointed(converted)
-    store.write_days(out, table_path, partition="bucket")
+    _append(_versions(deliveries), table_path, complete=False)
+
+
+def _merged(spark: SparkSession, table_path: str) -> DataFrame:
+    """Per txn_id and file what its last merge brought, read from the last compaction onwards."""
+    table = spark.read.schema(MERGES).parquet(table_path)
+    start = table.where("complete = 1").agg(F.max("merge")).first()[0] or 0
+    last = F.max_by(F.struct("version", "n_rows"), "merge").alias("last")
+    return table.where(F.col("merge") >= start).groupBy("txn_id", "src_file").agg(last).select("txn_id", "src_file", "last.*")
+
+
+def compact_transactions(spark: SparkSession, table_path: str) -> None:
+    """Write all merges so far as one, so that readers skip the earlier ones. Run it when the merges
+    since the last compaction have grown to a fair share of the table."""
+    _append(_merged(spark, table_path), table_path, complete=True)
 
 
 def current_table(spark: SparkSession, table_path: str, rates: DataFrame) -> DataFrame:
     """The current-state rows: one per txn_id that has a usable version, all in dollars of ``rates``
-    however long ago they were merged."""
-    t = spark.read.parquet(table_path).where(F.col("has_current"))
-    t = convert_to_usd(t.drop("amount_in_usd"), rates)
-    n = F.aggregate(F.map_values("files"), F.lit(0).cast("long"), lambda acc, x: acc + x)
-    return t.select(*schemas.CLEAN_TXN_COLUMNS, n.alias("n_versions"))
+    however long ago they were merged. The newest version by ingest_date, src_file and src_line wins."""
+    order = F.struct("version.ingest_date", "src_file", "version.src_line")
+    current = _merged(spark, table_path).groupBy("txn_id").agg(
+        F.max_by("version", F.when(F.col("version").isNotNull(), order)).alias("version"), F.sum("n_rows").alias("n_versions")
+    ).where(F.col("version").isNotNull())
+    return convert_to_usd(current.select("txn_id", "version.*", "n_versions"), rates).select(*schemas.CLEAN_TXN_COLUMNS, "n_versions")
 
 
 def transactions_upsert_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries in two waves (earlier ingest days, then the rest), then merge the
-    second wave again to show that repeating a merge changes nothing."""
+    """Merge the deliveries in two waves (earlier ingest days, then the rest), compact, then merge
+    the second wave again to show that repeating a merge changes nothing."""
     use_utc(spark)
     path = store.dataset_path(new_work_path(spark, "store"), "transactions_current")
     raw = tables.txn_raw(spark, data_dir)
     rates = rate_src.latest_rates(tables.rate_responses(spark, data_dir))
     bounds = raw.agg(F.min("ingest_date").alias("lo"), F.max("ingest_date").alias("hi")).collect()[0]
     if bounds["lo"] is None:
-        merge_transactions(raw, rates, path)
+        merge_transactions(raw, path)
         return current_table(spark, path, rates)
     cut = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
     first, second = raw.where(F.col("ingest_date") <= F.lit(cut)), raw.where(F.col("ingest_date") > F.lit(cut))
-    merge_transactions(first, rates, path)
-    merge_transactions(second, rates, path)
-    merge_transactions(second, rates, path)
+    merge_transactions(first, path)
+    merge_transactions(second, path)
+    compact_transactions(spark, path)
+    merge_transactions(second, path)
     return current_table(spark, path, rates)
 
 

@@ -4,21 +4,22 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.operators import profile
 from ledgerline.plans import duck
+from ledgerline.operators.asof import asof_snapshot_by_day
 from ledgerline.operators.clean import (
-    check_missing, clean_transactions, dedupe_rows, filter_once, nan_to_null, quarantined,
+    CLICK_VERSION, TXN_VERSION, check_missing, dedupe_rows, filter_once, nan_to_null, quarantined,
 )
 from ledgerline.operators.currency import convert_to_usd
 from ledgerline.plans.etl import cleaned_clickstream, cleaned_transactions
 from ledgerline.sources import rates as rate_src
 from ledgerline.sources import tables
-from ledgerline.session import bounded_broadcast, use_utc
+from ledgerline.session import bounded_broadcast, checkpointed, use_utc
 
 # The raw feeds and their time columns; rows equal in (src_file, src_line) are copies.
 FEEDS = {"transactions": ("txn_raw", "txn_time"), "clickstream": ("click_raw", "click_time")}
@@ -183,60 +184,55 @@ def quality_scorecard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _union(frames)
 
 
+def _stage_counts(raw: DataFrame, dataset: str, time_column: str, version: list[str]) -> DataFrame:
+    """Per ingest day: rows read, rows with an unparseable time, and rows left once copies are merged."""
+    values = [nan_to_null(c).alias(c) if c == "amount" else F.col(c) for c in version if c != time_column]
+    rows = raw.select("ingest_date", *values, *_time_and_flag(time_column))
+    per_version = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("n"))
+    return per_version.groupBy("ingest_date").agg(
+        F.sum("n").alias("read"),
+        F.coalesce(F.sum(F.when(F.col("bad_time"), F.col("n"))), F.lit(0)).alias("quarantined"),
+        F.count_if(~F.col("bad_time")).alias("deduplicated"),
+    ).withColumn("dataset", F.lit(dataset))
+
+
+def _time_and_flag(time_column: str) -> tuple[Column, Column]:
+    parsed = parse_utc(time_column)
+    return parsed.alias("parsed_time"), (F.col(time_column).isNotNull() & parsed.isNull()).alias("bad_time")
+
+
 def run_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stage counts of the daily load for every ingest day, computed in one pass per feed.
+    """Stage counts of the daily load for every ingest day, with one scan of each feed.
 
-    The per-day counts (read, quarantined, kept after per-day deduplication) are grouped
-    aggregates; the snapshot for each day is resolved on the distinct days only. A day without
-    a qualifying snapshot reports transactions as failed with 0 written.
+    The counts of both feeds become one row per day, on which the day's rate snapshot is looked
+    up. A day without a qualifying snapshot reports transactions as failed with 0 written.
     """
-    from ledgerline.operators.asof import asof_snapshot_by_day
-    from ledgerline.operators.clean import clean_clicks
-
     use_utc(spark)
-    txn, clk = tables.txn_raw(spark, data_dir), tables.click_raw(spark, data_dir)
-    days = txn.select("ingest_date").unionByName(clk.select("ingest_date")).distinct()
+    counts = _stage_counts(tables.txn_raw(spark, data_dir), "transactions", "txn_time", TXN_VERSION).unionByName(
+        _stage_counts(tables.click_raw(spark, data_dir), "clickstream", "click_time", CLICK_VERSION)
+    )
+    names = [(ds, n) for ds in FEEDS for n in ("read", "quarantined", "deduplicated")]
+    days = checkpointed(counts.groupBy("ingest_date").agg(
+        *[F.coalesce(F.sum(F.when(F.col("dataset") == ds, F.col(n))), F.lit(0)).alias(f"{ds}_{n}") for ds, n in names]
+    ))
+    days = asof_snapshot_by_day(days, "ingest_date", rate_src.accepted_snapshots(tables.rate_responses(spark, data_dir)))
 
-    def stage_counts(raw: DataFrame, col: str, deduped: DataFrame) -> DataFrame:
-        r = raw.groupBy("ingest_date").agg(
-            F.count(F.lit(1)).alias("read"),
-            F.count_if(F.col(col).isNotNull() & parse_utc(col).isNull()).alias("quarantined"),
-        )
-        d = deduped.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("deduplicated"))
-        return days.join(r, "ingest_date", "left").join(d, "ingest_date", "left").na.fill(0)
-
-    t = stage_counts(txn, "txn_time", clean_transactions(txn))
-    c = stage_counts(clk, "click_time", clean_clicks(clk, per_ingest_date=True))
-    snaps = rate_src.accepted_snapshots(tables.rate_responses(spark, data_dir))
-    t = asof_snapshot_by_day(t, "ingest_date", snaps)
-    t_ok = F.col("snapshot_id").isNotNull()
-    def stage(name, status, n):
+    def stage(dataset: str, name: str, n: Column, status: Column) -> Column:
         return F.struct(
-            F.lit(name).alias("stage"), status.alias("status"), n.cast("long").alias("n_rows")
+            F.lit(dataset).alias("dataset"), F.lit(name).alias("stage"), status.alias("status"),
+            n.cast("long").alias("n_rows"),
         )
 
     ok = F.lit("ok")
-    t_long = t.select(
-        F.lit("transactions").alias("dataset"), "ingest_date",
-        F.explode(F.array(
-            stage("read", ok, F.col("read")),
-            stage("quarantined", ok, F.col("quarantined")),
-            stage("deduplicated", ok, F.col("deduplicated")),
-            stage("written", F.when(t_ok, "ok").otherwise("failed"),
-                  F.when(t_ok, F.col("deduplicated")).otherwise(F.lit(0))),
-        )).alias("s"),
-    )
-    c_long = c.select(
-        F.lit("clickstream").alias("dataset"), "ingest_date",
-        F.explode(F.array(
-            stage("read", ok, F.col("read")),
-            stage("quarantined", ok, F.col("quarantined")),
-            stage("deduplicated", ok, F.col("deduplicated")),
-            stage("written", ok, F.col("deduplicated")),
-        )).alias("s"),
-    )
-    return t_long.unionByName(c_long).select(
-        "dataset", "ingest_date", "s.stage", "s.status", F.col("s.n_rows").cast("long").alias("n_rows")
+    stages = [stage(ds, n, F.col(f"{ds}_{n}"), ok) for ds, n in names]
+    rated = F.col("snapshot_id").isNotNull()
+    stages.append(stage(
+        "transactions", "written", F.when(rated, F.col("transactions_deduplicated")).otherwise(0),
+        F.when(rated, "ok").otherwise("failed"),
+    ))
+    stages.append(stage("clickstream", "written", F.col("clickstream_deduplicated"), ok))
+    return days.select("ingest_date", F.inline(F.array(*stages))).select(
+        "dataset", "ingest_date", "stage", "status", "n_rows"
     )
 
 

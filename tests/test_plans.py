@@ -36,6 +36,15 @@ def test_day_range_read_prunes_partitions(spark, small_dir, scratch):
     assert "PartitionFilters: [isnotnull(ingest_date" in plan and "2026-07-01" in plan and "2026-07-31" in plan
 
 
+def test_funnel_scans_the_clicks_once(spark, small_dir):
+    from ledgerline.plans.clicks import checkout_funnel_job
+
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        checkout_funnel_job(spark, small_dir).explain(mode="simple")
+    assert out.getvalue().count("FileScan") == 1
+
+
 def test_time_is_parsed_once_per_row(spark, small_dir):
     from ledgerline.operators.clean import usable_clicks, usable_transactions
     from ledgerline.sources import tables

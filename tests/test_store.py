@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.plans.etl import converted_transactions, daily_etl_run, load_transactions
-from ledgerline.plans.incremental import current_table, load_new_files, merge_transactions, partition_inventory
+from ledgerline.plans.incremental import (
+    compact_transactions, current_table, load_new_files, merge_transactions, partition_inventory,
+)
 from ledgerline.sources import rates as rate_src
 from ledgerline.sources import store, tables
 
@@ -48,6 +50,16 @@ def test_incremental_load_resumes_without_repeats(spark, small_dir, scratch):
     assert load_new_files(raw, rates, scratch, max_files=50) == 0
 
 
+def test_incremental_load_bounded_by_rows(spark, small_dir, scratch):
+    raw, rates = _setup(spark, small_dir)
+    n_rows, runs = raw.count(), 0
+    while load_new_files(raw, rates, scratch, max_rows=n_rows // 3):
+        runs += 1
+    assert 2 <= runs <= 3
+    got = _rows(spark.read.parquet(store.dataset_path(scratch, "transactions")).select(*schemas.CLEAN_TXN_COLUMNS))
+    assert got == _rows(converted_transactions(raw, rates))
+
+
 def test_incremental_rerun_after_unrecorded_append(spark, small_dir, scratch):
     raw, rates = _setup(spark, small_dir)
     load_new_files(raw, rates, scratch, max_files=10)
@@ -71,14 +83,18 @@ def test_upsert_is_idempotent(spark, small_dir, scratch):
     raw, rates = _setup(spark, small_dir)
     path = store.dataset_path(scratch, "current")
     cut = dt.date(2026, 8, 1)
-    merge_transactions(raw.where(F.col("ingest_date") < F.lit(cut)), rates, path, buckets=4)
-    merge_transactions(raw.where(F.col("ingest_date") >= F.lit(cut)), rates, path, buckets=4)
+    merge_transactions(raw.where(F.col("ingest_date") < F.lit(cut)), path)
+    merge_transactions(raw.where(F.col("ingest_date") >= F.lit(cut)), path)
     once = _rows(current_table(spark, path, rates))
-    merge_transactions(raw.where(F.col("ingest_date") >= F.lit(cut)), rates, path, buckets=4)
-    merge_transactions(raw, rates, path, buckets=4)
+    merge_transactions(raw.where(F.col("ingest_date") >= F.lit(cut)), path)
+    merge_transactions(raw, path)
+    assert _rows(current_table(spark, path, rates)) == once
+    compact_transactions(spark, path)
+    assert _rows(current_table(spark, path, rates)) == once
+    merge_transactions(raw.where(F.col("ingest_date") < F.lit(cut)), path)
     assert _rows(current_table(spark, path, rates)) == once
     fresh = scratch + "/all-at-once"
-    merge_transactions(raw, rates, fresh, buckets=4)
+    merge_transactions(raw, fresh)
     assert _rows(current_table(spark, fresh, rates)) == once
 
 
