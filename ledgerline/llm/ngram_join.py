@@ -53,13 +53,13 @@ def _profile(words: int):
 
 def _keys(words: int, num: int, den: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = set()  # copies in this task give no more keys
+        seen: dict[bytes, int] = {}  # copies in this task give keys only for a smaller id, which may stand for them all
         for batch in batches:
             ids, keys = [], []
             for i, s in zip(batch.column(0).to_pylist(), _sets(batch.column(1), words)):
                 digest = _digest(s)
-                if digest is not None and i is not None and digest not in seen:
-                    seen.add(digest)
+                if digest is not None and i is not None and i < seen.get(digest, i + 1):
+                    seen[digest] = i
                     ids.append(i)
                     keys.append(signatures(s, num, den).view(np.int64))
             starts = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)

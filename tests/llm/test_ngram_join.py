@@ -51,6 +51,14 @@ def test_groups_match_all_pairs(spark, words, num, den, slice_ngrams):
     assert sorted(map(tuple, got.collect())) == _expected(rows, words, num, den)
 
 
+def test_copies_that_come_before_the_first_document(spark):
+    rows = _texts(4)
+    rows += [(i + 1000, t) for i, t in rows if t]
+    docs = spark.createDataFrame(rows[::-1], "doc_id long, text string").coalesce(1)
+    got = ngram_join.linked_documents(docs, 3, (9, 10))
+    assert sorted(map(tuple, got.collect())) == _expected(rows, 3, 9, 10)
+
+
 def test_empty_table_and_rows_without_id(spark):
     schema = "doc_id long, text string"
     assert ngram_join.linked_documents(spark.createDataFrame([], schema)).collect() == []
