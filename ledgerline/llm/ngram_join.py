@@ -7,14 +7,17 @@
 3. Inside a block, T-occurrence search finds the links: short inverted lists are merged with a
    heap, long ones are probed (``overlap.OverlapIndex``).
 
-A block larger than one task should hold is cut into slices. Each slice also gets the block's
-first document; documents that it does not reach are then searched in all other slices, so no link
-is missed and a block of near copies never costs all its pairs.
+Documents that share only a passage can chain into one large block. A block larger than one task
+should hold is therefore split by finer keys (``overlap.fine_signatures``), which hardly any sets
+share that are not linked. What is still too large, such as a crowd of near copies, is cut into
+slices. Each slice also gets the block's first document; documents that it does not reach are then
+searched in all other slices, so no link is missed and a block of near copies never costs all its
+pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.arrays import mix, shingles, text_bytes, word_hashes
-from ledgerline.llm.overlap import linked_groups, signatures
+from ledgerline.llm.overlap import fine_signatures, linked_groups, signatures
 from ledgerline.operators.graph import connected_components
 from ledgerline.session import checkpointed
 
@@ -51,7 +54,7 @@ def _profile(words: int):
     return run
 
 
-def _keys(words: int, num: int, den: int):
+def _keys(words: int, num: int, den: int, signed: Callable[[np.ndarray, int, int], np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[bytes, int] = {}  # copies in this task give keys only for a smaller id, which may stand for them all
         for batch in batches:
@@ -61,7 +64,7 @@ def _keys(words: int, num: int, den: int):
                 if digest is not None and i is not None and i < seen.get(digest, i + 1):
                     seen[digest] = i
                     ids.append(i)
-                    keys.append(signatures(s, num, den).view(np.int64))
+                    keys.append(signed(s, num, den).view(np.int64))
             starts = np.concatenate([[0], np.cumsum([len(k) for k in keys])]).astype(np.int32)
             flat = pa.array(np.concatenate(keys) if keys else np.zeros(0, np.int64))
             yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.ListArray.from_arrays(pa.array(starts), flat)], ["id", "keys"])
@@ -99,14 +102,12 @@ def linked_documents(
     profile = checkpointed(texts.mapInArrow(_profile(words), "id long, n long, digest binary"))
     nodes = profile.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"), F.first("n").alias("n"))
 
-    keyed = texts.mapInArrow(_keys(words, num, den), "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
-    first = F.min("id").over(Window.partitionBy("key"))
-    shared = keyed.select("id", first.alias("first")).where("id != first").distinct()
-    blocks = connected_components(shared.select(F.col("id").alias("src"), F.col("first").alias("dst")))
-
-    members = nodes.groupBy("node").agg(F.max("n").alias("n")).join(blocks.select("node", F.col("component").alias("block")), "node")
-    parts = members.groupBy("block").agg(F.ceil(F.sum("n") / slice_ngrams).alias("slices")).where("block IS NOT NULL")
-    members = checkpointed(members.join(parts, "block").withColumn("slice", F.pmod(F.xxhash64("node"), "slices")))
+    sizes = nodes.groupBy("node").agg(F.max("n").alias("n"))
+    members = _members(texts, sizes, _keys(words, num, den, signatures), slice_ngrams)
+    large = members.where("slices > 1")
+    if not large.isEmpty():
+        apart = _members(_with_text(large.select("node"), texts), sizes, _keys(words, num, den, fine_signatures), slice_ngrams)
+        members = members.where("slices = 1").unionByName(apart)
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
     heads = members.where("slices > 1 AND node = block").select("block", "node", every.alias("slice"))
     placed = members.select("block", "node", "slice").unionByName(heads).distinct()
@@ -138,6 +139,17 @@ def linked_documents(
     )
 
 
+def _members(texts: DataFrame, sizes: DataFrame, keys: Callable, slice_ngrams: int) -> DataFrame:
+    """Blocks of the sets that share keys, and the slices of each: (block, node, n, slices, slice)."""
+    keyed = texts.mapInArrow(keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
+    first = F.min("id").over(Window.partitionBy("key"))
+    shared = keyed.select("id", first.alias("first")).where("id != first").distinct()
+    blocks = connected_components(shared.select(F.col("id").alias("src"), F.col("first").alias("dst")))
+    members = sizes.join(blocks.select("node", F.col("component").alias("block")), "node")
+    slices = members.groupBy("block").agg(F.ceil(F.sum("n") / slice_ngrams).alias("slices"))
+    return checkpointed(members.join(slices, "block").withColumn("slice", F.pmod(F.xxhash64("node"), "slices")))
+
+
 def _with_text(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """Add the texts of a small share of all documents: only its ids are hashed, no text is sorted."""
     return texts.join(placed.hint("shuffle_hash"), F.col("id") == F.col("node")).drop("node")

@@ -81,4 +81,5 @@ def test_linked_sets_share_a_key():
                     b = np.append(b, r.integers(0, 2**64, 1, np.uint64))
                 b, common = np.unique(b), size - out
                 if den * common >= num * (len(a) + len(b) - common) and len(np.setxor1d(a, b)):
-                    assert len(np.intersect1d(overlap.signatures(a, num, den), overlap.signatures(b, num, den)))
+                    for signed in (overlap.signatures, overlap.fine_signatures):
+                        assert len(np.intersect1d(signed(a, num, den), signed(b, num, den)))
