@@ -23,9 +23,6 @@ PROBE_WEIGHT = 0.01
 LOSS = 1e-9
 
 
-_DEALT = 64  # deals that are computed at once
-
-
 @lru_cache(maxsize=None)
 def size_class(level: int, num: int, den: int) -> tuple[int, int]:
     """Smallest set size of a class, and of the next. Linked sets lie in one class or close ones."""
@@ -88,42 +85,6 @@ def signatures(elements: np.ndarray, num: int, den: int) -> np.ndarray:
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-@lru_cache(maxsize=None)
-def fine_parts(level: int, num: int, den: int) -> tuple[int, int]:
-    """For a class of sets, a number of parts of which linked sets share about one in twenty,
-    and how many such parts are needed so that one of them is equal, but for ``LOSS``."""
-    d = (den - num) * (size_class(level, num, den)[1] - 1) // num
-    parts = max(2, d // 3 + 1)
-    return parts, math.ceil(math.log(LOSS) / math.log(1 - (1 - 1 / parts) ** d * (1 - math.exp(-3))))
-
-
-def fine_signatures(elements: np.ndarray, num: int, den: int) -> np.ndarray:
-    """More keys of larger parts: linked sets still share one, sets with half in common hardly ever.
-
-    The elements are dealt into parts anew as often as it takes to get enough of them.
-    """
-    n, found, level = len(elements), [], 0
-    smallest = -(-num * n // den)
-    while size_class(level, num, den)[0] <= n:
-        after = size_class(level, num, den)[1]
-        if after > smallest and (den - num) * (after - 1) >= num:
-            parts, needed = fine_parts(level, num, den)
-            for deal in range(0, -(-needed // parts), _DEALT):
-                deals = np.arange(deal, min(deal + _DEALT, -(-needed // parts)), dtype=np.uint64)
-                hashes = mix(elements[None, :] ^ mix(deals + np.uint64(1))[:, None])
-                part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)) + (deals - deals[0])[:, None] * np.uint64(parts)
-                part = part.ravel().astype(np.uint16 if len(deals) * parts < 2**16 else np.int64)
-                sums = np.zeros(part.size + 1, np.uint64)
-                np.cumsum(hashes.ravel()[np.argsort(part, kind="stable")], out=sums[1:])
-                held = np.bincount(part, minlength=len(deals) * parts)
-                ends = np.cumsum(held)
-                names = np.arange(len(held), dtype=np.uint64) + np.uint64((level << 32) + deal * parts)
-                keys = mix(sums[ends] - sums[ends - held] + mix(names))
-                found.append(keys[: needed - deal * parts][held[: needed - deal * parts] > 0])
-        level += 1
-    return np.concatenate(found) if found else np.zeros(0, np.uint64)
-
-
 class OverlapIndex:
     """Inverted lists of a bounded number of sets: for each element, the sets that hold it."""
 
