@@ -1,13 +1,17 @@
 """Score texts with a bigram model that backs off to single words (Katz smoothing).
 
-The history of a word is the word before it if that is frequent, else one of two classes: the start
-of the text, or any rarer word. A word is frequent from a thousandth of all tokens on, so there are
-at most a thousand, at any size of the corpus; their pair counts are small enough for every task.
-
-All other words are dealt out by hash. A task gets every occurrence of its words, so it knows the
-exact counts of the words and of their pairs with any history, and no word is common enough to
-overload it. It adds up what each document needs; the discounts and backoff weights, which depend on
-the whole corpus, are applied last.
+The history of a word is the word before it, whatever it is, or the start of the text. A history that
+was never seen while learning leaves the word its own probability.
+
+Words that make up a thousandth of all tokens are frequent; there are at most a thousand, at any size
+of the corpus. Pairs of two frequent words are counted for all tasks at once. Every other pair holds a
+rarer word, and those are dealt out by hash: a task gets every occurrence of its words with the word
+before and a frequent word after, so it knows the exact counts of the words and pairs, and no word is
+common enough to overload it. Which words are frequent only decides where a pair is counted.
+
+A task adds up what each document needs. The discounts depend on the whole corpus and are applied
+last. The backoff weight of a rarer history needs all words that followed it: their counts are dealt
+out once more, by the history, together with the documents that ask for the weight.
 """
 
 from __future__ import annotations
@@ -29,6 +33,10 @@ BUCKET_TOKENS = 4_000_000  # occurrences of rarer words that one task counts
 _END = np.uint64(1)
 _BLOCK = 3_000_000  # bytes of text that are encoded at once
 
+_TURNS = 4
+_DEALT = ("words", "times", "before", "hashes", "after", "docs", "ids", "learn")
+_ASKED = ("followed", "times", "pairs", "counts", "asked", "askers")
+
 Learns = Callable[[int], bool]
 
 
@@ -86,23 +94,35 @@ def _pairs(learns: Learns, frequent: np.ndarray):
     return run
 
 
+def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each hash; sorted hashes have sorted buckets."""
+    return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+
+
 def _dealt(learns: Learns, frequent: np.ndarray, buckets: int):
-    """Send each rarer word to its bucket with its history and document, one row per block and bucket."""
+    """Send each rarer word to its bucket with the words around it and its document, one row per block and bucket."""
+    n = len(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for ids, learn, tokens, docs in _tokens(batch, learns):
                 code, history = _coded(tokens, docs, frequent)
-                rare = np.flatnonzero(code == len(frequent))
-                bucket = (tokens[rare] >> np.uint64(32)) % np.uint64(buckets)
-                rare = rare[np.argsort(bucket, kind="stable")]
-                cuts = np.concatenate([[0], np.cumsum(np.bincount(bucket.astype(np.int64), minlength=buckets))])
-                rows = [
-                    (b, tokens[part].tobytes(), history[part].astype(np.uint16).tobytes(), docs[part].astype(np.uint32).tobytes(), ids.tobytes(), learn.tobytes())
-                    for b in range(buckets) if len(part := rare[cuts[b] : cuts[b + 1]])
-                ]
-                columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(6)]
-                yield pa.RecordBatch.from_arrays(columns, ["bucket", "words", "histories", "docs", "ids", "learn"])
+                rare = np.flatnonzero(code == n)
+                rare = rare[np.argsort(tokens[rare], kind="stable")]
+                cuts = np.searchsorted(_bucket(tokens[rare], buckets), np.arange(buckets + 1))
+                rows = []
+                for b in np.flatnonzero(np.diff(cuts)):
+                    at = rare[cuts[b] : cuts[b + 1]]
+                    words, times = np.unique(tokens[at], return_counts=True)
+                    before = history[at]
+                    # A text ends with a frequent token, so each rarer word has a next one.
+                    parts = (
+                        words, times.astype(np.uint32), before.astype(np.uint16), tokens[at[before == n] - 1],
+                        code[at + 1].astype(np.uint16), docs[at].astype(np.uint32), ids, learn,
+                    )
+                    rows.append((int(b), *(x.tobytes() for x in parts)))
+                columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(9)]
+                yield pa.RecordBatch.from_arrays(columns, ["bucket", *_DEALT])
 
     return run
 
@@ -113,8 +133,8 @@ def _classes(values: np.ndarray, groups: np.ndarray, n: int, most: int) -> np.nd
     return np.bincount(groups[low] * (most + 1) + values[low], minlength=n * (most + 1)).reshape(n, -1)
 
 
-def _statistics(words_of: np.ndarray, words: np.ndarray, pairs: np.ndarray, histories: np.ndarray, n: int) -> np.ndarray:
-    """What the backoff weight of each history needs, and in the last row the same for single words.
+def _statistics(words_of: np.ndarray, words: np.ndarray, pairs: np.ndarray, histories: np.ndarray, n: int, single: np.ndarray) -> np.ndarray:
+    """What the backoff weight of each history needs, and in the last row the same for the ``single`` words.
 
     Columns: pairs with the counts 1 to 6, sum of pair counts; then, over the words seen after the
     history, words with the counts 1 to 5, sum of word counts, number of words.
@@ -125,42 +145,104 @@ def _statistics(words_of: np.ndarray, words: np.ndarray, pairs: np.ndarray, hist
     own = np.column_stack([
         _classes(p, h, n, top)[:, 1:], np.bincount(h, p, n), _classes(w, h, n, DISCOUNTED)[:, 1:], np.bincount(h, w, n), np.bincount(h, minlength=n),
     ])
-    known = words[words > 0]
-    single = np.concatenate([np.bincount(known[known <= top], minlength=top + 1)[1:], [known.sum()], np.zeros(DISCOUNTED), [0, len(known)]])
-    return np.vstack([own, single]).astype(float)
+    known = single[single > 0]
+    last = np.concatenate([np.bincount(known[known <= top], minlength=top + 1)[1:], [known.sum()], np.zeros(DISCOUNTED), [0, len(known)]])
+    return np.vstack([own, last]).astype(float)
+
 
+def _count(words: np.ndarray, before: np.ndarray, hashes: np.ndarray, after: np.ndarray, doc: np.ndarray, learn: np.ndarray, totals: np.ndarray) -> tuple:
+    """Count all occurrences of some rarer words, given with the words around them.
 
-def _counted(histories: int):
-    """Count one bucket's words and pairs; add up each document's terms and the model's statistics."""
+    Returns the model's statistics, each document's sums, the documents and places of pairs that are
+    new after a frequent history, the known pairs of rarer histories (history, count, count of the
+    word) and the new ones (history, document).
+    """
+    n, size = len(totals), len(learn)
+    words, word = np.unique(words, return_inverse=True)
+    n_word = np.bincount(word[learn[doc]], minlength=len(words))
+    own = n_word[word]
+    base, known = np.bincount(doc, np.log10(own + 0.1), size), np.bincount(doc[own > 0], minlength=size)
+    # Each word is the history of the next one, so its count is the total of that history.
+    total = np.bincount(doc, np.log10(own + 1), size)
+
+    # All pairs: the words after their histories, then the frequent words after these words.
+    far, follows = before == n, after < n
+    rarer, place = np.unique(np.concatenate([hashes[far], words]), return_inverse=True)
+    place += n + 2
+    history = before.astype(np.int64)
+    history[far] = place[: -len(words)]
+    history = np.concatenate([history, place[-len(words) :][word[follows]]])
+    second = np.concatenate([word, len(words) + after[follows].astype(np.int64)])
+    doc = np.concatenate([doc, doc[follows]])
+    counts, width = np.concatenate([n_word, totals]), n + 2 + len(rarer)
+    pairs, pair = np.unique(second * width + history, return_inverse=True)
+    n_pair = np.bincount(pair[learn[doc]], minlength=len(pairs))
+    of, to = pairs % width, counts[pairs // width]
+    stats = _statistics(pairs // width, counts, n_pair, np.where(of < n + 2, of, n), n + 2, n_word)
+
+    w, p = counts[second], n_pair[pair]
+    new = p == 0
+    used = np.where(new, w, p)
+    sums = np.column_stack([
+        base, np.bincount(doc, np.log10(np.maximum(used, 1)), size) - total, known,
+        _classes(p[~new], doc[~new], size, DISCOUNTED)[:, 1:], _classes(w[new], doc[new], size, DISCOUNTED),
+    ])
+    near, asked, held = new & (history < n + 2), new & (history >= n + 2), (n_pair > 0) & (of >= n + 2)
+    return stats, sums, doc[near], history[near], rarer[of[held] - n - 2], n_pair[held], to[held], rarer[history[asked] - n - 2], doc[asked]
+
+
+def _counted(totals: np.ndarray, buckets: int):
+    """Count one bucket's words and pairs; add up each document's terms and the model's statistics.
+
+    ``totals`` are the counts of the frequent words. For the rarer histories, lists the pairs they are
+    in and the documents that need their backoff weight, by the history's bucket.
+    """
 
     def run(table: pa.Table) -> pa.Table:
-        blocks = table.select(["words", "histories", "docs", "ids", "learn"]).to_pylist()
+        blocks = table.select(list(_DEALT)).to_pylist()
+
+        def joined(name: str, kind: type) -> np.ndarray:
+            return np.concatenate([np.frombuffer(b[name], kind) for b in blocks])
+
         ids = [np.frombuffer(b["ids"], np.int64) for b in blocks]
         first = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
         doc = np.concatenate([np.frombuffer(b["docs"], np.uint32) + f for b, f in zip(blocks, first)]).astype(np.int64)
-        learn = np.concatenate([np.frombuffer(b["learn"], bool) for b in blocks])[doc]
-        history = np.concatenate([np.frombuffer(b["histories"], np.uint16) for b in blocks]).astype(np.int64)
-        words, word = np.unique(np.concatenate([np.frombuffer(b["words"], np.uint64) for b in blocks]), return_inverse=True)
+        words, before, after = np.repeat(joined("words", np.uint64), joined("times", np.uint32)), joined("before", np.uint16), joined("after", np.uint16)
+        hashes, learn = np.zeros(len(words), np.uint64), joined("learn", bool)
+        hashes[before == len(totals)] = joined("hashes", np.uint64)
+        every = np.concatenate(ids)
         del blocks
-        pairs, pair = np.unique(word * histories + history, return_inverse=True)
-        n_word, n_pair = np.bincount(word[learn], minlength=len(words)), np.bincount(pair[learn], minlength=len(pairs))
-        stats = _statistics(pairs // histories, n_word, n_pair, pairs % histories, histories)
-
-        w, p, n = n_word[word], n_pair[pair], first[-1]
-        new = p == 0
-        used = np.where(new, w, p)
-        sums = np.column_stack([
-            np.bincount(doc, np.log10(w + 0.1), n), np.bincount(doc, np.log10(np.maximum(used, 1)), n), np.bincount(doc[w > 0], minlength=n),
-            _classes(p[~new], doc[~new], n, DISCOUNTED)[:, 1:], _classes(w[new], doc[new], n, DISCOUNTED),
-        ])
+        stats, sums, lists = 0, 0, []
+        for i in range(_TURNS):  # a share of the words at a time bounds the memory
+            at = np.flatnonzero(words % np.uint64(_TURNS) == i)
+            if len(at):
+                more, terms, *rest = _count(words[at], before[at], hashes[at], after[at], doc[at], learn, totals)
+                stats, sums = stats + more, sums + terms
+                lists.append(rest)
+        del words, before, after, hashes, doc
+        new_doc, new_history, followed, n_pair, n_word, wanted, asker = (np.concatenate(x) for x in zip(*lists))
+        del lists
+
         rows = [{"h": h, "stats": s} for h, s in enumerate(stats.tolist())]
-        for i, a, b in zip(ids, first, first[1:]):
-            here = new & (doc >= a) & (doc < b)
+        order = np.argsort(new_doc, kind="stable")
+        new_doc, new_history = new_doc[order], new_history[order].astype(np.uint16)
+        cuts = np.searchsorted(new_doc, first)
+        for i, a, b, c, d in zip(ids, first, first[1:], cuts, cuts[1:]):
             rows.append({
                 "ids": i.tobytes(), "sums": zlib.compress(sums[a:b].T.tobytes(), 1),
-                "new_docs": (doc[here] - a).astype(np.uint32).tobytes(), "new_histories": history[here].astype(np.uint16).tobytes(),
+                "new_docs": (new_doc[c:d] - a).astype(np.uint32).tobytes(), "new_histories": new_history[c:d].tobytes(),
             })
-        kinds = [("h", pa.int32()), ("stats", pa.list_(pa.float64())), *((c, pa.binary()) for c in ("ids", "sums", "new_docs", "new_histories"))]
+        order = np.argsort(followed)
+        followed, n_pair, n_word = followed[order], np.minimum(n_pair[order], DISCOUNTED + 1).astype(np.uint8), n_word[order]
+        order = np.argsort(wanted)
+        wanted, asker = wanted[order], every[asker[order]]
+        cuts, ask = (np.searchsorted(_bucket(x, buckets), np.arange(buckets + 1)) for x in (followed, wanted))
+        for b in np.flatnonzero(np.diff(cuts) + np.diff(ask)):
+            here, there = slice(cuts[b], cuts[b + 1]), slice(ask[b], ask[b + 1])
+            names, times = np.unique(followed[here], return_counts=True)
+            packed = (zlib.compress(x.tobytes(), 1) for x in (times, n_pair[here], n_word[here]))
+            rows.append({"bucket": int(b), **dict(zip(_ASKED, (names.tobytes(), *packed, wanted[there].tobytes(), asker[there].tobytes())))})
+        kinds = [("h", pa.int32()), ("stats", pa.list_(pa.float64())), *((c, pa.binary()) for c in ("ids", "sums", "new_docs", "new_histories")), ("bucket", pa.int64()), *((c, pa.binary()) for c in _ASKED)]
         return pa.Table.from_pylist(rows, pa.schema(kinds))
 
     return run
@@ -181,7 +263,7 @@ def good_turing(counts: np.ndarray) -> np.ndarray:
 
 
 class KatzModel:
-    """Discounts, backoff weights and the counts of frequent words, all from whole-corpus counts.
+    """Discounts, and the counts and backoff weights of frequent words, all from whole-corpus counts.
 
     A history seen ``n`` times gives a word that followed it ``c`` times the probability
     ``discount(c) * c / (n + 1)``. The rest, which is never nothing, goes to all other words in
@@ -191,12 +273,14 @@ class KatzModel:
     def __init__(self, stats: np.ndarray, frequent_pairs: np.ndarray):
         n = frequent_pairs.shape[1]
         self.pairs, self.words = frequent_pairs, frequent_pairs.sum(axis=0)
-        every, of = frequent_pairs.ravel(), np.repeat(np.arange(n + 2), n)
-        stats = stats + _statistics(np.tile(np.arange(n), n + 2), self.words, every, of, n + 2)
+        every, of = frequent_pairs.copy(), np.repeat(np.arange(n + 2), n)
+        every[n] = 0  # rarer histories: the buckets have counted each of them
+        stats = stats + _statistics(np.tile(np.arange(n), n + 2), self.words, every.ravel(), of, n + 2, self.words)
         top, c = DISCOUNTED + 1, np.arange(1, DISCOUNTED + 1)
         self.tokens, self.distinct = stats[-1, top], int(stats[-1, -1])
         self.word_factor = good_turing(stats[-1, :top])
         self.pair_factor = good_turing(stats[:-1, :top].sum(axis=0))
+        stats[n] = 0  # their weights differ and are not kept here
 
         def mass(classes: np.ndarray, total: np.ndarray, factor: np.ndarray) -> np.ndarray:
             return total - classes @ (c * (1 - factor[1:]))
@@ -224,14 +308,17 @@ def _frequent_part(learns: Learns, frequent: np.ndarray, model: KatzModel):
             for ids, _, tokens, docs in _tokens(batch, learns):
                 code, history = _coded(tokens, docs, frequent)
                 n, here = len(ids), code < len(frequent)
-                d, w, h = docs[here], code[here], history[here]
-                yield _part(ids, 1, np.bincount(docs, minlength=n), np.bincount(d[model.words[w] > 0], minlength=n), np.bincount(d, base[w], n), np.bincount(d, model.log_frequent[h, w], n) - np.bincount(docs[~here], np.log10(model.seen[history[~here]]), n))
+                d, w = docs[here], code[here]
+                # The totals of rarer histories are in the buckets.
+                both, half = here & (history != len(frequent)), ~here & (history != len(frequent))
+                score = np.bincount(docs[both], model.log_frequent[history[both], code[both]], n) - np.bincount(docs[half], np.log10(model.seen[history[half]]), n)
+                yield _part(ids, 1, np.bincount(docs, minlength=n), np.bincount(d[model.words[w] > 0], minlength=n), np.bincount(d, base[w], n), score)
 
     return run
 
 
 def _rare_part(model: KatzModel):
-    """Each document's terms of the rarer words of a bucket."""
+    """Each document's terms of a bucket, but for the backoff weights of rarer histories."""
     weights = np.log10(np.concatenate([model.pair_factor[1:], [model.unknown], model.word_factor[1:] / (model.tokens + 1)]))
     # Words above the discounted counts that follow a history for the first time lack the total too.
     new_word = np.log10(model.backoff) + np.log10(model.seen) - np.log10(model.tokens + 1)
@@ -249,6 +336,31 @@ def _rare_part(model: KatzModel):
     return run
 
 
+def _backed_off(model: KatzModel):
+    """Add up the backoff weights, times their history's total, that documents ask for in a bucket of histories."""
+    c, factor = np.arange(DISCOUNTED + 2), np.append(model.pair_factor, 1.0)
+    saved, factor = c * (1 - factor), np.append(model.word_factor, 1.0)
+
+    def run(table: pa.Table) -> pa.Table:
+        blocks = table.select(list(_ASKED)).to_pylist()
+        asked, of = np.unique(np.concatenate([np.frombuffer(b["asked"], np.uint64) for b in blocks]), return_inverse=True)
+        ids, doc = np.unique(np.concatenate([np.frombuffer(b["askers"], np.int64) for b in blocks]), return_inverse=True)
+        left, rest = np.ones(len(asked)), np.ones(len(asked))
+        for b in blocks if len(asked) else []:
+            times, pairs, counts = (np.frombuffer(zlib.decompress(b[k]), t) for k, t in (("times", np.int64), ("pairs", np.uint8), ("counts", np.int64)))
+            names = np.frombuffer(b["followed"], np.uint64)
+            at = np.minimum(np.searchsorted(asked, names), len(asked) - 1)
+            here, at = np.repeat(asked[at] == names, times), np.repeat(at, times)
+            at, pairs, counts = at[here], pairs[here], counts[here]
+            left += np.bincount(at, saved[pairs], len(asked))
+            rest -= np.bincount(at, factor[np.minimum(counts, DISCOUNTED + 1)] * counts / (model.tokens + 1), len(asked))
+        score = np.bincount(doc, (np.log10(left / rest) - np.log10(model.tokens + 1))[of], len(ids))
+        none = np.zeros(len(ids), np.int64)
+        return pa.Table.from_batches([_part(ids, 0, none, none, none.astype(float), score.astype(float))])
+
+    return run
+
+
 def _part(ids: np.ndarray, rows: int, tokens: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> pa.RecordBatch:
     columns = [ids, np.full(len(ids), rows), tokens, known, base, score]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["id", "rows", "tokens", "known", "base", "score"])
@@ -278,9 +390,10 @@ def score_texts(
     for r in rows.mapInArrow(_pairs(learns, frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
         pairs[r.pair] = r.n
     buckets = 16 + total // bucket_tokens
-    dealt = rows.mapInArrow(_dealt(learns, frequent, buckets), "bucket long, words binary, histories binary, docs binary, ids binary, learn binary")
+    dealt = rows.mapInArrow(_dealt(learns, frequent, buckets), ", ".join(["bucket long", *(f"{c} binary" for c in _DEALT)]))
     counted = checkpointed(dealt.groupBy("bucket").applyInArrow(
-        _counted(n + 2), "h int, stats array<double>, ids binary, sums binary, new_docs binary, new_histories binary"
+        _counted(pairs.reshape(n + 2, n).sum(axis=0), buckets),
+        ", ".join(["h int, stats array<double>, ids binary, sums binary, new_docs binary, new_histories binary, bucket long", *(f"{c} binary" for c in _ASKED)]),
     ))
     width = 2 * DISCOUNTED + 4
     stats = np.zeros((n + 3, width))
@@ -290,8 +403,8 @@ def score_texts(
 
     kind = "id long, rows long, tokens long, known long, base double, score double"
     parts = rows.mapInArrow(_frequent_part(learns, frequent, model), kind).unionByName(
-        counted.where("h IS NULL").select("ids", "sums", "new_docs", "new_histories").mapInArrow(_rare_part(model), kind)
-    )
+        counted.where("ids IS NOT NULL").select("ids", "sums", "new_docs", "new_histories").mapInArrow(_rare_part(model), kind)
+    ).unionByName(counted.where("bucket IS NOT NULL").select("bucket", *_ASKED).groupBy("bucket").applyInArrow(_backed_off(model), kind))
     sums = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("rows", "tokens", "known", "base", "score")))
     each = np.log10(model.tokens + 0.1 * (model.distinct + 1))
     return sums.select(

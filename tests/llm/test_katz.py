@@ -13,10 +13,9 @@ def _brute(rows, learns):
     texts = {i: [*re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or "")), None] for i, t in rows}
     words = Counter(w for i, t in texts.items() if learns(i) for w in t)
     total = sum(words.values())
-    frequent = {w for w, n in words.items() if n >= katz.FREQUENT * total} | {None}
 
     def pairs(t):
-        return [(h if h in frequent or h == "<start>" else "<rare>", w) for h, w in zip(["<start>", *t], t)]
+        return list(zip(["<start>", *t], t))
 
     both = Counter(p for i, t in texts.items() if learns(i) for p in pairs(t))
     factor = [katz.good_turing(np.array([sum(n == k for n in c.values()) for k in range(1, 7)], float)) for c in (words, both)]
