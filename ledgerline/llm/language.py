@@ -31,6 +31,7 @@ UNKNOWN = "und"
 
 FEATURES = 1 << 13
 TRAIN_ROWS = 2000  # labelled texts that a model learns from, shared equally by the languages
+SURE = 0.6  # confidence of each vote in a text whose language can be told; letter noise gets about a half
 _SLICE = 1 << 22
 
 _CLASS = np.arange(256)
@@ -192,6 +193,25 @@ def predict(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_
     return rows.mapInArrow(_predictor(model), f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
 
 
+def with_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
+    """Rows whose text is in one of the model's languages, with all their columns.
+
+    The votes for the family and for the language must be won with a confidence of ``SURE`` on
+    average. A model that has nothing to choose from keeps every text with a letter.
+    """
+    docs = docs.where(has_letter(F.col(text_col)))
+    if not model.weights.shape[1]:
+        return docs
+    votes = {code: (len(model.families) > 1) + (len(f) > 1) for f in model.families for code in f}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, sure = model.vote(_margins(batch.column(text_col), model.weights))
+            yield batch.filter(pa.array(sure >= np.array([SURE ** votes[x] for x in names]), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def split_of(id_col: str, parts: int) -> Column:
     """Number from 0 to ``parts - 1`` that assigns a row to a fold, by the CRC-32 of its id as text."""
     return F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % parts, F.lit(0))

@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language
@@ -26,3 +28,17 @@ def test_odd_rows(spark):
     assert {(x.doc_id, x.lang_pred) for x in got} == {(1, "und"), (2, "und"), (3, "und"), (4, "de"), (None, "fr")}
     nothing = language.train(train.limit(0))
     assert [x.lang_pred for x in language.predict(train.limit(1), nothing).collect()] == ["und"]
+
+
+def test_keeps_texts_in_a_learned_language(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
+    held_out = language.split_of("doc_id", 4) == 2
+    model, clean = language.train(docs.where(~held_out)), docs.where(held_out & language.has_letter(F.col("text")))
+    assert language.with_language(clean, model).count() >= 0.99 * clean.count()
+    # Made-up letter noise.
+    r = random.Random(1)
+    noise = [(i, " ".join("".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=r.randint(2, 9))) for _ in range(100))) for i in range(200)]
+    noise = spark.createDataFrame(noise, "doc_id long, text string")
+    assert language.with_language(noise, model).count() <= 2
+    unlabelled = language.train(docs.limit(50).withColumn("lang", F.lit(None).cast("string")))
+    assert language.with_language(noise, unlabelled).count() == 200
