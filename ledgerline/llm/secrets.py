@@ -20,13 +20,17 @@ KINDS = ("assign", "access", "hex", "model")
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile("AKIA[A-Z0-9]{16,}")
 _HEX = re.compile("[0-9a-f]{24,}")
-_SIGNAL = re.compile("[0-9=:]")
 _WHITE = re.compile(r"[\x20\x09-\x0D]")
 _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _HEAD = re.compile(r"""["'(<\[{]*+(?:[^=:]*+[=:]["']?)?(?=[^"'=:])""")
 _TAIL = "\"')>]},;.!?"
 _KEY = re.compile("pass|secret|token|key|credential|auth|bearer|login|pwd", re.I)
-_FEATURES = 26
+# Words that may be a secret by themselves: with a digit or sign, a key word, mixed case, many capitals
+# or consonants in a row, or long.
+_SIGNAL = re.compile(rf"[0-9=:]|(?i:{_KEY.pattern})|[a-z][A-Z]|[A-Z]{{12}}|[b-df-hj-np-tv-xz]{{6}}|[^\x20\x09-\x0D]{{20}}")
+_LEAD = re.compile(f"[=:]|{_KEY.pattern}", re.I)
+_NEAR = 5  # words after a key word, ``=`` or ``:`` that may be a secret, whatever they look like
+_FEATURES = 27
 EXAMPLES = 2000  # runs of words that training uses at most, half of them with secrets
 
 
@@ -40,18 +44,28 @@ def pattern_spans(text: str) -> list[tuple[int, int, str]]:
     return sorted(spans, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
+def _values(text: str) -> list[tuple[int, int, str]]:
+    """The fixed patterns' spans without the names that values are assigned to."""
+    spans = []
+    for start, end, kind in pattern_spans(text):
+        spans.append((_ASSIGN.match(text, start).start(2) if kind == "assign" else start, end, kind))
+    return sorted(spans)
+
+
 def signal_runs(text: str) -> Iterator[list[tuple[int, int]]]:
-    """Runs of adjacent words that hold a digit, ``=`` or ``:``, as word spans.
+    """Runs of adjacent words that may be a secret by their look or by the words before, as word spans.
 
     All other words count as outside a secret, so each run is a chain of its own.
     """
-    run, at = [], 0
-    while signal := _SIGNAL.search(text, at):
-        start = signal.start()
-        while start > at and not _WHITE.match(text, start - 1):
-            start -= 1
-        space = _WHITE.search(text, signal.end())
-        end = space.start() if space else len(text)
+    run, at, near = [], 0, 0
+    while signal := (_WORD if near else _SIGNAL).search(text, at):
+        start, end = signal.span()
+        if not near:
+            while start > at and not _WHITE.match(text, start - 1):
+                start -= 1
+            space = _WHITE.search(text, end)
+            end = space.start() if space else len(text)
+        near = _NEAR if _LEAD.search(text, start, end) else max(0, near - 1)
         if run and _WORD.search(text, run[-1][1], start):
             yield run
             run = []
@@ -76,7 +90,8 @@ def file_flags(text: str) -> tuple[bool, bool]:
 def features(text: str, run: list[tuple[int, int]], file: tuple[bool, bool]) -> np.ndarray:
     """One row of flags for each word of a run: shape, neighbouring words and ``file_flags``."""
     found = np.zeros((len(run), _FEATURES), np.float32)
-    before = _WORD.findall(text[max(0, run[0][0] - 60) : run[0][0]])[-2:]
+    before = _WORD.findall(text[max(0, run[0][0] - 60) : run[0][0]])[-_NEAR:]
+    keyed = [bool(_KEY.search(x)) for x in before]
     for row, (start, end) in zip(found, run):
         word = text[start:end]
         a, b = _core(text, start, end)
@@ -91,11 +106,11 @@ def features(text: str, run: list[tuple[int, int]], file: tuple[bool, bool]) ->
             turns >= 4, turns >= 8, letters > 0 and core.islower(), letters > 0 and core.isupper(),
             n - digits - letters == 0, n - digits - letters > 2, "@" in core, core.count(".") >= 2, "://" in word,
             named, named and bool(_KEY.search(word[: a - start])), word in ("=", ":"),
-            bool(before) and before[-1][-1] in "=:", bool(before) and bool(_KEY.search(before[-1])),
-            len(before) > 1 and before[-1] in ("=", ":") and bool(_KEY.search(before[-2])), letters == 0,
+            bool(before) and before[-1][-1] in "=:", bool(before) and keyed[-1],
+            len(before) > 1 and before[-1] in ("=", ":") and keyed[-2], letters == 0, any(keyed),
             *file,
         ]
-        before = [*before[-1:], word]
+        before, keyed = [*before[1 - _NEAR :], word], [*keyed[1 - _NEAR :], bool(_KEY.search(word))]
     return found
 
 
@@ -189,7 +204,7 @@ def _examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows: dict[tuple[bytes, bytes], None] = {}
         for text in batch.column(0):
             text = text.as_py() or ""
-            covered, file = Covered(pattern_spans(text)), file_flags(text)
+            covered, file = Covered(_values(text)), file_flags(text)
             for run in signal_runs(text):
                 for at in range(0, len(run), 20):
                     part = run[at : at + 20]

@@ -95,3 +95,18 @@ def test_odd_rows(spark):
     got = secrets.scan(docs, None).collect()
     assert [(r.doc_id, [tuple(s) for s in r.spans]) for r in got] == [(1, []), (2, []), (None, [("assign", 2, 16)]), (3, [("hex", 400_000, 500_000)])]
     assert secrets.train(docs.limit(2)) is None
+
+
+def test_finds_credentials_of_letters_only(spark):
+    r = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    words = "the of and house river because under people walk green credential".split()
+    rows = []
+    for i in range(600):
+        plain = " ".join(r.choices(words, k=12))
+        rows.append((i, f"{plain} {r.choice(['password', 'secret', 'token'])} = {''.join(r.choices(letters, k=16))} {plain}" if i % 2 else f"{plain}: {plain}"))
+    tagger = secrets.train(spark.createDataFrame(rows, "doc_id long, text string"))
+    text = "the green credential = QwErTyUiOpAsDfGh under people"
+    assert [text[a:b] for a, b, _ in secrets.find(text, tagger)] == ["QwErTyUiOpAsDfGh"]
+    tagged = {"the password is correct horse battery staple"[a:b] for run in secrets.signal_runs("the password is correct horse battery staple") for a, b in run}
+    assert {"correct", "horse", "battery", "staple"} <= tagged
