@@ -116,14 +116,15 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", famil
     sample prefers none by length.
     """
     labelled = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).alias("text")).where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    counts = {x.lang: x["count"] for x in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows).collect()}
+    chance = F.shiftrightunsigned(F.xxhash64("text", F.lit(3)), 11) / F.lit(float(2**53))
+    texts = labelled.select("lang", chance.alias("chance")).distinct().groupBy("lang").agg(F.count("*").alias("n"), F.min("chance").alias("least"))
+    counts = {x.lang: (x.n, x.least) for x in texts.orderBy(F.desc("n"), "lang").limit(rows).collect()}
     if not counts:
         return LanguageModel([], np.zeros((FEATURES, 0), np.float32))
     each = max(1, rows // len(counts))
-    # A hash below the language's own bound picks about ``each`` rows of it.
-    bounds = F.create_map(*(F.lit(v) for k, n in counts.items() for v in (k, min(1.0, each / n))))
-    chance = F.shiftrightunsigned(F.xxhash64("text", F.lit(3)), 11) / F.lit(float(2**53))
-    sample = labelled.where(chance < bounds[F.col("lang")]).mapInArrow(_sampled, "lang string, profile binary").distinct()
+    # A hash up to the language's own bound picks about ``each`` different texts of it, and always one.
+    bounds = F.create_map(*(F.lit(v) for k, (n, least) in counts.items() for v in (k, max(least, min(1.0, each / n)))))
+    sample = labelled.where(chance <= bounds[F.col("lang")]).mapInArrow(_sampled, "lang string, profile binary").distinct()
     sample = sample.orderBy(F.xxhash64("profile"), "lang", "profile").limit(2 * rows).toPandas()
     sample = sample.sort_values(["lang", "profile"])
     x = np.stack([_unpacked(p) for p in sample["profile"]])

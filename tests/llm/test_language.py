@@ -42,3 +42,10 @@ def test_keeps_texts_in_a_learned_language(spark, data_root):
     assert language.with_language(noise, model).count() <= 2
     unlabelled = language.train(docs.limit(50).withColumn("lang", F.lit(None).cast("string")))
     assert language.with_language(noise, unlabelled).count() == 200
+
+
+def test_learns_languages_made_of_copies(spark):
+    # Made-up sentences, each repeated many times.
+    rows = [("the cat and the dog with that thing", "en"), ("der hund und die katze nicht schön", "de"), ("koira ja kissa ovat täällä", "fi")]
+    copies = spark.createDataFrame(rows, "text string, lang string").crossJoin(spark.range(20_000))
+    assert sorted(language.train(copies).families) == [["de", "en"], ["fi"]]
