@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.hyperplane_tree import HyperplaneTree, distances, lifted, ranges, reached, rings
@@ -23,7 +23,7 @@ ROUND = 5_000  # queries that one search task holds
 _FOUND = "query long, goal double, id long, score double"
 
 
-def finite(vector: Column) -> Column:
+def finite(vector: Column | str) -> Column:
     """Whether a vector is not null and has no null or non-finite component."""
     return F.coalesce(F.forall(vector, lambda x: x.isNotNull() & (F.abs(x.cast("double")) < float("inf"))), F.lit(False))
 
@@ -170,16 +170,6 @@ def hard_negatives(
     )
 
 
-def mine_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hard negatives of every hundredth embedding, with scores in whole numbers.
-
-    Components are scaled by 256 and rounded down. Every seventh row moves on to the next of the ten labels, as
-    a stand-in for wrongly labelled rows.
-    """
-    rows = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(finite(F.col("embedding")))
-    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    whole = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
-    vectors = rows.select("vec_id", whole.alias("embedding"), label.alias("label"))
-    found = hard_negatives(vectors, vectors.where("vec_id % 100 = 0"))
-    scores = {name: F.col(name).cast("long") for name in ("positive_score", "negative_score")}
-    return found.withColumns(scores)
+def whole_numbers(vector: Column | str, scale: int = 256) -> Column:
+    """A vector's components times ``scale``, rounded down, so that scores are exact. Null if not finite."""
+    return F.when(finite(vector), F.transform(vector, lambda x: F.floor(x.cast("double") * scale).cast("double")))

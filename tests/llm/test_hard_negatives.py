@@ -18,12 +18,10 @@ def _expected(rows, anchors, positives=5, negatives=5):
 
 
 def test_embeddings_equal_brute_force(spark, data_root):
-    folder = f"{data_root}/sf0.01"
-    rows = []
-    for r in spark.read.parquet(f"{folder}/embeddings.parquet").collect():
-        label = (r.label + 1) % 10 if r.vec_id % 7 == 0 else r.label
-        rows.append((r.vec_id, label, [int(np.floor(x * 256)) for x in r.embedding]))
-    got = sorted(tuple(r) for r in mining.mine_embeddings_job(spark, folder).collect())
+    table = spark.read.parquet(f"{data_root}/sf0.01/embeddings.parquet")
+    rows = [(r.vec_id, r.label, [int(np.floor(x * 256)) for x in r.embedding]) for r in table.collect()]
+    vectors = table.withColumn("embedding", mining.whole_numbers("embedding"))
+    got = sorted(tuple(r) for r in mining.hard_negatives(vectors, vectors.where("vec_id % 100 = 0")).collect())
     assert got == _expected(rows, {r[0] for r in rows if r[0] % 100 == 0}) and got
 
 
