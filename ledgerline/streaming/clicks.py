@@ -3,6 +3,8 @@ gap-based visit windows over that store."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,10 +12,9 @@ from ledgerline import schemas
 from ledgerline.functions.timeparse import parse_utc
 from ledgerline.functions.urls import page_path
 from ledgerline.operators.clean import CLICK_VERSION, usable_clicks
-from ledgerline.session import checkpointed
-from ledgerline.streaming.common import (
-    landed_stream, overwrite_leaf, read_or_none, run_until_caught_up, use_disk_backed_state,
-)
+from ledgerline.session import bounded_broadcast, checkpointed
+from ledgerline.streaming.batches import commit_stream, publish, published
+from ledgerline.streaming.common import landed_stream, run_until_caught_up, use_disk_backed_state
 
 # Clicks up to 35 days late count; one exactly that late is not behind a slightly longer watermark.
 LATENESS = "35 days 1 second"
@@ -22,14 +23,15 @@ CLICK_STORE_SCHEMA = "user_id bigint, session_id string, page_url string, click_
 
 
 def ingest_clicks(
-    spark: SparkSession, landing_glob: str, store_path: str, quarantine_path: str, checkpoint_root: str,
-    lateness: str = LATENESS,
+    spark: SparkSession, landing_glob: str, root: str, quarantine_path: str, checkpoint_root: str,
+    lateness: str = LATENESS, audit: Callable[[int], None] | None = None,
 ) -> None:
-    """Stream landed click rows into the click store (file sink, partitioned by ingest_date).
+    """Stream landed click rows into the click store under ``root``, partitioned by ingest_date.
 
     Copies are dropped across days by a streaming deduplication keyed by the cleaned row,
     whose state is kept for ``lateness`` of event time; rows with unparseable times go to the
-    quarantine sink. Both sinks are exactly-once through their checkpoints.
+    quarantine sink. A restart from the same checkpoint neither loses nor repeats rows, wherever the
+    stream stopped. ``audit`` may stop a batch before it becomes visible (see ``batches.publish``).
     """
     use_disk_backed_state(spark)
     raw = landed_stream(spark, landing_glob, schemas.CLICK_RAW)
@@ -38,52 +40,50 @@ def ingest_clicks(
         "src_file", "src_line", "ingest_date", F.col("click_time").alias("raw_time"),
         F.lit("unparseable_time").alias("reason"),
     )
-    good = usable_clicks(raw)
-    deduped = good.withWatermark("click_time", lateness).dropDuplicates(CLICK_VERSION)
+    deduped = usable_clicks(raw).withWatermark("click_time", lateness).dropDuplicates(CLICK_VERSION)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.sparkSession, root, batch_id, {"clickstream": (batch, ["ingest_date"])}, audit)
+
     q1 = (bad.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", f"{checkpoint_root}/click_quarantine")
           .trigger(availableNow=True).start())
-    q2 = (deduped.writeStream.format("parquet").partitionBy("ingest_date").option("path", store_path)
-          .option("checkpointLocation", f"{checkpoint_root}/click_store")
+    q2 = (deduped.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint_root}/click_store")
           .trigger(availableNow=True).start())
     run_until_caught_up(q1)
     run_until_caught_up(q2)
 
 
-def store_stream(spark: SparkSession, store_path: str) -> DataFrame:
-    """The click store read as a stream (through the file sink's own log: each file once)."""
-    return spark.readStream.schema(CLICK_STORE_SCHEMA).parquet(store_path)
+def stored_clicks(spark: SparkSession, root: str, commits: DataFrame | None = None) -> DataFrame:
+    """The click store, or what the given commits added to it."""
+    return published(spark, root, "clickstream", CLICK_STORE_SCHEMA, commits).select(*schemas.CLEAN_CLICK_COLUMNS)
+
+
+def _follow(spark: SparkSession, store_root: str, checkpoint: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Hand the clicks of newly committed store batches to ``handle``, each batch once."""
+    def run(commits: DataFrame, batch_id: int) -> None:
+        handle(stored_clicks(commits.sparkSession, store_root, commits), batch_id)
+
+    run_until_caught_up(commit_stream(spark, store_root).writeStream.foreachBatch(run)
+                        .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
 def page_counts_tumbling(
-    spark: SparkSession, store_path: str, out_path: str, checkpoint_root: str,
-    window: str = "10 minutes", lateness: str = LATENESS,
+    spark: SparkSession, store_root: str, out_root: str, checkpoint_root: str, window: str = "10 minutes",
 ) -> DataFrame:
-    """Page views per path in tumbling windows, as a streaming aggregation in update mode.
-
-    Each micro-batch's updated counts are written under its batch id (a replay rewrites the
-    same folder), window state is dropped once the watermark passes, and the current result is
-    the newest count of every (window, path)."""
-    clicks = store_stream(spark, store_path).where(F.col("click_time").isNotNull())
-    counts = (
-        clicks.withWatermark("click_time", lateness)
-        .groupBy(F.window("click_time", window).alias("w"), page_path("page_url").alias("path"))
-        .agg(F.count(F.lit(1)).alias("n_views"))
-        .select(F.col("w.start").alias("window_start"), "path", "n_views")
-    )
+    """Page views per path in tumbling event-time windows, kept up to date from the click store.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        overwrite_leaf(batch.withColumn("batch_id", F.lit(batch_id)), f"{out_path}/updates/batch={batch_id}")
-
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{checkpoint_root}/page_counts").trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    updates = read_or_none(spark, f"{out_path}/updates")
-    if updates is None:
-        return spark.createDataFrame([], "window_start timestamp, path string, n_views bigint")
-    return updates.groupBy("window_start", "path").agg(
-        F.max_by("n_views", "batch_id").alias("n_views")
-    )
+    Each batch adds the counts of its own clicks, so late clicks count however late they are,
+    no window state is held and a window's rows are as few as the batches that had clicks in it."""
+    def count(clicks: DataFrame, batch_id: int) -> None:
+        counts = clicks.where(F.col("click_time").isNotNull()).groupBy(
+            F.window("click_time", window).start.alias("window_start"), page_path("page_url").alias("path")
+        ).agg(F.count(F.lit(1)).alias("n_views"))
+        publish(spark, out_root, batch_id, {"page_counts": (counts, [])})
+
+    _follow(spark, store_root, f"{checkpoint_root}/page_counts", count)
+    counts = published(spark, out_root, "page_counts", "window_start timestamp, path string, n_views bigint")
+    return counts.groupBy("window_start", "path").agg(F.sum("n_views").alias("n_views"))
 
 
 def _segments(clicks: DataFrame, gap_us: int, bucket_us: int = 3_600_000_000) -> DataFrame:
@@ -111,60 +111,50 @@ def _chain(segs: DataFrame, gap_us: int) -> DataFrame:
     ).drop("k")
 
 
-def merge_session_batch(batch: DataFrame, batch_id: int, table_path: str, gap_seconds: int) -> None:
-    """Fold one micro-batch of clicks into the visit table.
+VISIT = "user_id bigint, window_start timestamp, window_end timestamp, n_clicks bigint, end_date date"
+
+
+def visits(spark: SparkSession, root: str) -> DataFrame:
+    """The visit table: for each day on which visits end, what the last committed batch wrote for it."""
+    days = published(spark, root, "written_days", "end_date date, batch_id bigint")
+    latest = days.groupBy("end_date").agg(F.max_by("attempt", "batch_id").alias("attempt"))
+    rows = published(spark, root, "visits", VISIT)
+    return rows.join(bounded_broadcast(latest), ["end_date", "attempt"]).drop("attempt")
+
 
-    Only visits that can touch the new clicks are rewritten: the table is partitioned by the
-    UTC date of each visit's last click, and the partitions from the earliest new click minus
-    the gap onward are re-chained with the new clicks' segments. Rows carry the batch id that
-    last wrote them, so a replayed batch is recognised and skipped.
+def merge_session_batch(clicks: DataFrame, batch_id: int, root: str, gap_seconds: int, audit: Callable[[int], None] | None = None) -> None:
+    """Fold one batch of clicks into the visit table under ``root``.
+
+    Only visits that can touch the new clicks are written again: visits are partitioned by the
+    UTC date of their last click, and those from the earliest new click minus the gap onward are
+    chained anew with the new clicks' segments. All days written, also those left without visits,
+    switch to their new version together, when the batch is committed.
     """
-    spark = batch.sparkSession
+    spark = clicks.sparkSession
     gap_us = gap_seconds * 1_000_000
-    clicks = batch.where(F.col("user_id").isNotNull() & F.col("click_time").isNotNull())
+    clicks = clicks.where(F.col("user_id").isNotNull() & F.col("click_time").isNotNull())
     lo = clicks.agg(F.min(F.unix_micros("click_time")).alias("lo")).collect()[0]["lo"]
     if lo is None:
         return
-    table = read_or_none(spark, table_path)
-    if table is not None and table.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-        return
-    new = _segments(clicks, gap_us)
-    lo_date = F.to_date(F.timestamp_micros(F.lit(lo - gap_us)))
-    if table is None:
-        old_days: list = []
-        merged = _chain(new, gap_us)
-    else:
-        old = table.where(F.col("end_date") >= lo_date)
-        old_days = [r["end_date"] for r in old.select("end_date").distinct().collect()]
-        old_segs = old.select("user_id", F.unix_micros("window_start").alias("s"),
-                              (F.unix_micros("window_end") - F.lit(gap_us)).alias("e"), F.col("n_clicks").alias("n"))
-        merged = _chain(old_segs.unionByName(new), gap_us)
-    out = merged.select(
+    old = visits(spark, root).where(F.col("end_date") >= F.to_date(F.timestamp_micros(F.lit(lo - gap_us))))
+    old_segments = old.select(
+        "user_id", F.unix_micros("window_start").alias("s"), (F.unix_micros("window_end") - F.lit(gap_us)).alias("e"),
+        F.col("n_clicks").alias("n"),
+    )
+    merged = checkpointed(_chain(old_segments.unionByName(_segments(clicks, gap_us)), gap_us).select(
         "user_id", F.timestamp_micros("s").alias("window_start"),
         F.timestamp_micros(F.col("e") + F.lit(gap_us)).alias("window_end"),
-        F.col("n").cast("long").alias("n_clicks"), F.lit(batch_id).cast("long").alias("batch_id"),
-        F.to_date(F.timestamp_micros("e")).alias("end_date"),
-    )
-    out = checkpointed(out)
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("end_date").parquet(table_path))
-    new_days = {r["end_date"] for r in out.select("end_date").distinct().collect()}
-    empty = out.drop("end_date").limit(0)
-    for day in old_days:
-        if day not in new_days:
-            empty.write.mode("overwrite").parquet(f"{table_path}/end_date={day.isoformat()}")
+        F.col("n").cast("long").alias("n_clicks"), F.to_date(F.timestamp_micros("e")).alias("end_date"),
+    ))
+    days = merged.select("end_date").unionByName(old.select("end_date")).distinct()
+    days = days.withColumn("batch_id", F.lit(batch_id).cast("long")).coalesce(1)
+    publish(spark, root, batch_id, {"visits": (merged, ["end_date"]), "written_days": (days, [])}, audit)
 
 
 def session_windows(
-    spark: SparkSession, store_path: str, table_path: str, checkpoint_root: str, gap_seconds: int = 1800,
+    spark: SparkSession, store_root: str, out_root: str, checkpoint_root: str, gap_seconds: int = 1800,
 ) -> DataFrame:
     """Per-user visit windows (a click at most ``gap`` after the previous one stays in the
-    visit; window_end is the last click plus the gap), maintained from the click store stream."""
-    q = (store_stream(spark, store_path).writeStream
-         .foreachBatch(lambda b, i: merge_session_batch(b, i, table_path, gap_seconds))
-         .option("checkpointLocation", f"{checkpoint_root}/sessions").trigger(availableNow=True).start())
-    run_until_caught_up(q)
-    table = read_or_none(spark, table_path)
-    if table is None:
-        return spark.createDataFrame([], "user_id bigint, window_start timestamp, window_end timestamp, n_clicks bigint")
-    return table.select("user_id", "window_start", "window_end", "n_clicks")
+    visit; window_end is the last click plus the gap), kept up to date from the click store."""
+    _follow(spark, store_root, f"{checkpoint_root}/sessions", lambda c, i: merge_session_batch(c, i, out_root, gap_seconds))
+    return visits(spark, out_root).select("user_id", "window_start", "window_end", "n_clicks")

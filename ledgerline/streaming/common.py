@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 
 def landed_stream(spark: SparkSession, landing_glob: str, schema: StructType, files_per_trigger: int = 1) -> DataFrame:
@@ -25,18 +24,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name} failed: {err}")
 
 
-def read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def overwrite_leaf(df: DataFrame, path: str) -> None:
-    """Replace one batch-keyed folder; rewriting it with the same rows on a replay is harmless."""
-    df.write.mode("overwrite").parquet(path)
-
-
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 

@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerline.operators.asof import asof_snapshot_by_day
@@ -36,7 +38,7 @@ def test_click_streams_match_batch(spark, small_dir, scratch):
     store_path, ck = f"{scratch}/clicks", f"{scratch}/_ck"
     sclicks.ingest_clicks(spark, landing, store_path, f"{scratch}/q", ck)
     sclicks.ingest_clicks(spark, landing, store_path, f"{scratch}/q", ck)  # a restart adds nothing
-    stored = spark.read.schema(sclicks.CLICK_STORE_SCHEMA).parquet(store_path)
+    stored = sclicks.stored_clicks(spark, store_path)
     expected = clean_clicks_first_arrival(raw)
     assert _rows(stored.select(*expected.columns)) == _rows(expected)
 
@@ -67,10 +69,76 @@ def test_session_windows_merge_across_batches(spark, scratch):
     for i, rows in enumerate(rows_by_batch):
         sclicks.merge_session_batch(spark.createDataFrame(rows, schema), i, table, 1800)
     sclicks.merge_session_batch(spark.createDataFrame(rows_by_batch[2], schema), 2, table, 1800)  # replayed batch
-    got = [(r["window_start"], r["window_end"], r["n_clicks"]) for r in spark.read.parquet(table).collect()]
+    got = [(r["window_start"], r["window_end"], r["n_clicks"]) for r in sclicks.visits(spark, table).collect()]
     assert got == [(t0, t0 + dt.timedelta(minutes=110), 4)]
 
 
+class Stopped(Exception):
+    pass
+
+
+def _stop(batch_id):
+    raise Stopped(batch_id)
+
+
+def test_session_batch_stopped_before_commit(spark, scratch):
+    # Made-up clicks around midnight: the second batch moves the visit's end to the next day.
+    t0, table = dt.datetime(2026, 6, 1, 23, 50), f"{scratch}/sessions"
+    first, second = (spark.createDataFrame([(1, "s", "/a", t, "m", "x", dt.date(2026, 6, 1))], sclicks.CLICK_STORE_SCHEMA)
+                     for t in (t0, t0 + dt.timedelta(minutes=20)))
+
+    def visits():
+        return [(r.window_start, r.window_end, r.n_clicks) for r in sclicks.visits(spark, table).collect()]
+
+    sclicks.merge_session_batch(first, 0, table, 1800)
+    with pytest.raises(Stopped):
+        sclicks.merge_session_batch(second, 1, table, 1800, audit=_stop)
+    assert visits() == [(t0, t0 + dt.timedelta(minutes=30), 1)]
+    sclicks.merge_session_batch(second, 1, table, 1800)
+    assert visits() == [(t0, t0 + dt.timedelta(minutes=50), 2)]
+
+
+@pytest.mark.parametrize("committed", [False, True])
+def test_streams_stopped_in_a_batch(spark, small_dir, scratch, monkeypatch, committed):
+    """Both streams stop before or just after their second batch is committed, and go on after a restart."""
+    responses = tables.rate_responses(spark, small_dir)
+    landing = {}
+    for name in ("txn_raw", "click_raw"):
+        raw = tables.read_table(spark, small_dir, name)
+        landing[name] = _land(spark, raw, f"{scratch}/{name}", _first_days(raw, 3))
+
+    def run(root, **how):
+        return [
+            lambda: stx.ingest_transactions(spark, landing["txn_raw"], responses, f"{root}/t", f"{root}/_ck", 1, **how),
+            lambda: sclicks.ingest_clicks(spark, landing["click_raw"], f"{root}/c", f"{root}/q", f"{root}/_ck", **how),
+        ]
+
+    def result(root):
+        stored = stx.stored_transactions(spark, f"{root}/t"), sclicks.stored_clicks(spark, f"{root}/c")
+        return [_rows(x) for x in (*stored, stx.usd_by_currency(spark, f"{root}/t"), spark.read.parquet(f"{root}/q"))]
+
+    for job in run(f"{scratch}/whole"):
+        job()
+    for module in (stx, sclicks):
+        def stopping(session, root, batch_id, outputs, audit=None, publish=module.publish):
+            if committed or batch_id != 1:
+                publish(session, root, batch_id, outputs)
+            if batch_id == 1:
+                if not committed:
+                    publish(session, root, batch_id, outputs, _stop)
+                _stop(batch_id)
+
+        monkeypatch.setattr(module, "publish", stopping)
+    for job in run(f"{scratch}/stopped"):
+        with pytest.raises(StreamingQueryException):
+            job()
+    assert result(f"{scratch}/stopped")[:2] != result(f"{scratch}/whole")[:2]
+    monkeypatch.undo()
+    for job in run(f"{scratch}/stopped"):
+        job()
+    assert result(f"{scratch}/stopped") == result(f"{scratch}/whole")
+
+
 def test_transaction_stream_uses_each_days_snapshot(spark, small_dir, scratch):
     raw = tables.txn_raw(spark, small_dir)
     days = _first_days(raw, 5)
