@@ -21,14 +21,14 @@ from ledgerline.session import bounded_broadcast
 COMMIT = "batch_id bigint, attempt string"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Rows stored at ``path``, none if nothing was stored yet."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """Rows stored at ``path``; None if nothing was stored yet."""
     try:
         return spark.read.schema(schema).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return None
 
 
 def publish(
@@ -40,7 +40,8 @@ def publish(
     ``audit`` is called with the batch's number once everything is written. If it raises, the batch
     stays invisible and the stream stops.
     """
-    if not _read(spark, f"{root}/commits/{batch_id}", COMMIT).isEmpty():
+    committed = _stored(spark, f"{root}/commits/{batch_id}", COMMIT)
+    if committed is not None and not committed.isEmpty():
         for rows, _ in outputs.values():  # a stream that keeps state must still run through the batch
             rows.write.format("noop").mode("overwrite").save()
         return
@@ -49,13 +50,16 @@ def publish(
         rows.write.partitionBy(*partitions).parquet(f"{root}/{name}/attempt={attempt}")
     if audit is not None:
         audit(batch_id)
-    spark.createDataFrame([(batch_id, attempt)], COMMIT).coalesce(1).write.mode("append").parquet(f"{root}/commits/{batch_id}")
+    commit = spark.range(batch_id, batch_id + 1, numPartitions=1).select(F.col("id").alias("batch_id"), F.lit(attempt).alias("attempt"))
+    commit.write.mode("append").parquet(f"{root}/commits/{batch_id}")
 
 
 def published(spark: SparkSession, root: str, name: str, schema: str, commits: DataFrame | None = None) -> DataFrame:
     """Rows of one dataset from all committed batches, or from those in ``commits``, with their ``attempt``."""
-    commits = _read(spark, f"{root}/commits/*", COMMIT) if commits is None else commits
-    rows = _read(spark, f"{root}/{name}", f"{schema}, attempt string")
+    commits = _stored(spark, f"{root}/commits/*", COMMIT) if commits is None else commits
+    rows = _stored(spark, f"{root}/{name}", f"{schema}, attempt string")
+    if commits is None or rows is None:
+        return spark.createDataFrame([], f"{schema}, attempt string")
     return rows.join(bounded_broadcast(commits.select("attempt")), "attempt", "left_semi")
 
 

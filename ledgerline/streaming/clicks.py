@@ -34,8 +34,9 @@ def ingest_clicks(
     stream stopped. ``audit`` may stop a batch before it becomes visible (see ``batches.publish``).
     """
     use_disk_backed_state(spark)
-    raw = landed_stream(spark, landing_glob, schemas.CLICK_RAW)
-    parsed = raw.withColumn("parsed_time", parse_utc("click_time"))
+    # Copies are found in landing order, so the store takes a file at a time; bad rows need no order.
+    raw, unordered = (landed_stream(spark, landing_glob, schemas.CLICK_RAW, files) for files in (1, 1000))
+    parsed = unordered.withColumn("parsed_time", parse_utc("click_time"))
     bad = parsed.where(F.col("click_time").isNotNull() & F.col("parsed_time").isNull()).select(
         "src_file", "src_line", "ingest_date", F.col("click_time").alias("raw_time"),
         F.lit("unparseable_time").alias("reason"),
