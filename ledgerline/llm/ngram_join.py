@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from ledgerline.llm.arrays import mix, shingles, text_bytes, word_hashes
 from ledgerline.llm.overlap import linked_groups, signatures
 from ledgerline.operators.graph import connected_components
+from ledgerline.operators.semijoin import with_keys
 from ledgerline.session import checkpointed
 
 # n-grams that one search task holds, about 4 MB of hashes.
@@ -139,8 +140,9 @@ def linked_documents(
 
 
 def _with_text(placed: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add the texts of a small share of all documents: only its ids are hashed, no text is sorted."""
-    return texts.join(placed.hint("shuffle_hash"), F.col("id") == F.col("node")).drop("node")
+    """Add the texts of a small share of all documents: only these texts are shuffled, and none is sorted."""
+    wanted = with_keys(texts, "id", placed.select(F.col("node").alias("id")))
+    return wanted.join(placed.hint("shuffle_hash"), F.col("id") == F.col("node")).drop("node")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
