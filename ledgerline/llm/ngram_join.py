@@ -29,12 +29,14 @@ from ledgerline.session import checkpointed
 
 # n-grams that one search task holds, about 4 MB of hashes.
 SLICE_NGRAMS = 500_000
+TEXTS = 500  # texts that are hashed at once
 
 
 def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
-    hashes, first = word_hashes(*text_bytes(texts))
-    for a, b in zip(first[:-1], first[1:]):
-        yield shingles(hashes[a:b], words)
+    for at in range(0, len(texts), TEXTS):
+        hashes, first = word_hashes(*text_bytes(texts.slice(at, TEXTS)))
+        for a, b in zip(first[:-1], first[1:]):
+            yield shingles(hashes[a:b], words)
 
 
 def _digest(elements: np.ndarray) -> bytes:
