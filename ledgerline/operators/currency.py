@@ -12,17 +12,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import bounded_broadcast
+# Codes that a rate table may hold; real ones have under 200.
+MOST_CODES = 10_000
 
 
-def _validated(rates: DataFrame) -> DataFrame:
-    """One positive, finite rate per code; anything else would multiply or falsify amounts."""
-    usable = F.coalesce((F.col("rate") > 0) & (F.col("rate") < float("inf")), F.lit(False))
-    codes = rates.groupBy("currency").agg(F.max("rate").alias("_rate"), F.count(F.lit(1)).alias("n"), F.min(usable).alias("usable"))
-    bad = codes.where("n > 1 OR NOT usable").select("currency").first()
-    if bad:
-        raise ValueError(f"currency {bad[0]!r} needs exactly one positive rate")
-    return rates.select("currency", F.col("rate").alias("_rate"))
+def _validated(rates: DataFrame) -> DataFrame | None:
+    """The rate table as local rows, so that whatever it comes from is read once; None if it is empty.
+
+    One positive, finite rate per code; anything else would multiply or falsify amounts."""
+    rows = rates.select("currency", F.col("rate").cast("double")).limit(MOST_CODES + 1).collect()
+    if len(rows) > MOST_CODES:
+        raise ValueError(f"a rate table of more than {MOST_CODES} codes")
+    seen: set[str] = set()
+    for code, rate in rows:
+        if code in seen or rate is None or not 0 < rate < float("inf"):
+            raise ValueError(f"currency {code!r} needs exactly one positive rate")
+        seen.add(code)
+    return rates.sparkSession.createDataFrame([tuple(r) for r in rows], "currency string, _rate double") if rows else None
 
 
 def convert_to_usd(df: DataFrame, rates: DataFrame, keep_rate: bool = False, on_unknown: str = "dollar") -> DataFrame:
@@ -30,10 +36,14 @@ def convert_to_usd(df: DataFrame, rates: DataFrame, keep_rate: bool = False, on_
     ``amount`` and ``currency`` are returned unchanged. Input column order is kept.
 
     ``on_unknown`` says what an amount in a currency without a rate becomes: ``dollar`` takes it at
-    rate 1, ``null`` gives null, ``raise`` is an error (checked with one small job)."""
+    rate 1, ``null`` gives null, ``raise`` is an error (checked with one small job). Without any rates,
+    ``dollar`` gives null too: no amount is known to be in dollars then."""
     if "amount" not in df.columns or "currency" not in df.columns:
         return df
-    lookup = bounded_broadcast(_validated(rates))
+    known = _validated(rates)
+    if known is None and on_unknown == "dollar":
+        on_unknown = "null"
+    lookup = F.broadcast(df.sparkSession.createDataFrame([], "currency string, _rate double") if known is None else known)
     joined = df.join(lookup, df["currency"] == lookup["currency"], "left").drop(lookup["currency"])
     if on_unknown == "raise":
         unknown = joined.where(F.col("_rate").isNull() & F.col("amount").isNotNull()).select(df["currency"]).first()

@@ -2,6 +2,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from ledgerline.operators.currency import convert_to_usd
 from ledgerline import schemas
 from ledgerline.sources import rates as rate_src
 from ledgerline.sources.jobs import rate_day_change, rate_history
@@ -67,3 +68,9 @@ def test_rate_history_and_change(spark):
     change = {(r["currency"], r["rate_date"]): r["pct_change"] for r in rate_day_change(hist).collect()}
     assert change[("EUR", dt.date(2026, 6, 1))] is None
     assert abs(change[("EUR", dt.date(2026, 6, 2))] - 12.5) < 1e-9
+
+
+def test_no_rates_give_no_dollars(spark):
+    amounts = spark.createDataFrame([(3524.34, "JPY"), (1.0, None)], "amount double, currency string")
+    none = spark.createDataFrame([], "currency string, rate double")
+    assert [r.amount_in_usd for r in convert_to_usd(amounts, none).collect()] == [None, None]
