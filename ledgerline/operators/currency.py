@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 MOST_CODES = 10_000
 
 
-def _validated(rates: DataFrame) -> DataFrame | None:
+def checked_rates(rates: DataFrame) -> DataFrame | None:
     """The rate table as local rows, so that whatever it comes from is read once; None if it is empty.
 
     One positive, finite rate per code; anything else would multiply or falsify amounts."""
@@ -40,7 +40,7 @@ def convert_to_usd(df: DataFrame, rates: DataFrame, keep_rate: bool = False, on_
     ``dollar`` gives null too: no amount is known to be in dollars then."""
     if "amount" not in df.columns or "currency" not in df.columns:
         return df
-    known = _validated(rates)
+    known = checked_rates(rates)
     if known is None and on_unknown == "dollar":
         on_unknown = "null"
     lookup = F.broadcast(df.sparkSession.createDataFrame([], "currency string, _rate double") if known is None else known)
