@@ -115,10 +115,12 @@ def _dealt(learns: Learns, frequent: np.ndarray, buckets: int):
                     at = rare[cuts[b] : cuts[b + 1]]
                     words, times = np.unique(tokens[at], return_counts=True)
                     before = history[at]
+                    # Only documents that hold one of these words travel: else each would go to every bucket.
+                    held, doc = np.unique(docs[at], return_inverse=True)
                     # A text ends with a frequent token, so each rarer word has a next one.
                     parts = (
                         words, times.astype(np.uint32), before.astype(np.uint16), tokens[at[before == n] - 1],
-                        code[at + 1].astype(np.uint16), docs[at].astype(np.uint32), ids, learn,
+                        code[at + 1].astype(np.uint16), doc.astype(np.uint32), ids[held], learn[held],
                     )
                     rows.append((int(b), *(x.tobytes() for x in parts)))
                 columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(9)]
@@ -198,20 +200,23 @@ def _counted(totals: np.ndarray, buckets: int):
     in and the documents that need their backoff weight, by the history's bucket.
     """
 
-    def run(table: pa.Table) -> pa.Table:
-        blocks = table.select(list(_DEALT)).to_pylist()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kinds = dict(zip(_DEALT, (np.uint64, np.uint32, np.uint16, np.uint64, np.uint16, np.uint32, np.int64, bool)))
+        parts: dict[str, list[np.ndarray]] = {name: [] for name in _DEALT}
+        for batch in batches:  # copied one batch at a time, so that none of them stays in memory
+            for name, kind in kinds.items():
+                parts[name] += [np.frombuffer(x.as_buffer(), kind).copy() for x in batch.column(name)]
 
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(b[name], kind) for b in blocks])
+        def joined(name: str) -> np.ndarray:
+            return np.concatenate(parts.pop(name))
 
-        ids = [np.frombuffer(b["ids"], np.int64) for b in blocks]
+        ids = parts.pop("ids")
         first = np.concatenate([[0], np.cumsum([len(i) for i in ids])])
-        doc = np.concatenate([np.frombuffer(b["docs"], np.uint32) + f for b, f in zip(blocks, first)]).astype(np.int64)
-        words, before, after = np.repeat(joined("words", np.uint64), joined("times", np.uint32)), joined("before", np.uint16), joined("after", np.uint16)
-        hashes, learn = np.zeros(len(words), np.uint64), joined("learn", bool)
-        hashes[before == len(totals)] = joined("hashes", np.uint64)
+        doc = np.concatenate([d + f for d, f in zip(parts.pop("docs"), first)]).astype(np.int64)
+        words, before, after = np.repeat(joined("words"), joined("times")), joined("before"), joined("after")
+        hashes, learn = np.zeros(len(words), np.uint64), joined("learn")
+        hashes[before == len(totals)] = joined("hashes")
         every = np.concatenate(ids)
-        del blocks
         stats, sums, lists = 0, 0, []
         for i in range(_TURNS):  # a share of the words at a time bounds the memory
             at = np.flatnonzero(words % np.uint64(_TURNS) == i)
@@ -240,10 +245,11 @@ def _counted(totals: np.ndarray, buckets: int):
         for b in np.flatnonzero(np.diff(cuts) + np.diff(ask)):
             here, there = slice(cuts[b], cuts[b + 1]), slice(ask[b], ask[b + 1])
             names, times = np.unique(followed[here], return_counts=True)
-            packed = (zlib.compress(x.tobytes(), 1) for x in (times, n_pair[here], n_word[here]))
-            rows.append({"bucket": int(b), **dict(zip(_ASKED, (names.tobytes(), *packed, wanted[there].tobytes(), asker[there].tobytes())))})
+            packed = (zlib.compress(x.tobytes(), 1) for x in (times, n_pair[here], n_word[here], wanted[there], asker[there]))
+            rows.append({"bucket": int(b), **dict(zip(_ASKED, (names.tobytes(), *packed)))})
         kinds = [("h", pa.int32()), ("stats", pa.list_(pa.float64())), *((c, pa.binary()) for c in ("ids", "sums", "new_docs", "new_histories")), ("bucket", pa.int64()), *((c, pa.binary()) for c in _ASKED)]
-        return pa.Table.from_pylist(rows, pa.schema(kinds))
+        for i in range(0, len(rows), 1000):
+            yield pa.RecordBatch.from_pylist(rows[i : i + 1000], pa.schema(kinds))
 
     return run
 
@@ -343,8 +349,8 @@ def _backed_off(model: KatzModel):
 
     def run(table: pa.Table) -> pa.Table:
         blocks = table.select(list(_ASKED)).to_pylist()
-        asked, of = np.unique(np.concatenate([np.frombuffer(b["asked"], np.uint64) for b in blocks]), return_inverse=True)
-        ids, doc = np.unique(np.concatenate([np.frombuffer(b["askers"], np.int64) for b in blocks]), return_inverse=True)
+        asked, of = np.unique(np.concatenate([np.frombuffer(zlib.decompress(b["asked"]), np.uint64) for b in blocks]), return_inverse=True)
+        ids, doc = np.unique(np.concatenate([np.frombuffer(zlib.decompress(b["askers"]), np.int64) for b in blocks]), return_inverse=True)
         left, rest = np.ones(len(asked)), np.ones(len(asked))
         for b in blocks if len(asked) else []:
             times, pairs, counts = (np.frombuffer(zlib.decompress(b[k]), t) for k, t in (("times", np.int64), ("pairs", np.uint8), ("counts", np.int64)))
