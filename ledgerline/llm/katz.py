@@ -29,7 +29,7 @@ from ledgerline.session import checkpointed
 
 FREQUENT = 1e-3  # share of all tokens
 DISCOUNTED = 5  # counts up to this one are discounted
-BUCKET_TOKENS = 4_000_000  # occurrences of rarer words that one task counts
+BUCKET_TOKENS = 1_000_000  # occurrences of rarer words that one task counts
 _END = np.uint64(1)
 _BLOCK = 3_000_000  # bytes of text that are encoded at once
 
@@ -40,6 +40,16 @@ _ASKED = ("followed", "times", "pairs", "counts", "asked", "askers")
 Learns = Callable[[int], bool]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed values, first bytes first: the high bytes of small numbers are alike."""
+    return zlib.compress(np.ascontiguousarray(values).view(np.uint8).reshape(len(values), values.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(zlib.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
 def _tokens(batch: pa.RecordBatch, learns: Learns) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """Ids, flags of the documents to learn from, tokens and each token's document, block by block."""
     ids = batch.column(0).to_numpy()
@@ -122,7 +132,8 @@ def _dealt(learns: Learns, frequent: np.ndarray, buckets: int):
                         words, times.astype(np.uint32), before.astype(np.uint16), tokens[at[before == n] - 1],
                         code[at + 1].astype(np.uint16), doc.astype(np.uint32), ids[held], learn[held],
                     )
-                    rows.append((int(b), *(x.tobytes() for x in parts)))
+                    # Hashes in text order are as good as random, so packing them gains nothing.
+                    rows.append((int(b), *(x.tobytes() if name == "hashes" else _packed(x) for name, x in zip(_DEALT, parts))))
                 columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(9)]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", *_DEALT])
 
@@ -205,7 +216,8 @@ def _counted(totals: np.ndarray, buckets: int):
         parts: dict[str, list[np.ndarray]] = {name: [] for name in _DEALT}
         for batch in batches:  # copied one batch at a time, so that none of them stays in memory
             for name, kind in kinds.items():
-                parts[name] += [np.frombuffer(x.as_buffer(), kind).copy() for x in batch.column(name)]
+                read = np.frombuffer if name == "hashes" else _unpacked
+                parts[name] += [read(x.as_py(), kind) for x in batch.column(name)]
 
         def joined(name: str) -> np.ndarray:
             return np.concatenate(parts.pop(name))
@@ -235,7 +247,7 @@ def _counted(totals: np.ndarray, buckets: int):
         for i, a, b, c, d in zip(ids, first, first[1:], cuts, cuts[1:]):
             rows.append({
                 "ids": i.tobytes(), "sums": zlib.compress(sums[a:b].T.tobytes(), 1),
-                "new_docs": (new_doc[c:d] - a).astype(np.uint32).tobytes(), "new_histories": new_history[c:d].tobytes(),
+                "new_docs": _packed((new_doc[c:d] - a).astype(np.uint32)), "new_histories": _packed(new_history[c:d]),
             })
         order = np.argsort(followed)
         followed, n_pair, n_word = followed[order], np.minimum(n_pair[order], DISCOUNTED + 1).astype(np.uint8), n_word[order]
@@ -245,8 +257,8 @@ def _counted(totals: np.ndarray, buckets: int):
         for b in np.flatnonzero(np.diff(cuts) + np.diff(ask)):
             here, there = slice(cuts[b], cuts[b + 1]), slice(ask[b], ask[b + 1])
             names, times = np.unique(followed[here], return_counts=True)
-            packed = (zlib.compress(x.tobytes(), 1) for x in (times, n_pair[here], n_word[here], wanted[there], asker[there]))
-            rows.append({"bucket": int(b), **dict(zip(_ASKED, (names.tobytes(), *packed)))})
+            packed = (_packed(x) for x in (names, times, n_pair[here], n_word[here], wanted[there], asker[there]))
+            rows.append({"bucket": int(b), **dict(zip(_ASKED, packed))})
         kinds = [("h", pa.int32()), ("stats", pa.list_(pa.float64())), *((c, pa.binary()) for c in ("ids", "sums", "new_docs", "new_histories")), ("bucket", pa.int64()), *((c, pa.binary()) for c in _ASKED)]
         for i in range(0, len(rows), 1000):
             yield pa.RecordBatch.from_pylist(rows[i : i + 1000], pa.schema(kinds))
@@ -335,7 +347,7 @@ def _rare_part(model: KatzModel):
             for row in batch.to_pylist():
                 ids = np.frombuffer(row["ids"], np.int64)
                 sums = np.frombuffer(zlib.decompress(row["sums"])).reshape(-1, len(ids))
-                doc, history = np.frombuffer(row["new_docs"], np.uint32), np.frombuffer(row["new_histories"], np.uint16)
+                doc, history = _unpacked(row["new_docs"], np.uint32), _unpacked(row["new_histories"], np.uint16)
                 score = sums[1] + weights @ sums[3:] + np.bincount(doc, new_word[history], len(ids))
                 yield _part(ids, 0, np.zeros(len(ids), np.int64), sums[2].astype(np.int64), sums[0], score)
 
@@ -349,12 +361,12 @@ def _backed_off(model: KatzModel):
 
     def run(table: pa.Table) -> pa.Table:
         blocks = table.select(list(_ASKED)).to_pylist()
-        asked, of = np.unique(np.concatenate([np.frombuffer(zlib.decompress(b["asked"]), np.uint64) for b in blocks]), return_inverse=True)
-        ids, doc = np.unique(np.concatenate([np.frombuffer(zlib.decompress(b["askers"]), np.int64) for b in blocks]), return_inverse=True)
+        asked, of = np.unique(np.concatenate([_unpacked(b["asked"], np.uint64) for b in blocks]), return_inverse=True)
+        ids, doc = np.unique(np.concatenate([_unpacked(b["askers"], np.int64) for b in blocks]), return_inverse=True)
         left, rest = np.ones(len(asked)), np.ones(len(asked))
         for b in blocks if len(asked) else []:
-            times, pairs, counts = (np.frombuffer(zlib.decompress(b[k]), t) for k, t in (("times", np.int64), ("pairs", np.uint8), ("counts", np.int64)))
-            names = np.frombuffer(b["followed"], np.uint64)
+            times, pairs, counts = (_unpacked(b[k], t) for k, t in (("times", np.int64), ("pairs", np.uint8), ("counts", np.int64)))
+            names = _unpacked(b["followed"], np.uint64)
             at = np.minimum(np.searchsorted(asked, names), len(asked) - 1)
             here, at = np.repeat(asked[at] == names, times), np.repeat(at, times)
             at, pairs, counts = at[here], pairs[here], counts[here]
