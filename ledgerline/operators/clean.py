@@ -15,6 +15,10 @@ from ledgerline.functions.timeparse import parse_utc
 TXN_VERSION = ["txn_id", "user_id", "amount", "currency", "txn_time"]
 CLICK_VERSION = ["user_id", "session_id", "page_url", "click_time", "device", "location"]
 
+# Spreadsheet days (1900 system): 1970-01-01, then the first day after the 29 February 1900 that
+# the system counts though it never existed, and the day after 9999-12-31.
+SERIAL_OF_1970, FIRST_SERIAL, END_SERIAL = 25_569, 61, 2_958_466
+
 
 def filter_once(df: DataFrame, keep) -> DataFrame:
     """Rows of ``df`` for which ``keep(row)`` holds, where ``row`` is the row as a struct.
@@ -51,6 +55,10 @@ def with_parsed_time(df: DataFrame, column: str, parsed: str = "parsed_time") ->
 
 
 def _instant(column: str, fmt: str | None, numeric: str | None) -> Column:
+    if numeric == "excel":
+        serial = F.col(column).try_cast("double")
+        millis = F.round((serial - SERIAL_OF_1970) * 86_400_000).cast("long")
+        return F.when((serial >= FIRST_SERIAL) & (serial < END_SERIAL), F.timestamp_millis(millis))
     if numeric:
         per_second = {"s": 1, "ms": 1_000, "us": 1_000_000, "ns": 1_000_000_000}[numeric]
         value = F.col(column).try_cast("decimal(38,9)")
@@ -66,7 +74,9 @@ def to_utc(
     one small aggregate) or becomes null with ``on_error="null"``.
 
     ``fmt`` names a Spark datetime pattern for text in another format, read in the session's time
-    zone (UTC in all jobs). ``numeric`` reads numbers since 1970 in ``s``, ``ms``, ``us`` or ``ns``."""
+    zone (UTC in all jobs). ``numeric`` reads numbers since 1970 in ``s``, ``ms``, ``us`` or ``ns``,
+    or with ``excel`` a spreadsheet's day numbers, to the millisecond. Numbers below 61 (times without
+    a date, and January and February 1900) are unparseable."""
     col = column or ("txn_time" if "txn_time" in df.columns else "click_time" if "click_time" in df.columns else None)
     if col is None or col not in df.columns:
         raise ValueError("no time column: expected txn_time or click_time")

@@ -4,15 +4,18 @@ Each load is one Spark plan per dataset: scan (pruned, filtered by day when a da
 parse times, drop quarantined rows, deduplicate (one hash shuffle on the row key, pre-aggregated
 per task), convert currency by broadcast lookup, and write with dynamic partition overwrite.
 Stage counts come from ``DataFrame.observe`` on that same plan, so the run log costs no extra
-pass over the data.
+pass over the data. Every load appends them to the store's load log, also one that fails.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +34,7 @@ log = logging.getLogger("ledgerline.etl")
 
 STAGES = ["read", "quarantined", "deduplicated", "written"]
 RUN_LOG_SCHEMA = "dataset string, stage string, status string, n_rows bigint"
+LOAD_LOG_SCHEMA = RUN_LOG_SCHEMA + ", ingest_date date, started_at timestamp, message string"
 
 
 @dataclass
@@ -44,9 +48,7 @@ class LoadResult:
     def rows(self):
         out = []
         for stage in STAGES:
-            status = "ok"
-            if stage == "written" and self.status != "ok":
-                status = self.status
+            status = self.status if stage == "written" or stage not in self.counts else "ok"
             out.append((self.dataset, stage, status, int(self.counts.get(stage, 0))))
         return out
 
@@ -54,11 +56,37 @@ class LoadResult:
 def _observed(obs: Observation, key: str) -> int:
     try:
         value = obs.get.get(key)
-    except Exception:  # an observation on an empty input may never report
+    except Py4JJavaError:  # a plan found to be empty reports a row without columns, which has no Python form
         return 0
     return int(value or 0)
 
 
+@contextmanager
+def _recorded(spark: SparkSession, result: LoadResult, store_root: str, day: dt.date | None) -> Iterator[None]:
+    """Append the load's stage counts to the load log when it ends; an error is recorded and raised again."""
+    started = dt.datetime.now(dt.timezone.utc)
+    try:
+        yield
+    except Exception as e:
+        result.status, result.message = "failed", f"{type(e).__name__}: {e}"
+        log.error("%s not loaded: %s", result.dataset, result.message)
+        raise
+    finally:
+        rows = [(*row, day, started, result.message) for row in result.rows()]
+        spark.createDataFrame(rows, LOAD_LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
+            store.dataset_path(store_root, "load_log")
+        )
+
+
+def load_log(spark: SparkSession, store_root: str) -> DataFrame:
+    """Stage counts of every load into the store, one row per load and stage.
+
+    ``ingest_date`` is null for a load of all days. A stage that a failed load did not reach has status
+    ``failed`` and 0 rows; ``message`` holds the error.
+    """
+    return store.read_or_empty(spark, store.dataset_path(store_root, "load_log"), LOAD_LOG_SCHEMA)
+
+
 def converted_transactions(txn_raw: DataFrame, rates: DataFrame) -> DataFrame:
     """Cleaned transactions with amount_in_usd, in the stored column order."""
     return convert_to_usd(clean_transactions(txn_raw), rates).select(*schemas.CLEAN_TXN_COLUMNS)
@@ -101,8 +129,15 @@ def load_transactions(
     ``rates`` is the snapshot's rate table; None means no usable snapshot, so nothing is written
     and the load is reported as failed.
     """
-    path = store.dataset_path(store_root, "transactions")
-    result = LoadResult("transactions", path)
+    result = LoadResult("transactions", store.dataset_path(store_root, "transactions"))
+    with _recorded(txn_raw.sparkSession, result, store_root, day):
+        _store_transactions(result, txn_raw, rates, store_root, day)
+    return result
+
+
+def _store_transactions(
+    result: LoadResult, txn_raw: DataFrame, rates: DataFrame | None, store_root: str, day: dt.date | None,
+) -> None:
     raw = _day_filter(txn_raw, day)
     bad = F.col("txn_time").isNotNull() & parse_utc("txn_time").isNull()
     read_obs, dedup_obs, written_obs = Observation("read"), Observation("dedup"), Observation("written")
@@ -117,10 +152,10 @@ def load_transactions(
                          "deduplicated": int(row["n"]), "written": 0}
         result.status, result.message = "failed", "no accepted rate snapshot"
         log.warning("transactions not loaded: %s", result.message)
-        return result
+        return
     out = convert_to_usd(cleaned, rates).select(*schemas.CLEAN_TXN_COLUMNS)
     out = out.observe(written_obs, F.count(F.lit(1)).alias("n"))
-    store.write_days(out, path)
+    store.write_days(out, result.path)
     store.write_days(
         quarantined(raw, "transactions", "txn_time").drop("dataset"),
         store.dataset_path(store_root, "quarantine/transactions"),
@@ -129,18 +164,22 @@ def load_transactions(
         "read": _observed(read_obs, "n"), "quarantined": _observed(read_obs, "q"),
         "deduplicated": _observed(dedup_obs, "n"), "written": _observed(written_obs, "n"),
     }
-    if day is not None and result.counts["written"] == 0:
-        store.empty_days(out, path, [day])
+    if day is not None and result.counts["written"] == 0 and usable_transactions(raw).isEmpty():
+        store.empty_days(out, result.path, [day])
     if day is not None:
         _empty_quarantine(raw, "transactions", "txn_time", store_root, day)
     log.info("transactions loaded: %s", result.counts)
-    return result
 
 
 def load_clickstream(click_raw: DataFrame, store_root: str, day: dt.date | None = None) -> LoadResult:
     """Load clicks (all days, or one ``day``) into ``<store_root>/clickstream``."""
-    path = store.dataset_path(store_root, "clickstream")
-    result = LoadResult("clickstream", path)
+    result = LoadResult("clickstream", store.dataset_path(store_root, "clickstream"))
+    with _recorded(click_raw.sparkSession, result, store_root, day):
+        _store_clickstream(result, click_raw, store_root, day)
+    return result
+
+
+def _store_clickstream(result: LoadResult, click_raw: DataFrame, store_root: str, day: dt.date | None) -> None:
     raw = _day_filter(click_raw, day)
     bad = F.col("click_time").isNotNull() & parse_utc("click_time").isNull()
     read_obs, dedup_obs = Observation("read"), Observation("dedup")
@@ -149,7 +188,7 @@ def load_clickstream(click_raw: DataFrame, store_root: str, day: dt.date | None
         usable_clicks(raw_o), schemas.CLEAN_CLICK_COLUMNS, "ingest_date", raw.select("ingest_date")
     ).select(*schemas.CLEAN_CLICK_COLUMNS)
     out = out.observe(dedup_obs, F.count(F.lit(1)).alias("n"))
-    store.write_days(out, path)
+    store.write_days(out, result.path)
     store.write_days(
         quarantined(raw, "clickstream", "click_time").drop("dataset"),
         store.dataset_path(store_root, "quarantine/clickstream"),
@@ -157,12 +196,11 @@ def load_clickstream(click_raw: DataFrame, store_root: str, day: dt.date | None
     n = _observed(dedup_obs, "n")
     result.counts = {"read": _observed(read_obs, "n"), "quarantined": _observed(read_obs, "q"),
                      "deduplicated": n, "written": n}
-    if day is not None and n == 0:
-        store.empty_days(out, path, [day])
+    if day is not None and n == 0 and usable_clicks(raw).isEmpty():
+        store.empty_days(out, result.path, [day])
     if day is not None:
         _empty_quarantine(raw, "clickstream", "click_time", store_root, day)
     log.info("clickstream loaded: %s", result.counts)
-    return result
 
 
 def snapshot_rates(responses: DataFrame, snapshot_id: str | None) -> DataFrame | None:

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.operators.clean import to_utc
 from ledgerline.operators.currency import convert_to_usd
@@ -66,6 +67,38 @@ def test_times_in_other_formats(spark):
     assert to_utc(df, on_error="null").first().txn_time is None
 
 
+def test_spreadsheet_times(spark):
+    cells = [("25569",), ("46235.5986689815",), ("61",), ("0.5",), ("1e300",), ("NaN",), ("n/a",), (None,)]
+    got = to_utc(spark.createDataFrame(cells, "t string"), "t", on_error="null", numeric="excel").collect()
+    assert [r.t for r in got] == [
+        dt.datetime(1970, 1, 1), dt.datetime(2026, 8, 1, 14, 22, 5), dt.datetime(1900, 3, 1), None, None, None, None, None,
+    ]
+
+
+def test_failed_load_is_in_the_load_log(spark, scratch):
+    known = spark.createDataFrame([("EUR", 2.0)], "currency string, rate double")
+    txn = spark.createDataFrame([("a", 1, 1.0, "EUR", "2026-07-04 10:00:00", DAY, "f", 2)], TXN)
+    etl.load_transactions(txn, known, scratch, DAY)
+    broken = txn.withColumn("amount", F.raise_error(F.lit("disk on fire")).cast("double"))
+    with pytest.raises(Exception, match="disk on fire"):
+        etl.load_transactions(broken, known, scratch, DAY)
+    log = etl.load_log(spark, scratch).orderBy("started_at").collect()
+    assert {(r.stage, r.status, r.n_rows, r.message) for r in log[:4]} == {
+        ("read", "ok", 1, ""), ("quarantined", "ok", 0, ""), ("deduplicated", "ok", 1, ""), ("written", "ok", 1, ""),
+    }
+    assert {(r.stage, r.status, r.n_rows, r.ingest_date) for r in log[4:]} == {(s, "failed", 0, DAY) for s in etl.STAGES}
+    assert all("disk on fire" in r.message for r in log[4:])
+    assert store.stored(spark, scratch, "transactions").count() == 1
+
+
+def test_a_missing_count_empties_no_day(spark, scratch, monkeypatch):
+    known = spark.createDataFrame([("EUR", 2.0)], "currency string, rate double")
+    txn = spark.createDataFrame([("a", 1, 1.0, "EUR", "2026-07-04 10:00:00", DAY, "f", 2)], TXN)
+    monkeypatch.setattr(etl, "_observed", lambda obs, key: 0)
+    etl.load_transactions(txn, known, scratch, DAY)
+    assert store.stored(spark, scratch, "transactions").count() == 1
+
+
 def test_csv_files_with_other_headers_are_refused(spark, scratch):
     for name, text in (("a", "txn_id,currency\nT1,JPY\n"), ("b", "currency,txn_id\nJPY,T2\n")):
         with open(f"{scratch}/{name}.csv", "w") as f:
