@@ -8,21 +8,12 @@ rank inside its group, and the target ranks ``ceil(q * n)`` are picked with an e
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.session import bounded_broadcast, checkpointed
 
 
-def _eq(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def exact_percentiles(df: DataFrame, group: str, value: str, qs: dict[str, float]) -> DataFrame:
     """One row per group: n_<value count> as ``n`` and one column per name in ``qs`` holding the
     smallest value v with at least ceil(q * n) values <= v."""
