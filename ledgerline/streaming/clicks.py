@@ -24,24 +24,29 @@ CLICK_STORE_SCHEMA = "user_id bigint, session_id string, page_url string, click_
 
 def ingest_clicks(
     spark: SparkSession, landing_glob: str, root: str, quarantine_path: str, checkpoint_root: str,
-    lateness: str = LATENESS, audit: Callable[[int], None] | None = None,
+    lateness: str = LATENESS, audit: Callable[[int], None] | None = None, files_per_trigger: int = 1,
 ) -> None:
     """Stream landed click rows into the click store under ``root``, partitioned by ingest_date.
 
-    Copies are dropped across days by a streaming deduplication keyed by the cleaned row,
-    whose state is kept for ``lateness`` of event time; rows with unparseable times go to the
-    quarantine sink. A restart from the same checkpoint neither loses nor repeats rows, wherever the
+    Copies are dropped across days by streaming state keyed by the cleaned row, which is kept for
+    ``lateness`` of event time; rows with unparseable times go to the quarantine sink. A click gets the
+    earliest ingest_date of the batch that brings it first, so a batch may carry several landing days.
+    A restart from the same checkpoint neither loses nor repeats rows, wherever the
     stream stopped. ``audit`` may stop a batch before it becomes visible (see ``batches.publish``).
     """
     use_disk_backed_state(spark)
-    # Copies are found in landing order, so the store takes a file at a time; bad rows need no order.
-    raw, unordered = (landed_stream(spark, landing_glob, schemas.CLICK_RAW, files) for files in (1, 1000))
+    # Copies are found in landing order, batch by batch; bad rows need no order.
+    raw, unordered = (landed_stream(spark, landing_glob, schemas.CLICK_RAW, files) for files in (files_per_trigger, 1000))
     parsed = unordered.withColumn("parsed_time", parse_utc("click_time"))
     bad = parsed.where(F.col("click_time").isNotNull() & F.col("parsed_time").isNull()).select(
         "src_file", "src_line", "ingest_date", F.col("click_time").alias("raw_time"),
         F.lit("unparseable_time").alias("reason"),
     )
-    deduped = usable_clicks(raw).withWatermark("click_time", lateness).dropDuplicates(CLICK_VERSION)
+    # The current time is the same throughout a batch, also when the batch is repeated.
+    seen = usable_clicks(raw).withWatermark("click_time", lateness).withColumn("seen", F.current_timestamp())
+    deduped = seen.groupBy(*CLICK_VERSION).agg(
+        F.min("ingest_date").alias("ingest_date"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
+    ).where("first_seen = last_seen").drop("first_seen", "last_seen")
 
     def store(batch: DataFrame, batch_id: int) -> None:
         publish(batch.sparkSession, root, batch_id, {"clickstream": (batch, ["ingest_date"])}, audit)
@@ -49,7 +54,7 @@ def ingest_clicks(
     q1 = (bad.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", f"{checkpoint_root}/click_quarantine")
           .trigger(availableNow=True).start())
-    q2 = (deduped.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint_root}/click_store")
+    q2 = (deduped.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{checkpoint_root}/click_store")
           .trigger(availableNow=True).start())
     run_until_caught_up(q1)
     run_until_caught_up(q2)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from ledgerline import schemas
 from ledgerline.operators.asof import asof_snapshot_by_day
 from ledgerline.operators.clean import clean_clicks_first_arrival, clean_transactions
 from ledgerline.operators.sessions import sessionize
@@ -56,6 +57,24 @@ def test_click_streams_match_batch(spark, small_dir, scratch):
     assert _rows(windows) == _rows(visits)
 
 
+def test_click_batches_of_several_days(spark, scratch):
+    # Made-up clicks: one arrives on four days, one on the last two. Within a batch, later days land first.
+    def row(url, day):
+        values = {"user_id": 1, "session_id": "s", "page_url": url, "click_time": "2026-06-01 10:00:00", "device": None,
+                  "location": "x", "ingest_date": dt.date(2026, 6, day), "src_file": f"f{day}", "src_line": 1}
+        return tuple(values[f.name] for f in schemas.CLICK_RAW)
+
+    for day, urls in {2: ["/a"], 1: ["/a"], 4: ["/a", "/b"], 3: ["/a", "/b"]}.items():
+        spark.createDataFrame([row(u, day) for u in urls], schemas.CLICK_RAW).coalesce(1).write.parquet(f"{scratch}/landing/{day}")
+    batches = []
+    sclicks.ingest_clicks(
+        spark, f"{scratch}/landing/*/", f"{scratch}/c", f"{scratch}/q", f"{scratch}/_ck", audit=batches.append, files_per_trigger=2,
+    )
+    stored = sclicks.stored_clicks(spark, f"{scratch}/c").select("page_url", "ingest_date")
+    assert _rows(stored) == [("/a", dt.date(2026, 6, 1)), ("/b", dt.date(2026, 6, 3))]
+    assert batches[:2] == [0, 1]
+
+
 def test_session_windows_merge_across_batches(spark, scratch):
     # Made-up clicks of one user arriving over three micro-batches.
     t0 = dt.datetime(2026, 6, 1, 10, 0)
