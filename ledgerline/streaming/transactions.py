@@ -46,7 +46,7 @@ def ingest_txn_batch(
         F.lit("unparseable_time").alias("reason"),
     )
     good = usable_transactions(batch).dropDuplicates()
-    days = [r["ingest_date"] for r in good.select("ingest_date").distinct().collect()]
+    days = [r["ingest_date"] for r in batch.select("ingest_date").distinct().collect()]
     earlier = stored_transactions(spark, root).where(F.col("ingest_date").isin(days)).select(*_KEY)
     good = good.join(earlier, _null_safe(good, earlier, _KEY), "left_anti")
     with_snap = asof_snapshot_by_day(good, "ingest_date", intervals=intervals)
