@@ -14,7 +14,7 @@ from ledgerline.plans.clicks import cleaned_clicks
 from ledgerline.plans.etl import cleaned_transactions
 from ledgerline.plans.journeys import user_activity_spend
 from ledgerline.plans.money import current_converted, daily_usd_revenue
-from ledgerline.session import use_utc
+from ledgerline.session import checkpointed, use_utc
 
 PERCENTILES = {"p50_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
 
@@ -81,7 +81,8 @@ def user_segments(activity: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = activity.select(
+    # Scaling, clustering and the result each read the users, so their activity is computed once.
+    feats = checkpointed(activity).select(
         "user_id", "n_clicks", "n_sessions", "n_txns", "total_usd",
         F.log1p("n_clicks").alias("f_clicks"),
         F.log1p("n_sessions").alias("f_sessions"),

@@ -33,3 +33,16 @@ def test_segments_cover_every_user_once(spark, small_dir):
     seg = user_segments(activity)
     assert seg.count() == activity.count() == seg.select("user_id").distinct().count()
     assert {r[0] for r in seg.select("segment").distinct().collect()} <= {0, 1, 2, 3}
+
+
+def test_segments_compute_the_activity_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    users = spark.range(40).selectExpr("id AS user_id", "id % 7 AS n_clicks", "id % 3 AS n_sessions", "id % 5 AS n_txns", "id * 1.5D AS total_usd")
+    assert user_segments(users.mapInArrow(counted, users.schema)).count() == 40
+    assert reads.value == 40
