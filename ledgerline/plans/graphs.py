@@ -9,7 +9,7 @@ from ledgerline.functions.urls import page_path
 from ledgerline.operators.graph import connected_components, pagerank
 from ledgerline.plans.clicks import cleaned_clicks
 from ledgerline.sources import tables
-from ledgerline.session import use_utc
+from ledgerline.session import checkpointed, use_utc
 
 
 def identity_components(click_raw: DataFrame) -> DataFrame:
@@ -31,9 +31,9 @@ def identity_components_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity_components(tables.click_raw(spark, data_dir))
 
 
-def page_transitions(clicks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
-    """Weighted edges (src, dst, weight) of moves to a different next page within a session,
-    in order of time, then path.
+def page_steps(clicks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """How often each path was followed by which next path within a session, in order of time, then
+    path: (path, nxt, n). Every path has at least one row; ``nxt`` may equal it or be null.
 
     Sessions are cut into time buckets so no task sorts a whole long session: moves inside a
     bucket come from a window over that bucket, and the move across a bucket boundary joins
@@ -42,7 +42,7 @@ def page_transitions(clicks: DataFrame, bucket_seconds: int = 3600) -> DataFrame
         "session_id", F.unix_micros("click_time").alias("t"), page_path("page_url").alias("path"),
     ).withColumn("b", F.floor(F.col("t") / F.lit(bucket_seconds * 1_000_000)))
     w = Window.partitionBy("session_id", "b").orderBy("t", "path")
-    inner = c.select("path", F.lead("path").over(w).alias("nxt")).where(F.col("nxt").isNotNull())
+    inner = c.select("path", F.lead("path").over(w).alias("nxt"))
     ends = c.groupBy("session_id", "b").agg(
         F.min(F.struct("t", "path")).alias("first"), F.max(F.struct("t", "path")).alias("last")
     )
@@ -50,16 +50,22 @@ def page_transitions(clicks: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     cross = ends.select(
         F.col("last.path").alias("path"), F.lead("first").over(wb).getField("path").alias("nxt")
     ).where(F.col("nxt").isNotNull())
-    moves = inner.unionByName(cross).where(F.col("path") != F.col("nxt"))
-    return moves.groupBy(F.col("path").alias("src"), F.col("nxt").alias("dst")).agg(
-        F.count(F.lit(1)).alias("weight")
-    )
+    return inner.unionByName(cross).groupBy("path", "nxt").agg(F.count(F.lit(1)).alias("n"))
+
+
+def page_transitions(clicks: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+    """Weighted edges (src, dst, weight) of moves to a different next page within a session."""
+    return _moves(page_steps(clicks, bucket_seconds))
+
+
+def _moves(steps: DataFrame) -> DataFrame:
+    return steps.where("path != nxt").select(F.col("path").alias("src"), F.col("nxt").alias("dst"), F.col("n").alias("weight"))
 
 
 def page_rank_transitions(clicks: DataFrame) -> DataFrame:
-    edges = page_transitions(clicks)
-    nodes = clicks.where(F.col("click_time").isNotNull()).select(page_path("page_url").alias("node")).distinct()
-    ranks = pagerank(edges, nodes)
+    steps = checkpointed(page_steps(clicks))  # the clicks are read once for all nodes and edges
+    edges = _moves(steps)
+    ranks = pagerank(edges, steps.select(F.col("path").alias("node")))
     out_w = edges.groupBy(F.col("src").alias("node")).agg(F.sum("weight").alias("out_weight"))
     return ranks.join(out_w, "node", "left").select(
         F.col("node").alias("path"), "rank", F.coalesce("out_weight", F.lit(0)).cast("long").alias("out_weight")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from ledgerline.functions.urls import page_path
 from ledgerline.plans.clicks import cleaned_clicks
 from ledgerline.plans.etl import cleaned_transactions
-from ledgerline.plans.graphs import page_transitions
+from ledgerline.operators.graph import pagerank
+from ledgerline.plans import graphs
+from ledgerline.plans.graphs import page_rank_transitions, page_transitions
 from ledgerline.plans.stats import approx_amount_quantiles, approx_daily_active_users, approx_top_pages
 
 
@@ -67,3 +69,18 @@ def test_page_transitions_match_brute_force(spark):
             if a != b:
                 want[(a, b)] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_page_ranks_parse_the_clicks_once(spark, monkeypatch):
+    # Made-up clicks: two sessions move from /a to /b, one of them comes back, and /c is seen alone.
+    t = dt.datetime(2026, 6, 1, 10, 0)
+    rows = [("s", t, "/a"), ("s", t + dt.timedelta(minutes=1), "/b"), ("s", t + dt.timedelta(hours=2), "/a"),
+            ("u", t, "/a"), ("u", t + dt.timedelta(minutes=1), "/b"), ("v", t, "/c")]
+    plans = []
+    monkeypatch.setattr(graphs, "pagerank", lambda edges, nodes: plans.extend([edges, nodes]) or pagerank(edges, nodes))
+    df = spark.createDataFrame(rows, "session_id string, click_time timestamp, page_url string")
+    ranks = {r["path"]: (r["rank"], r["out_weight"]) for r in page_rank_transitions(df).collect()}
+    assert {k: v[1] for k, v in ranks.items()} == {"/a": 2, "/b": 1, "/c": 0}
+    assert abs(sum(v[0] for v in ranks.values()) - 1) < 1e-9
+    for plan in plans:  # nodes and edges come from the counted steps, not from the clicks
+        assert "click_time" not in plan._jdf.queryExecution().optimizedPlan().toString()
