@@ -62,19 +62,24 @@ def _profiles(texts: pa.Array) -> np.ndarray:
 _BLANK = int(_buckets(np.array([32, 32, 32], np.uint8))[0])
 
 
-def _svm(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4, epochs: int = 12) -> np.ndarray:
-    """Linear support vector machine for labels +1 and -1, by averaged subgradient steps."""
+def _svm(x: np.ndarray, a: np.ndarray, b: np.ndarray, penalty: float = 1e-4, epochs: int = 12) -> np.ndarray:
+    """Linear support vector machine that tells rows ``a`` of ``x`` (flags) from rows ``b``, by averaged
+    subgradient steps. Only a few rows at a time are copied and widened."""
+    rows = np.flatnonzero(a | b)
+    y = np.where(a, 1.0, -1.0)[rows]
     order, w, mean, step = np.random.default_rng(0), np.zeros(x.shape[1]), np.zeros(x.shape[1]), 0
     share = np.where(y > 0, (y < 0).mean(), (y > 0).mean()) * 2  # both classes weigh the same
     for epoch in range(epochs):
         for batch in np.array_split(order.permutation(len(y)), max(1, len(y) // 32)):
             step += 1
             rate = 1 / (penalty * (step + 1000))
-            wrong = batch[y[batch] * (x[batch] @ w) < 1]
+            part = x[rows[batch]].astype(np.float32)
+            wrong = y[batch] * (part @ w) < 1
             w *= 1 - rate * penalty
-            w += rate / len(batch) * ((y[wrong] * share[wrong]) @ x[wrong])
+            w += rate / len(batch) * ((y[batch] * share[batch])[wrong] @ part[wrong])
             mean += w * (epoch >= epochs // 2)
-    return mean / max(1e-9, np.abs(x @ mean).mean())  # margins of about 1 on average
+    margins = [x[rows[at : at + 256]].astype(np.float32) @ mean for at in range(0, len(rows), 256)]
+    return mean / max(1e-9, np.abs(np.concatenate(margins)).mean())  # margins of about 1 on average
 
 
 @dataclass
@@ -132,9 +137,9 @@ def train(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", famil
     family = {code: name for name, codes in families.items() for code in codes.split()}
     own = np.array([family.get(code, code) for code in lang], object)
     groups = [sorted(set(lang[own == f])) for f in sorted(set(own))]
-    weights = [_svm(x[(a | b)], np.where(a, 1.0, -1.0)[a | b]) for a, b in combinations([np.isin(lang, g) for g in groups], 2)]
+    weights = [_svm(x, a, b) for a, b in combinations([np.isin(lang, g) for g in groups], 2)]
     for g in groups:
-        weights += [_svm(x[(a | b)], np.where(a, 1.0, -1.0)[a | b]) for a, b in combinations([lang == code for code in g], 2)]
+        weights += [_svm(x, a, b) for a, b in combinations([lang == code for code in g], 2)]
     return LanguageModel(groups, np.array(weights, np.float32).reshape(-1, FEATURES).T.copy())
 
 
@@ -147,7 +152,7 @@ def _sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _unpacked(profile: bytes) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(profile), np.float16).astype(np.float32)
+    return np.frombuffer(zlib.decompress(profile), np.float16)
 
 
 def has_letter(text: Column) -> Column:

@@ -1,5 +1,7 @@
 import random
+import tracemalloc
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from ledgerline.llm import language
@@ -49,3 +51,14 @@ def test_learns_languages_made_of_copies(spark):
     rows = [("the cat and the dog with that thing", "en"), ("der hund und die katze nicht schön", "de"), ("koira ja kissa ovat täällä", "fi")]
     copies = spark.createDataFrame(rows, "text string, lang string").crossJoin(spark.range(20_000))
     assert sorted(language.train(copies).families) == [["de", "en"], ["fi"]]
+
+
+def test_training_widens_few_profiles_at_once():
+    random = np.random.default_rng(0)
+    profiles = random.random((1200, language.FEATURES), np.float32).astype(np.float16)
+    first = np.arange(1200) % 2 == 0
+    tracemalloc.start()
+    language._svm(profiles, first, ~first, epochs=1)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * profiles.nbytes
