@@ -47,6 +47,8 @@ def publish(
         return
     attempt = f"{batch_id}-{uuid.uuid4().hex[:12]}"
     for name, (rows, partitions) in outputs.items():
+        if partitions:  # a partition's rows meet in few tasks: else each task writes a small file into every partition
+            rows = rows.hint("rebalance", *partitions)
         rows.write.partitionBy(*partitions).parquet(f"{root}/{name}/attempt={attempt}")
     if audit is not None:
         audit(batch_id)

@@ -1,6 +1,7 @@
 """Streaming jobs over a few landed days, checked against the batch definitions and restarts."""
 
 import datetime as dt
+import glob
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -15,6 +16,7 @@ from ledgerline.sources import rates as rate_src
 from ledgerline.sources import tables
 from ledgerline.streaming import clicks as sclicks
 from ledgerline.streaming import transactions as stx
+from ledgerline.streaming.batches import publish, published
 
 
 def _land(spark, df, root, days):
@@ -75,6 +77,13 @@ def test_click_batches_of_several_days(spark, scratch):
     assert batches[:2] == [0, 1]
 
 
+def test_batch_writes_few_files(spark, scratch):
+    rows = spark.range(4000).selectExpr("id", "id % 5 AS part").repartition(8)
+    publish(spark, scratch, 0, {"rows": (rows, ["part"])})
+    assert published(spark, scratch, "rows", "id bigint, part int").count() == 4000
+    assert len(glob.glob(f"{scratch}/rows/*/*/*.parquet")) == 5
+
+
 def test_session_windows_merge_across_batches(spark, scratch):
     # Made-up clicks of one user arriving over three micro-batches.
     t0 = dt.datetime(2026, 6, 1, 10, 0)
