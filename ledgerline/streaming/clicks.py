@@ -14,27 +14,37 @@ from ledgerline.functions.urls import page_path
 from ledgerline.operators.clean import CLICK_VERSION, usable_clicks
 from ledgerline.session import bounded_broadcast, checkpointed
 from ledgerline.streaming.batches import commit_stream, publish, published
-from ledgerline.streaming.common import landed_stream, run_until_caught_up, use_disk_backed_state
+from ledgerline.streaming.common import landed_stream, null_safe, run_until_caught_up
 
-# Clicks up to 35 days late count; one exactly that late is not behind a slightly longer watermark.
-LATENESS = "35 days 1 second"
 CLICK_STORE_SCHEMA = "user_id bigint, session_id string, page_url string, click_time timestamp, " \
                      "device string, location string, ingest_date date"
 
 
+def new_clicks(batch: DataFrame, root: str) -> DataFrame:
+    """A landed batch's clicks that the store under ``root`` does not hold yet, each once, with its earliest ingest_date.
+
+    Copies share the click's time, so only stored clicks since the batch's first one are read.
+    """
+    clicks = checkpointed(usable_clicks(batch).groupBy(*CLICK_VERSION).agg(F.min("ingest_date").alias("ingest_date")))
+    first = clicks.agg(F.min("click_time").alias("first")).select(F.unix_micros("first")).first()[0]
+    earlier = stored_clicks(batch.sparkSession, root)
+    since = F.lit(False) if first is None else F.col("click_time") >= F.timestamp_micros(F.lit(first))
+    earlier = earlier.where(F.col("click_time").isNull() | since).select(*CLICK_VERSION)
+    return clicks.join(earlier, null_safe(clicks, earlier, CLICK_VERSION), "left_anti")
+
+
 def ingest_clicks(
     spark: SparkSession, landing_glob: str, root: str, quarantine_path: str, checkpoint_root: str,
-    lateness: str = LATENESS, audit: Callable[[int], None] | None = None, files_per_trigger: int = 1,
+    audit: Callable[[int], None] | None = None, files_per_trigger: int = 1,
 ) -> None:
     """Stream landed click rows into the click store under ``root``, partitioned by ingest_date.
 
-    Copies are dropped across days by streaming state keyed by the cleaned row, which is kept for
-    ``lateness`` of event time; rows with unparseable times go to the quarantine sink. A click gets the
-    earliest ingest_date of the batch that brings it first, so a batch may carry several landing days.
-    A restart from the same checkpoint neither loses nor repeats rows, wherever the
-    stream stopped. ``audit`` may stop a batch before it becomes visible (see ``batches.publish``).
+    Copies are dropped across days, however late they come, by comparing each batch with the store; rows
+    with unparseable times go to the quarantine sink. A click gets the earliest ingest_date of the batch
+    that brings it first, so a batch may carry several landing days. A restart from the same checkpoint
+    neither loses nor repeats rows, wherever the stream stopped. ``audit`` may stop a batch before it
+    becomes visible (see ``batches.publish``).
     """
-    use_disk_backed_state(spark)
     # Copies are found in landing order, batch by batch; bad rows need no order.
     raw, unordered = (landed_stream(spark, landing_glob, schemas.CLICK_RAW, files) for files in (files_per_trigger, 1000))
     parsed = unordered.withColumn("parsed_time", parse_utc("click_time"))
@@ -42,19 +52,14 @@ def ingest_clicks(
         "src_file", "src_line", "ingest_date", F.col("click_time").alias("raw_time"),
         F.lit("unparseable_time").alias("reason"),
     )
-    # The current time is the same throughout a batch, also when the batch is repeated.
-    seen = usable_clicks(raw).withWatermark("click_time", lateness).withColumn("seen", F.current_timestamp())
-    deduped = seen.groupBy(*CLICK_VERSION).agg(
-        F.min("ingest_date").alias("ingest_date"), F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen")
-    ).where("first_seen = last_seen").drop("first_seen", "last_seen")
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        publish(batch.sparkSession, root, batch_id, {"clickstream": (batch, ["ingest_date"])}, audit)
+        publish(batch.sparkSession, root, batch_id, {"clickstream": (new_clicks(batch, root), ["ingest_date"])}, audit)
 
     q1 = (bad.writeStream.format("parquet").option("path", quarantine_path)
           .option("checkpointLocation", f"{checkpoint_root}/click_quarantine")
           .trigger(availableNow=True).start())
-    q2 = (deduped.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", f"{checkpoint_root}/click_store")
+    q2 = (raw.writeStream.foreachBatch(store).option("checkpointLocation", f"{checkpoint_root}/click_store")
           .trigger(availableNow=True).start())
     run_until_caught_up(q1)
     run_until_caught_up(q2)

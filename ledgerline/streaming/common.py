@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -24,15 +27,6 @@ def run_until_caught_up(query: StreamingQuery) -> None:
         raise RuntimeError(f"streaming query {query.name} failed: {err}")
 
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_disk_backed_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (on local disk, snapshotted to the checkpoint) unless the
-    session already chose a provider: deduplication state over weeks of event time outgrows
-    executor memory with the default in-memory store. A checkpoint must keep its provider, so
-    set this before a query's first run."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if current is None or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, _ROCKSDB)
+def null_safe(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    """Join condition: equal in all ``columns``, where nulls are equal too."""
+    return reduce(and_, (left[c].eqNullSafe(right[c]) for c in columns))

@@ -21,19 +21,11 @@ from ledgerline.sources import rates as rate_src
 from ledgerline.session import bounded_broadcast, checkpointed
 from ledgerline.sources.store import STORED
 from ledgerline.streaming.batches import publish, published
-from ledgerline.streaming.common import landed_stream, run_until_caught_up
+from ledgerline.streaming.common import landed_stream, null_safe, run_until_caught_up
 
 _KEY = ["txn_id", "user_id", "amount", "currency", "txn_time", "ingest_date"]
 
 
-def _null_safe(left: DataFrame, right: DataFrame, cols: list[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def ingest_txn_batch(
     batch: DataFrame, batch_id: int, intervals: DataFrame, rates: DataFrame, root: str, audit: Callable[[int], None] | None = None,
 ) -> None:
@@ -48,7 +40,7 @@ def ingest_txn_batch(
     good = usable_transactions(batch).dropDuplicates()
     days = [r["ingest_date"] for r in batch.select("ingest_date").distinct().collect()]
     earlier = stored_transactions(spark, root).where(F.col("ingest_date").isin(days)).select(*_KEY)
-    good = good.join(earlier, _null_safe(good, earlier, _KEY), "left_anti")
+    good = good.join(earlier, null_safe(good, earlier, _KEY), "left_anti")
     with_snap = asof_snapshot_by_day(good, "ingest_date", intervals=intervals)
     j = with_snap.join(
         rates, (F.col("snapshot_id") == F.col("_sid")) & (F.col("currency") == F.col("_cur")), "left"

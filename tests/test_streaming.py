@@ -77,6 +77,22 @@ def test_click_batches_of_several_days(spark, scratch):
     assert batches[:2] == [0, 1]
 
 
+def test_late_clicks_and_copies(spark, scratch):
+    # Made-up clicks: in September come a copy of a click from June and one from June that is new.
+    def row(url, time, day):
+        values = {"user_id": None, "session_id": "s", "page_url": url, "click_time": time, "device": None,
+                  "location": "x", "ingest_date": day, "src_file": f"f{day}", "src_line": 1}
+        return tuple(values[f.name] for f in schemas.CLICK_RAW)
+
+    june, august, september = (dt.date(2026, m, 1) for m in (6, 8, 9))
+    old, new = "2026-06-01 10:00:00", "2026-08-01 10:00:00"
+    for rows in ([row("/a", old, june), row("/n", None, june)], [row("/b", new, august)], [row("/a", old, september), row("/c", old, september), row("/n", None, september)]):
+        spark.createDataFrame(rows, schemas.CLICK_RAW).coalesce(1).write.parquet(f"{scratch}/landing/{rows[0][6]}")
+    sclicks.ingest_clicks(spark, f"{scratch}/landing/*/", f"{scratch}/c", f"{scratch}/q", f"{scratch}/_ck")
+    stored = sclicks.stored_clicks(spark, f"{scratch}/c").select("page_url", "ingest_date")
+    assert _rows(stored) == [("/a", june), ("/b", august), ("/c", september), ("/n", june)]
+
+
 def test_batch_writes_few_files(spark, scratch):
     rows = spark.range(4000).selectExpr("id", "id % 5 AS part").repartition(8)
     publish(spark, scratch, 0, {"rows": (rows, ["part"])})
