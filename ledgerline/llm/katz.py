@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,8 @@ _END = np.uint64(1)
 _BLOCK = 3_000_000  # bytes of text that are encoded at once
 
 _TURNS = 4
-_DEALT = ("words", "times", "before", "hashes", "after", "docs", "ids", "learn")
+_DEALS = 2  # the buckets are dealt in as many turns, so that only a share of all words is on disk at once
+_DEALT = ("words", "times", "before", "hashes", "after", "docs", "ids", "learn", "block")
 _ASKED = ("followed", "times", "pairs", "counts", "asked", "askers")
 
 Learns = Callable[[int], bool]
@@ -109,8 +111,8 @@ def _bucket(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
 
 
-def _dealt(learns: Learns, frequent: np.ndarray, buckets: int):
-    """Send each rarer word to its bucket with the words around it and its document, one row per block and bucket."""
+def _dealt(learns: Learns, frequent: np.ndarray, buckets: int, turn: int):
+    """Send each rarer word of this turn's buckets there with the words around it and its document, one row per block and bucket."""
     n = len(frequent)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,6 +120,7 @@ def _dealt(learns: Learns, frequent: np.ndarray, buckets: int):
             for ids, learn, tokens, docs in _tokens(batch, learns):
                 code, history = _coded(tokens, docs, frequent)
                 rare = np.flatnonzero(code == n)
+                rare = rare[_bucket(tokens[rare], buckets) % np.uint64(_DEALS) == turn]
                 rare = rare[np.argsort(tokens[rare], kind="stable")]
                 cuts = np.searchsorted(_bucket(tokens[rare], buckets), np.arange(buckets + 1))
                 rows = []
@@ -130,11 +133,11 @@ def _dealt(learns: Learns, frequent: np.ndarray, buckets: int):
                     # A text ends with a frequent token, so each rarer word has a next one.
                     parts = (
                         words, times.astype(np.uint32), before.astype(np.uint16), tokens[at[before == n] - 1],
-                        code[at + 1].astype(np.uint16), doc.astype(np.uint32), ids[held], learn[held],
+                        code[at + 1].astype(np.uint16), doc.astype(np.uint32), ids[held], learn[held], ids[:1],
                     )
                     # Hashes in text order are as good as random, so packing them gains nothing.
                     rows.append((int(b), *(x.tobytes() if name == "hashes" else _packed(x) for name, x in zip(_DEALT, parts))))
-                columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(9)]
+                columns = [pa.array([r[i] for r in rows], pa.binary() if i else pa.int64()) for i in range(1 + len(_DEALT))]
                 yield pa.RecordBatch.from_arrays(columns, ["bucket", *_DEALT])
 
     return run
@@ -212,7 +215,7 @@ def _counted(totals: np.ndarray, buckets: int):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kinds = dict(zip(_DEALT, (np.uint64, np.uint32, np.uint16, np.uint64, np.uint16, np.uint32, np.int64, bool)))
+        kinds = dict(zip(_DEALT, (np.uint64, np.uint32, np.uint16, np.uint64, np.uint16, np.uint32, np.int64, bool, np.int64)))
         parts: dict[str, list[np.ndarray]] = {name: [] for name in _DEALT}
         for batch in batches:  # copied one batch at a time, so that none of them stays in memory
             for name, kind in kinds.items():
@@ -244,9 +247,10 @@ def _counted(totals: np.ndarray, buckets: int):
         order = np.argsort(new_doc, kind="stable")
         new_doc, new_history = new_doc[order], new_history[order].astype(np.uint16)
         cuts = np.searchsorted(new_doc, first)
-        for i, a, b, c, d in zip(ids, first, first[1:], cuts, cuts[1:]):
+        for block, i, a, b, c, d in zip(parts.pop("block"), ids, first, first[1:], cuts, cuts[1:]):
             rows.append({
-                "ids": i.tobytes(), "sums": zlib.compress(sums[a:b].T.tobytes(), 1),
+                "block": int(block[0]),
+                "ids": _packed(i), "sums": _packed(sums[a:b, :2].T.ravel()), "classes": _packed(sums[a:b, 2:].T.astype(np.uint32).ravel()),
                 "new_docs": _packed((new_doc[c:d] - a).astype(np.uint32)), "new_histories": _packed(new_history[c:d]),
             })
         order = np.argsort(followed)
@@ -259,7 +263,7 @@ def _counted(totals: np.ndarray, buckets: int):
             names, times = np.unique(followed[here], return_counts=True)
             packed = (_packed(x) for x in (names, times, n_pair[here], n_word[here], wanted[there], asker[there]))
             rows.append({"bucket": int(b), **dict(zip(_ASKED, packed))})
-        kinds = [("h", pa.int32()), ("stats", pa.list_(pa.float64())), *((c, pa.binary()) for c in ("ids", "sums", "new_docs", "new_histories")), ("bucket", pa.int64()), *((c, pa.binary()) for c in _ASKED)]
+        kinds = [("h", pa.int32()), ("stats", pa.list_(pa.float64())), ("block", pa.int64()), *((c, pa.binary()) for c in ("ids", "sums", "classes", "new_docs", "new_histories")), ("bucket", pa.int64()), *((c, pa.binary()) for c in _ASKED)]
         for i in range(0, len(rows), 1000):
             yield pa.RecordBatch.from_pylist(rows[i : i + 1000], pa.schema(kinds))
 
@@ -336,20 +340,23 @@ def _frequent_part(learns: Learns, frequent: np.ndarray, model: KatzModel):
 
 
 def _rare_part(model: KatzModel):
-    """Each document's terms of a bucket, but for the backoff weights of rarer histories."""
+    """Terms of a block's documents from all buckets, but for the backoff weights of rarer histories."""
     weights = np.log10(np.concatenate([model.pair_factor[1:], [model.unknown], model.word_factor[1:] / (model.tokens + 1)]))
     # Words above the discounted counts that follow a history for the first time lack the total too.
     new_word = np.log10(model.backoff) + np.log10(model.seen) - np.log10(model.tokens + 1)
     weights[DISCOUNTED:] += np.log10(model.tokens + 1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                ids = np.frombuffer(row["ids"], np.int64)
-                sums = np.frombuffer(zlib.decompress(row["sums"])).reshape(-1, len(ids))
-                doc, history = _unpacked(row["new_docs"], np.uint32), _unpacked(row["new_histories"], np.uint16)
-                score = sums[1] + weights @ sums[3:] + np.bincount(doc, new_word[history], len(ids))
-                yield _part(ids, 0, np.zeros(len(ids), np.int64), sums[2].astype(np.int64), sums[0], score)
+    def run(table: pa.Table) -> pa.Table:
+        found = []
+        for row in table.to_pylist():
+            ids = _unpacked(row["ids"], np.int64)
+            sums, classes = (_unpacked(row[k], t).reshape(-1, len(ids)) for k, t in (("sums", np.float64), ("classes", np.uint32)))
+            doc, history = _unpacked(row["new_docs"], np.uint32), _unpacked(row["new_histories"], np.uint16)
+            found.append((ids, classes[0], sums[0], sums[1] + weights @ classes[1:] + np.bincount(doc, new_word[history], len(ids))))
+        ids, *terms = (np.concatenate(x) for x in zip(*found))
+        ids, doc = np.unique(ids, return_inverse=True)
+        known, base, score = (np.bincount(doc, x, len(ids)) for x in terms)
+        return pa.Table.from_batches([_part(ids, 0, np.zeros(len(ids), np.int64), known.astype(np.int64), base, score)])
 
     return run
 
@@ -408,10 +415,11 @@ def score_texts(
     for r in rows.mapInArrow(_pairs(learns, frequent), "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toLocalIterator():
         pairs[r.pair] = r.n
     buckets = 16 + total // bucket_tokens
-    dealt = rows.mapInArrow(_dealt(learns, frequent, buckets), ", ".join(["bucket long", *(f"{c} binary" for c in _DEALT)]))
-    counted = checkpointed(dealt.groupBy("bucket").applyInArrow(
-        _counted(pairs.reshape(n + 2, n).sum(axis=0), buckets),
-        ", ".join(["h int, stats array<double>, ids binary, sums binary, new_docs binary, new_histories binary, bucket long", *(f"{c} binary" for c in _ASKED)]),
+    kind = ", ".join(["h int, stats array<double>, block long, ids binary, sums binary, classes binary, new_docs binary, new_histories binary, bucket long", *(f"{c} binary" for c in _ASKED)])
+    count = _counted(pairs.reshape(n + 2, n).sum(axis=0), buckets)
+    counted = reduce(DataFrame.unionAll, (
+        checkpointed(rows.mapInArrow(_dealt(learns, frequent, buckets, turn), ", ".join(["bucket long", *(f"{c} binary" for c in _DEALT)])).groupBy("bucket").applyInArrow(count, kind))
+        for turn in range(_DEALS)
     ))
     width = 2 * DISCOUNTED + 4
     stats = np.zeros((n + 3, width))
@@ -421,7 +429,7 @@ def score_texts(
 
     kind = "id long, rows long, tokens long, known long, base double, score double"
     parts = rows.mapInArrow(_frequent_part(learns, frequent, model), kind).unionByName(
-        counted.where("ids IS NOT NULL").select("ids", "sums", "new_docs", "new_histories").mapInArrow(_rare_part(model), kind)
+        counted.where("ids IS NOT NULL").select("block", "ids", "sums", "classes", "new_docs", "new_histories").groupBy("block").applyInArrow(_rare_part(model), kind)
     ).unionByName(counted.where("bucket IS NOT NULL").select("bucket", *_ASKED).groupBy("bucket").applyInArrow(_backed_off(model), kind))
     sums = parts.groupBy("id").agg(*(F.sum(c).alias(c) for c in ("rows", "tokens", "known", "base", "score")))
     each = np.log10(model.tokens + 0.1 * (model.distinct + 1))

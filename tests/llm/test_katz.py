@@ -66,3 +66,12 @@ def test_odd_rows(spark):
     assert katz.score_texts(docs.limit(0), lambda i: True).collect() == []
     blank = katz.score_texts(docs.where("doc_id = 4"), lambda i: False).first()
     assert (blank.n_known, blank.train_tokens, blank.base_score, blank.score) == (0, 0, 0, 0)
+
+
+def test_many_buckets(spark):
+    r = random.Random(3)
+    rows = [(i, " ".join(f"w{r.randrange(400)}" for _ in range(40))) for i in range(100)]  # made-up words
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = _brute(rows, katz.in_training)
+    for x in katz.score_texts(docs, katz.in_training, bucket_tokens=50).collect():
+        assert np.allclose(tuple(x)[1:], want[x.doc_id])
