@@ -1,14 +1,15 @@
 """Join documents whose sets of word n-grams have a large Jaccard similarity.
 
 1. Documents with equal sets are folded into one.
-2. Every set gets signature keys (``overlap.signatures``): linked sets share a key. Sets with a
-   common key, directly or through others, form a block, so that a set is compared only with the
-   few others of its block.
+2. Every set gets signature keys (``overlap.signatures``): linked sets share a key. The smallest
+   id with a key heads a block of all sets that have the key, so linked sets meet in a block. A set
+   can be in several blocks; sets that only others connect do not meet.
 3. Inside a block, T-occurrence search finds the links: short inverted lists are merged with a
    heap, long ones are probed (``overlap.OverlapIndex``).
+4. Connected components of the links of all blocks are the groups.
 
 A block larger than one task should hold is cut into slices. Each slice also gets the block's
-first document; documents that it does not reach are then searched in all other slices, so no link
+head; documents that it does not reach are then searched in all other slices, so no link
 is missed and a block of near copies never costs all its pairs.
 """
 
@@ -78,11 +79,18 @@ def _search(words: int, num: int, den: int):
         sets = list(_sets(table["text"].combine_chunks(), words))
         queries = table["query"].to_numpy(zero_copy_only=False) if "query" in table.column_names else None
         group = linked_groups(sets, num, den, queries)
-        return pa.table({"id": table["id"], "linked": table["id"].take(pa.array(group))})
+        return pa.table({"block": table["block"], "id": table["id"], "linked": table["id"].take(pa.array(group))})
 
     return run
 
 
+def _blocks(keyed: DataFrame) -> DataFrame:
+    """Sets that share a key (id, key) under the smallest id that has it: (block, node)."""
+    same = Window.partitionBy("key")
+    shared = keyed.select(F.min("id").over(same).alias("block"), F.col("id").alias("node"), F.count("id").over(same).alias("held"))
+    return shared.where("held > 1").select("block", "node").distinct()
+
+
 def linked_documents(
     docs: DataFrame, words: int = 5, similarity: tuple[int, int] = (4, 5), id_col: str = "doc_id",
     text_col: str = "text", slice_ngrams: int = SLICE_NGRAMS,
@@ -103,26 +111,22 @@ def linked_documents(
     nodes = profile.where("digest IS NOT NULL").groupBy("digest").agg(F.min("id").alias("node"), F.first("n").alias("n"))
 
     keyed = texts.mapInArrow(_keys(words, num, den), "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
-    first = F.min("id").over(Window.partitionBy("key"))
-    shared = keyed.select("id", first.alias("first")).where("id != first").distinct()
-    blocks = connected_components(shared.select(F.col("id").alias("src"), F.col("first").alias("dst")))
-
-    members = nodes.groupBy("node").agg(F.max("n").alias("n")).join(blocks.select("node", F.col("component").alias("block")), "node")
-    parts = members.groupBy("block").agg(F.ceil(F.sum("n") / slice_ngrams).alias("slices")).where("block IS NOT NULL")
-    members = checkpointed(members.join(parts, "block").withColumn("slice", F.pmod(F.xxhash64("node"), "slices")))
+    members = checkpointed(nodes.groupBy("node").agg(F.max("n").alias("n")).join(_blocks(keyed), "node"))
+    parts = members.groupBy("block").agg(F.count("node").alias("held"), F.ceil(F.sum("n") / slice_ngrams).alias("slices"))
+    members = checkpointed(members.join(parts.where("held > 1").drop("held"), "block").withColumn("slice", F.pmod(F.xxhash64("node"), "slices")))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("slices") - 1))
     heads = members.where("slices > 1 AND node = block").select("block", "node", every.alias("slice"))
     placed = members.select("block", "node", "slice").unionByName(heads).distinct()
-    search = _search(words, num, den)
+    search, links = _search(words, num, den), "block long, id long, linked long"
     found = checkpointed(
-        _with_text(placed, texts).groupBy("block", "slice").applyInArrow(search, "id long, linked long")
+        _with_text(placed, texts).groupBy("block", "slice").applyInArrow(search, links)
     )
 
     cut = members.where("slices > 1")
     if not cut.isEmpty():
         # What a slice did not connect with the head of its block is searched in all slices.
-        apart = cut.join(found.groupBy("id").agg(F.min("linked").alias("linked")), F.col("node") == F.col("id")).where("linked != block")
-        apart = apart.select("block", "node", "n", "slices")
+        reached = found.where("linked = block").select("block", F.col("id").alias("node"))
+        apart = cut.join(reached, ["block", "node"], "left_anti").select("block", "node", "n", "slices")
         rounds = apart.groupBy("block").agg(F.ceil(F.sum("n") / slice_ngrams).alias("rounds"))
         asked = apart.join(rounds, "block").select(
             "block", "node", every.alias("slice"), F.pmod(F.xxhash64("node", F.lit(1)), "rounds").alias("round"), F.lit(True).alias("query")
@@ -130,12 +134,11 @@ def linked_documents(
         held = cut.join(rounds, "block").select(
             "block", "node", "slice", F.explode(F.sequence(F.lit(0).cast("long"), F.col("rounds") - 1)).alias("round"), F.lit(False).alias("query")
         )
-        more = _with_text(held.unionByName(asked), texts).groupBy("block", "slice", "round").applyInArrow(search, "id long, linked long")
-        links = found.unionByName(more).select(F.col("id").alias("src"), F.col("linked").alias("dst"))
-        found = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("linked"))
+        more = _with_text(held.unionByName(asked), texts).groupBy("block", "slice", "round").applyInArrow(search, links)
+        found = found.unionByName(more)
 
-    linked = found.groupBy("id").agg(F.min("linked").alias("linked"))
-    groups = nodes.join(linked, F.col("node") == F.col("id"), "left").select("digest", F.coalesce("linked", "node").alias("component"))
+    linked = connected_components(found.where("id != linked").select(F.col("id").alias("src"), F.col("linked").alias("dst")))
+    groups = nodes.join(linked, "node", "left").select("digest", F.coalesce("component", "node").alias("component"))
     return profile.join(groups, "digest", "left").select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component", "id").alias("component_id")
     )

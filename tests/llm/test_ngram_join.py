@@ -67,6 +67,12 @@ def test_empty_table_and_rows_without_id(spark):
     assert sorted(map(str, map(tuple, got))) == ["(4, 2, 4)", "(5, 1, 5)", "(5, 1, 5)", "(None, 1, None)", "(None, 2, 4)"]
 
 
+def test_chained_sets_do_not_meet_in_one_block(spark):
+    keyed = spark.createDataFrame([(i, key) for i in range(6) for key in (i, i + 1)], "id long, key long")
+    blocks = sorted(map(tuple, ngram_join._blocks(keyed).collect()))
+    assert blocks == [(0, 0), (0, 1), (1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (3, 4), (4, 4), (4, 5)]
+
+
 def test_linked_sets_share_a_key():
     r = np.random.default_rng(4)
     for num, den in ((4, 5), (9, 10)):
